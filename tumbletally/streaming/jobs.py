@@ -134,10 +134,17 @@ def ingest_rows(parsed: DataFrame, tag) -> DataFrame:
         hour.alias("enqueued_hour"), F.lit(tag).alias("batch"))
 
 
-def write_ingest(parsed: DataFrame, out_dir: str, tag: str) -> None:
-    """Write one ingest batch in a single pass, replacing an earlier write of the same tag."""
-    (ingest_rows(parsed, tag).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*INGEST_PARTITIONS).parquet(out_dir))
+def write_ingest(parsed: DataFrame, out_dir: str, tag: str, replace_all: bool = False) -> None:
+    """Write one ingest batch in a single pass.
+
+    A stream batch replaces only the folders of its own tag, so a retried
+    batch does not duplicate output; with ``replace_all`` (a batch rerun) the
+    whole table is replaced.
+    """
+    writer = ingest_rows(parsed, tag).write.mode("overwrite")
+    if not replace_all:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*INGEST_PARTITIONS).parquet(out_dir)
 
 
 def start_ingest(hub: DataFrame, out_dir: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
