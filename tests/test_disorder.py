@@ -62,3 +62,10 @@ def test_events_send_log_sizes(spark):
     log = disorder.events_to_send_log(spark.read.parquet(f"{data_dir('sf0.01')}/events.parquet"))
     counts = {r["pattern"]: r["count"] for r in log.groupBy("pattern").count().collect()}
     assert counts == {"": 9900, "late": 100, "re": 527}
+
+
+def test_table_to_messages(spark):
+    table = spark.createDataFrame([("d", 3, 1000, 2, 7, 0.5)],
+                                  "dev string, n long, t long, cat int, a long, b double")
+    row = disorder.table_to_messages(table, "dev", "n", "cat", "a", "b", "t", m2_scale=500).first()
+    assert tuple(row) == ("d-3", "d", 1000, "cat-2", 7, 250.0, 1000, "")

@@ -87,3 +87,15 @@ def test_utc_text_ignores_the_session_zone(spark):
 
 def utc_text_py(offset_ms: int) -> str:
     return ts(offset_ms).strftime("%Y-%m-%d %H:%M:%S")
+
+
+def test_late_policy_dispatch(spark):
+    log = send_log(spark)
+    assert _sums(windows.apply_late_policy(log)) == sorted(GOLDEN_SUMS)
+    assert _sums(windows.apply_late_policy(log, "drop", F.col("st"))) == \
+        _sums(windows.window_sums_drop_late(log, F.col("st")))
+    assert _sums(windows.apply_late_policy(log, "clamp", F.col("st"))) == \
+        _sums(windows.window_sums_clamp_late(log, F.col("st")))
+    import pytest
+    with pytest.raises(ValueError):
+        windows.apply_late_policy(log, "drop")

@@ -29,6 +29,28 @@ LATE_RATE = 0.01
 RESEND_RATE = 0.05
 
 
+def table_to_messages(table: DataFrame, device: str, sequence: str, category: str, measure1: str,
+                      measure2: str, send_time: str, device_time: str | None = None,
+                      m2_scale: float | None = None) -> DataFrame:
+    """Project any table of measurements onto the message fields.
+
+    ``id`` is ``<device>-<sequence>``, ``c`` is ``cat-<category>`` when the
+    category column is numeric and the value itself otherwise, ``m2`` is
+    scaled by ``m2_scale`` when given, and ``dt`` is the device time column
+    (the send time when none). Output: the send log columns with pattern ``''``.
+    """
+    cat = F.col(category)
+    is_number = isinstance(table.schema[category].dataType, T.NumericType)
+    m2 = F.col(measure2).cast("double") * F.lit(float(m2_scale)) if m2_scale is not None else F.col(measure2).cast("double")
+    return table.select(
+        F.concat(F.col(device).cast("string"), F.lit("-"), F.col(sequence).cast("string")).alias("id"),
+        F.col(device).cast("string").alias("di"),
+        F.col(device_time or send_time).cast("long").alias("dt"),
+        (F.concat(F.lit("cat-"), cat.cast("string")) if is_number else cat.cast("string")).alias("c"),
+        F.col(measure1).cast("long").alias("m1"), m2.alias("m2"),
+        F.col(send_time).cast("long").alias("st"), F.lit("").alias("pattern"))
+
+
 def readings_to_send_log(readings: DataFrame) -> DataFrame:
     """The transmissions a sender makes from its measurement draws.
 

@@ -1,6 +1,6 @@
 """Deduplication and tumbling-window sums, with the late-data policies.
 
-The downstream computation of the reference scenario removes repeated
+The downstream computation removes repeated
 messages (equal in all six payload fields) and sums both measures per device,
 category and 5-second event-time window. The functions here express it as two
 aggregations: a distinct-payload aggregation, whose partial form drops copies
@@ -136,3 +136,27 @@ def late_message_windows(messages: DataFrame, arrival: Column | str,
         F.sum("_rows").alias("late_rows"), F.count(F.lit(1)).alias("late_messages"))
     return summed.select(epoch_ms_to_timestamp("_end").alias("wt"), "di", "c",
                          F.col("late_rows").cast("long").alias("late_rows"), "late_messages")
+
+
+LATE_POLICIES = ("accept", "drop", "clamp")
+
+
+def apply_late_policy(messages: DataFrame, policy: str = "accept", arrival: Column | str | None = None,
+                      tolerance_ms: int = LATE_TOLERANCE_MS, length_ms: int = WINDOW_MS) -> DataFrame:
+    """Window sums under a late-data policy.
+
+    ``accept`` keeps every message however late; ``drop`` removes rows that
+    arrived more than ``tolerance_ms`` after their device time before
+    deduplicating; ``clamp`` counts a too-late message in the window of its
+    first arrival minus the tolerance. ``drop`` and ``clamp`` need the
+    arrival time in epoch ms.
+    """
+    if policy == "accept":
+        return window_sums(messages, length_ms)
+    if arrival is None:
+        raise ValueError(f"the {policy!r} policy needs an arrival time")
+    if policy == "drop":
+        return window_sums_drop_late(messages, arrival, tolerance_ms, length_ms)
+    if policy == "clamp":
+        return window_sums_clamp_late(messages, arrival, tolerance_ms, length_ms)
+    raise ValueError(f"policy must be one of {LATE_POLICIES}, not {policy!r}")

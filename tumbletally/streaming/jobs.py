@@ -59,11 +59,18 @@ def valid_stream(hub: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select(*DELIVERY, *PAYLOAD, "event_time")
 
 
+def with_event_time(messages: DataFrame, watermark: str = WATERMARK) -> DataFrame:
+    """Make device time the stream's clock: ``event_time`` from ``dt``, with a
+    watermark that trails the largest event time seen by ``watermark``."""
+    if "event_time" not in messages.columns:
+        messages = messages.withColumn("event_time", F.timestamp_millis("dt"))
+    return messages.withWatermark("event_time", watermark)
+
+
 def dedup_stream(messages: DataFrame, watermark: str = WATERMARK) -> DataFrame:
     """Each distinct payload once. The event time is part of the key (it is a
     function of ``dt``), so the watermark evicts old keys from the state."""
-    return (messages.withWatermark("event_time", watermark)
-            .dropDuplicates([*PAYLOAD, "event_time"]))
+    return with_event_time(messages, watermark).dropDuplicates([*PAYLOAD, "event_time"])
 
 
 def window_sums_stream(messages: DataFrame, watermark: str = WATERMARK, window: str = WINDOW) -> DataFrame:
