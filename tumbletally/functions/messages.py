@@ -85,7 +85,10 @@ def decode_reason(body: Column, raw: Column, dt: Column) -> Column:
     all_present = _present(raw, "id")
     for f in ("di", "dt", "c", "m1", "m2"):
         all_present = all_present & _present(raw, f)
-    return (F.when(body.isNull() | F.regexp_like(body, F.lit(_BLANK)), F.lit(REASON_EMPTY))
+    # A body that is only white space parses to nothing, so the pattern is
+    # tested only for bodies without a parse.
+    blank = body.isNull() | (raw.isNull() & F.regexp_like(body, F.lit(_BLANK)))
+    return (F.when(blank, F.lit(REASON_EMPTY))
             .when(raw.isNull() | raw[_UNPARSED].isNotNull(), F.lit(REASON_MALFORMED))
             .when(~all_present, F.lit(REASON_MISSING))
             .when(~types_ok, F.lit(REASON_BAD_VALUE)))
