@@ -23,6 +23,7 @@ CASES = {
     "payload_conflicts": (hub.payload_conflicts, R.HUB_PAYLOAD_CONFLICTS),
     "event_time_lateness": (hub.event_time_lateness, R.HUB_EVENT_TIME_LATENESS),
     "quarantine_bad_messages": (hub.quarantine_bad_messages, R.HUB_QUARANTINE),
+    "device_sequence_gaps": (hub.device_sequence_gaps, R.HUB_SEQUENCE_GAPS),
     "arrival_lag": (sender.arrival_lag, R.SEND_LOG_ARRIVAL_LAG),
     "lateness_profile": (sender.lateness_profile, R.SEND_LOG_LATENESS_PROFILE),
     "sender_truth_documents": (sender.sender_truth_documents, R.SENDER_TRUTH),

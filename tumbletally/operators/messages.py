@@ -28,8 +28,12 @@ def parse_messages(hub: DataFrame, body: str = "body") -> DataFrame:
     parsed = parsed.withColumn("_dt", decoded_dt(F.col("_raw")))
     parsed = parsed.withColumn("reason", decode_reason(F.col(body), F.col("_raw"), F.col("_dt")))
     values = decoded_values(F.col("_raw"), F.col("_dt"), F.col("reason").isNull())
-    typed = parsed.select(*hub.columns, *[v.alias(k) for k, v in values.items()], "reason")
-    return typed.withColumn("event_time", epoch_ms_to_timestamp("dt"))
+    # A second one-row generator holds the typed result, so that a filter on
+    # the reason reads one field instead of repeating the type checks.
+    result = F.struct(*[v.alias(k) for k, v in values.items()], F.col("reason"))
+    typed = parsed.select(*hub.columns, F.explode(F.array(result)).alias("_typed"))
+    return typed.select(*hub.columns, *[F.col("_typed")[k].alias(k) for k in (*values, "reason")],
+                        epoch_ms_to_timestamp(F.col("_typed")["dt"]).alias("event_time"))
 
 
 def valid_messages(hub: DataFrame, keep: list[str] | None = None) -> DataFrame:

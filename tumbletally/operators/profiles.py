@@ -160,3 +160,27 @@ def unlogged_messages(log: DataFrame, messages: DataFrame) -> DataFrame:
     copies = messages.groupBy(*PAYLOAD).agg(F.count(F.lit(1)).alias("copies"))
     logged = log.select(*PAYLOAD).dropDuplicates(PAYLOAD)
     return copies.join(logged, PAYLOAD, "left_anti").select(*PAYLOAD, "copies")
+
+
+def device_sequence_gaps(messages: DataFrame) -> DataFrame:
+    """Per device: gaps in the sequence numbers of its message ids.
+
+    A message id is ``<device>-<n>`` with ``n`` counting the device's
+    readings from 0, so numbers missing between the first and the last seen
+    show lost transmissions even for devices that keep no send log. Ids that
+    do not follow the pattern for their device are counted as ``unnumbered``.
+    Output: ``di, numbered, unnumbered, first_seq, last_seq, missing``.
+    Numbers are first made distinct per device (with a partial step in each
+    map task), then summarised per device.
+    """
+    seq = F.regexp_extract(F.col("id"), r"-([0-9]{1,18})$", 1)
+    prefix_ok = F.col("id") == F.concat(F.col("di"), F.lit("-"), seq)
+    n = F.when((seq != "") & prefix_ok, seq.cast("long"))
+    per_number = messages.select("di", n.alias("n")).groupBy("di", "n").agg(F.count(F.lit(1)).alias("_rows"))
+    per_device = per_number.groupBy("di").agg(
+        F.count("n").alias("numbered"),
+        F.sum(F.when(F.col("n").isNull(), F.col("_rows")).otherwise(0)).cast("long").alias("unnumbered"),
+        F.min("n").alias("first_seq"), F.max("n").alias("last_seq"))
+    missing = F.col("last_seq") - F.col("first_seq") + 1 - F.col("numbered")
+    return per_device.select("di", "numbered", "unnumbered", "first_seq", "last_seq",
+                             F.coalesce(missing, F.lit(0)).cast("long").alias("missing"))

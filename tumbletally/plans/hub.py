@@ -119,3 +119,8 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingested_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed messages of the last batch ingest written by :func:`quarantine_bad_messages`."""
     return read_ingested(spark, f"{job_dir(spark, 'quarantine_bad_messages')}/ingest")
+
+
+def device_sequence_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device: message sequence numbers missing between the first and last seen."""
+    return profiles.device_sequence_gaps(hub_valid(spark, tables_dir, keep=[]))

@@ -403,3 +403,16 @@ FROM ranked WHERE r = 1"""
 
 DOCS_OF_FIRST_DEVICE = """
 SELECT * FROM result_docs WHERE di = (SELECT di FROM result_docs ORDER BY doc_id LIMIT 1)"""
+
+HUB_SEQUENCE_GAPS = _with(
+    _HUB_PARSED,
+    """numbered AS (
+      SELECT di, CASE WHEN regexp_full_match(id, '.*-[0-9]{1,18}')
+                       AND id = di || '-' || regexp_extract(id, '-([0-9]{1,18})$', 1)
+                      THEN CAST(regexp_extract(id, '-([0-9]{1,18})$', 1) AS BIGINT) END AS n
+      FROM hub_valid)""",
+) + """
+SELECT di, count(DISTINCT n) AS numbered, count(*) FILTER (WHERE n IS NULL) AS unnumbered,
+       min(n) AS first_seq, max(n) AS last_seq,
+       coalesce(max(n) - min(n) + 1 - count(DISTINCT n), 0) AS missing
+FROM numbered GROUP BY di"""
