@@ -380,16 +380,20 @@ def explain_report(docs: DataFrame, length_ms: int = WINDOW_MS) -> DataFrame:
     rows = report.select("window_time", "device_id", "category", "m1_sum_inject_devicetime",
                          "m1_sum_inject_sendtime", "m1_sum_downstream", delta.alias("delta"))
     shift = F.expr(f"INTERVAL {length_ms} MILLISECONDS")
+    # Neighbouring exceptions, one row per (window, device, category, delta):
+    # a window is explained by the boundary rule when a neighbour's delta is
+    # its own with the sign turned.
     neighbours = rows.where(F.col("delta").isNotNull() & (F.col("delta") != 0)).select(
-        "device_id", "category", F.col("window_time").alias("_w"), F.col("delta").alias("_d"))
+        "device_id", "category", F.col("window_time").alias("_w"), F.col("delta").alias("_d")).distinct()
     before = neighbours.select("device_id", "category", (F.col("_w") + shift).alias("window_time"),
-                               F.col("_d").alias("delta_before"))
+                               (-F.col("_d")).alias("delta"), F.lit(True).alias("_before"))
     after = neighbours.select("device_id", "category", (F.col("_w") - shift).alias("window_time"),
-                              F.col("_d").alias("delta_after"))
+                              (-F.col("_d")).alias("delta"), F.lit(True).alias("_after"))
     exceptions = rows.where(is_exception("delta"))
-    joined = (exceptions.join(before, REPORT_KEY, "left").join(after, REPORT_KEY, "left"))
+    joined = (exceptions.join(before, [*REPORT_KEY, "delta"], "left")
+              .join(after, [*REPORT_KEY, "delta"], "left"))
     d = F.col("delta")
-    boundary = d.isNotNull() & ((F.col("delta_before") == -d) | (F.col("delta_after") == -d))
+    boundary = F.coalesce(F.col("_before"), F.col("_after"), F.lit(False))
     late_window = ~F.col("m1_sum_inject_devicetime").eqNullSafe(F.col("m1_sum_inject_sendtime"))
     short = d.isNull() | (d > 0)
     cause = (F.when(boundary, F.lit(CAUSE_BOUNDARY))
