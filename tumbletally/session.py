@@ -24,7 +24,9 @@ def build_session(master: str | None = None, app_name: str = "tumbletally",
 
     Times are UTC; adaptive execution coalesces small shuffles, converts joins
     to broadcasts only when a side is measured below the threshold at run time,
-    and splits skewed join partitions.
+    and splits skewed join partitions. Stream state lives in RocksDB with
+    changelog checkpoints, so deduplication state spanning the watermark delay
+    need not fit in memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -37,6 +39,9 @@ def build_session(master: str | None = None, app_name: str = "tumbletally",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
