@@ -7,7 +7,6 @@ runs (tests, notebooks) a fresh temporary folder is used when none is set.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -106,11 +105,3 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def spread_small_inputs(spark: SparkSession) -> bool:
     return spark.conf.get(SPREAD_CONF, "true").lower() == "true"
 
-
-def local_path(path: str) -> str | None:
-    """The local file system path behind ``path``, or None for remote stores."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path if os.path.isabs(path) else None
