@@ -95,16 +95,20 @@ def decode_reason(body: Column, raw: Column, dt: Column) -> Column:
 
 
 def decoded_values(raw: Column, dt: Column, valid: Column) -> dict[str, Column]:
-    """The six typed fields of a valid body; null for an invalid one."""
+    """The six typed fields of a valid body; null for an invalid one.
+
+    The values are read only once the types are known to be right, so the
+    reads cannot fail.
+    """
     def text(f):
-        return F.when(valid, F.try_variant_get(raw[f], "$", "string"))
+        return F.when(valid, F.variant_get(raw[f], "$", "string"))
     return {
         "id": text("id"),
         "di": text("di"),
         "dt": F.when(valid, dt),
         "c": text("c"),
-        "m1": F.when(valid, F.try_variant_get(raw["m1"], "$", "bigint")),
-        "m2": F.when(valid, F.try_variant_get(raw["m2"], "$", "double")),
+        "m1": F.when(valid, F.variant_get(raw["m1"], "$", "bigint")),
+        "m2": F.when(valid, F.variant_get(raw["m2"], "$", "double")),
     }
 
 

@@ -31,8 +31,9 @@ def hub_valid(spark: SparkSession, tables_dir: str, keep: list[str] | None = Non
     return valid_messages(hub(spark, tables_dir), keep)
 
 
-def send_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "send_log")
+def send_log(spark: SparkSession, tables_dir: str, parallel: bool = False) -> DataFrame:
+    """The send log; ``parallel`` spreads a small one over the cores for heavy per-row work."""
+    return read_table(spark, tables_dir, "send_log", parallel=parallel)
 
 
 def result_docs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def publish_wire_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sender_truth_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sender's expected sums by device time and by send time, appended to
     the document collection as truth documents; returns the appended sums."""
-    sums = truth.sender_truth(send_log(spark, tables_dir))
+    sums = truth.sender_truth(send_log(spark, tables_dir, parallel=True))
     collection = DocumentCollection(spark, f"{job_dir(spark, 'sender_truth_documents')}/collection").create()
     write_id = collection.insert(truth_documents(sums))
     return truth_rows(collection.read_write(write_id))

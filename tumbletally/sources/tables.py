@@ -18,8 +18,8 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str, parallel: bool = False) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``.
 
-    With ``parallel=True``, for jobs whose per-row work (JSON parsing)
-    dominates: a scan with fewer splits than the cluster has cores, such as a
+    With ``parallel=True``, for jobs whose per-row work (JSON parsing, rows
+    expanded per policy or basis) dominates: a scan with fewer splits than the cluster has cores, such as a
     small table stored as one row group, is spread over the cores first, by a
     hash of the table's row key where it has one. Large inputs have many
     splits and are read as they are. The setting
@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, parallel: bool =
 
 # Columns that identify a row of a table (copies share them), used to spread
 # a small table over the cores without sorting it first.
-ROW_KEYS = {"hub_messages": ["partition_id", "seq_no"], "readings": ["di", "msgid"]}
+ROW_KEYS = {"hub_messages": ["partition_id", "seq_no"], "readings": ["di", "msgid"], "send_log": ["id", "st"]}
 
 
 def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
