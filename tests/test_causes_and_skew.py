@@ -106,6 +106,7 @@ def test_window_sums_under_heavy_skew(spark):
 
 
 def test_lost_messages_with_a_hot_resend_group(spark):
+    # Made-up log: one message resent 4,999 times that never arrives.
     rows = [("a-1", "a", 1, "cat-1", 1, 1.0, 1 + n, "re" if n else "") for n in range(5000)]
     rows += [("a-2", "a", 2, "cat-1", 2, 2.0, 2, "")]
     log = spark.createDataFrame(rows, "id string, di string, dt long, c string, m1 long, m2 double, st long, "

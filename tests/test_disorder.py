@@ -43,6 +43,8 @@ def test_resends_copy_earlier_originals_exactly(spark):
 
 
 def test_events_rules(spark):
+    # Made-up events: one late, one resent, one whose k is not an integer and
+    # one without a time.
     rows = [(7, "2024-01-01 00:00:10.0", 5, "view", 1.25, '{"k": 3}'),
             (22, "2024-01-01 00:00:20.0", 6, "click", 2.5, '{"k": 4}'),
             (8, "2024-01-01 00:00:30.0", 7, "view", 1.0, '{"k": "x"}'),
@@ -65,6 +67,7 @@ def test_events_send_log_sizes(spark):
 
 
 def test_table_to_messages(spark):
+    # A made-up measurement table with its own column names.
     table = spark.createDataFrame([("d", 3, 1000, 2, 7, 0.5)],
                                   "dev string, n long, t long, cat int, a long, b double")
     row = disorder.table_to_messages(table, "dev", "n", "cat", "a", "b", "t", m2_scale=500).first()

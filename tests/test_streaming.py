@@ -94,6 +94,7 @@ def test_dedup_stream_emits_each_payload_once_across_batches(spark, scratch):
 
 
 def test_ingest_writes_messages_by_hour_with_quarantine_beside(spark, scratch):
+    # Made-up bad rows: a heartbeat text instead of JSON and a null body.
     bad = [(900, 1, None, "x", "heartbeat x"), (901, 1, None, "x", None)]
     rows = hub_rows(B) + [(s, p, hub_rows(B[:1])[0][2], d, b) for s, p, _, d, b in bad]
     spark.createDataFrame(rows, HUB_DDL).write.parquet(f"{scratch}/landing")
