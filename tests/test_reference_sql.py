@@ -64,3 +64,11 @@ def test_job_matches_reference_sql(spark, name, tables):
     job, sql = CASES[name]
     folder = data_dir(tables)
     assert_same_rows(job(spark, folder).toPandas(), duck_query(folder, sql))
+
+
+@pytest.mark.parametrize("tables", ["odd", "sf0.01"])
+def test_upsert_matches_reference_sql_apart_from_fresh_ids(spark, tables):
+    from tumbletally.plans import documents as document_jobs
+    folder = data_dir(tables)
+    merged = document_jobs.upsert_truth_documents(spark, folder).drop("doc_id", "written_at")
+    assert_same_rows(merged.toPandas(), duck_query(folder, R.DOCS_UPSERT_TRUTH))

@@ -72,6 +72,12 @@ def documents_of_first_device(docs: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(first), "di", "left_semi").select(*docs.columns)
 
 
+def scan_documents(docs: DataFrame, query: str, view: str = "c") -> DataFrame:
+    """Run caller-supplied SQL over documents registered as the temporary view ``view``."""
+    docs.createOrReplaceTempView(view)
+    return docs.sparkSession.sql(query)
+
+
 def first_document(docs: DataFrame) -> DataFrame:
     """One document, in no stated order; none for an empty collection."""
     return docs.limit(1)
@@ -149,6 +155,26 @@ def latest_per_key(docs: DataFrame) -> DataFrame:
     return latest.select(*[F.col("_doc")[c].alias(c) for c in DOC_COLUMNS])
 
 
+def merge_truth(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Old documents merged with fresh truth documents.
+
+    An old document is dropped when it is of a truth kind (its device-time or
+    send-time m1 is present) and a new document of that kind has the same
+    window instant, device and category; every other old document stays as it
+    is, and each new document appears once.
+    """
+    keep = conform(old)
+    new = conform(new)
+    for marker in ("sm1_inject_devicetime", "sm1_inject_sendtime"):
+        keys = new.where(F.col(marker).isNotNull()).select(
+            normalize_window_time("wt").alias("_instant"), F.col("di").alias("_di"),
+            F.col("c").alias("_c")).dropDuplicates()
+        cond = ((normalize_window_time(keep["wt"]) == keys["_instant"]) & (keep["di"] == keys["_di"])
+                & (keep["c"] == keys["_c"]) & keep[marker].isNotNull())
+        keep = keep.join(keys, cond, "left_anti")
+    return keep.unionByName(new)
+
+
 def duplicate_keys(docs: DataFrame) -> DataFrame:
     """Keys holding more than one document of a kind.
 

@@ -1,8 +1,8 @@
 """Jobs over a document collection: reports, checks and maintenance.
 
 The collection is read from the ``result_docs`` table of the tables folder.
-Maintenance jobs (truncate, merge, compaction) work on a writable copy in the
-job's own folder, never on the input table. Every function takes the session
+Maintenance jobs write their result (a merged or compacted collection, or an
+emptied copy) into the job's own folder, never over the input table. Every function takes the session
 and the folder holding the tables and returns a DataFrame.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tumbletally.operators import documents, reconcile, truth
 from tumbletally.plans.common import result_docs, send_log
-from tumbletally.session import run_dir
+from tumbletally.session import job_dir, run_dir
 from tumbletally.sources.collection import DocumentCollection
 
 # A caller's query over the collection, registered as the view ``c``: the
@@ -80,8 +80,7 @@ def first_document(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_documents(spark: SparkSession, tables_dir: str, query: str = DOWNSTREAM_SCAN) -> DataFrame:
     """Run a caller-supplied SQL query over the collection, registered as ``c``."""
-    collection = _copy(spark, tables_dir, "scan_documents")
-    return collection.scan(query)
+    return documents.scan_documents(result_docs(spark, tables_dir), query)
 
 
 def truncate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,18 +92,20 @@ def truncate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_truth_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge fresh truth from the send log into a copy of the collection,
-    replacing matching truth documents; return the merged collection."""
-    collection = _copy(spark, tables_dir, "upsert_truth_documents")
-    collection.upsert_truth(documents.truth_documents(truth.sender_truth(send_log(spark, tables_dir))))
+    """Merge fresh truth from the send log into the collection, replacing
+    matching truth documents, and write the merged collection to the job's
+    folder; return it."""
+    fresh = documents.truth_documents(truth.sender_truth(send_log(spark, tables_dir, parallel=True)))
+    collection = DocumentCollection(spark, f"{job_dir(spark, 'upsert_truth_documents')}/collection")
+    collection.overwrite(documents.merge_truth(result_docs(spark, tables_dir), fresh))
     return collection.read()
 
 
 def latest_document_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Compact a copy of the collection to the latest document per kind,
-    window, device and category; return the compacted collection."""
-    collection = _copy(spark, tables_dir, "latest_document_per_key")
-    collection.compact_latest()
+    """Compact the collection to the latest document per kind, window, device
+    and category, written over the job's compacted collection; return it."""
+    collection = DocumentCollection(spark, f"{job_dir(spark, 'latest_document_per_key')}/collection")
+    collection.overwrite(documents.latest_per_key(result_docs(spark, tables_dir)))
     return collection.read()
 
 

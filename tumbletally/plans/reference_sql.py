@@ -416,3 +416,23 @@ SELECT di, count(DISTINCT n) AS numbered, count(*) FILTER (WHERE n IS NULL) AS u
        min(n) AS first_seq, max(n) AS last_seq,
        coalesce(max(n) - min(n) + 1 - count(DISTINCT n), 0) AS missing
 FROM numbered GROUP BY di"""
+
+DOCS_UPSERT_TRUTH = f"""
+WITH fresh AS ({SENDER_TRUTH.strip()}),
+fresh_keys AS (SELECT basis, CAST(wt AS TIMESTAMP) AS instant, di, c FROM fresh),
+old AS (SELECT *, {_DOC_WT} AS instant FROM result_docs)
+SELECT wt, di, c, sm1_inject_devicetime, sm2_inject_devicetime, sm1_inject_sendtime, sm2_inject_sendtime,
+       sm1, sm2, nbevents
+FROM old o
+WHERE NOT (o.sm1_inject_devicetime IS NOT NULL AND EXISTS (
+             SELECT 1 FROM fresh_keys k WHERE k.basis = 'devicetime' AND k.instant = o.instant AND k.di = o.di
+             AND k.c = o.c))
+  AND NOT (o.sm1_inject_sendtime IS NOT NULL AND EXISTS (
+             SELECT 1 FROM fresh_keys k WHERE k.basis = 'sendtime' AND k.instant = o.instant AND k.di = o.di
+             AND k.c = o.c))
+UNION ALL
+SELECT wt, di, c,
+       CASE WHEN basis = 'devicetime' THEN sm1 END, CASE WHEN basis = 'devicetime' THEN sm2 END,
+       CASE WHEN basis = 'sendtime' THEN sm1 END, CASE WHEN basis = 'sendtime' THEN sm2 END,
+       NULL::BIGINT, NULL::DOUBLE, NULL::BIGINT
+FROM fresh"""

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from tumbletally.functions.timecols import normalize_window_time
-from tumbletally.operators.documents import conform, exclusive_kind, latest_per_key
+from tumbletally.operators.documents import conform, exclusive_kind, latest_per_key, merge_truth, scan_documents
 from tumbletally.schemas import DOC_COLUMNS, RESULT_DOCS
 from tumbletally.session import checkpoint_root
 
@@ -65,8 +64,7 @@ class DocumentCollection:
 
     def scan(self, query: str, view: str = "c") -> DataFrame:
         """Run caller-supplied SQL over the collection, registered as the view ``view``."""
-        self.read().createOrReplaceTempView(view)
-        return self.spark.sql(query)
+        return scan_documents(self.read(), query, view)
 
     def first(self) -> DataFrame:
         """One document, in no stated order."""
@@ -126,18 +124,9 @@ class DocumentCollection:
         are rewritten, since it is computed from them.
         """
         checkpoint_root(self.spark)
-        new = conform(truth_docs)
         stored = self.spark.read.schema(_STORED).parquet(self.root)
         old = stored.where(F.col("kind") != "downstream").select(*DOC_COLUMNS)
-        keep = old
-        for marker in ("sm1_inject_devicetime", "sm1_inject_sendtime"):
-            keys = new.where(F.col(marker).isNotNull()).select(
-                normalize_window_time("wt").alias("_instant"), F.col("di").alias("_di"),
-                F.col("c").alias("_c")).dropDuplicates()
-            cond = ((normalize_window_time(keep["wt"]) == keys["_instant"]) & (keep["di"] == keys["_di"])
-                    & (keep["c"] == keys["_c"]) & keep[marker].isNotNull())
-            keep = keep.join(keys, cond, "left_anti")
-        merged = keep.unionByName(new).checkpoint(eager=True)
+        merged = merge_truth(old, truth_docs).checkpoint(eager=True)
         for kind in ("devicetime", "sendtime", NO_KIND):
             self.replace_kind(kind, merged)
 
