@@ -47,12 +47,13 @@ def late_policy_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_result_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the whole collection of a run: sender truth from the send log and
     downstream window sums from the hub, each kind in its own folder,
-    replacing the previous run; read the kinds back as one collection."""
+    replacing the previous run; read the kinds back as one collection (the
+    documents without their write time)."""
     truth_docs = truth_documents(truth.sender_truth(send_log(spark, tables_dir, parallel=True)))
     down_docs = downstream_documents(windows.window_sums(hub_valid(spark, tables_dir, keep=[])))
     collection = DocumentCollection(spark, f"{job_dir(spark, 'build_result_collection')}/collection")
     collection.overwrite(union_documents(truth_docs, down_docs))
-    return collection.read()
+    return collection.read().drop("written_at")
 
 
 def exception_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
