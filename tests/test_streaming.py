@@ -116,3 +116,16 @@ def test_sink_schema(spark, scratch):
     out = _replay(spark, scratch, SPLIT, "7 minutes")
     assert out.schema == WINDOW_SUMS
     assert out.where(F.col("nbevents") < 1).count() == 0
+
+
+def test_window_sums_fed_by_the_ingest_table(spark, scratch):
+    # Made-up bad row among the golden messages: it must land in the quarantine.
+    _land(spark, f"{scratch}/landing", [B[0:4], B[4:9], [MARKER]])
+    spark.createDataFrame([(999, 0, hub_rows(B[:1])[0][2], "a", '{"id": 1}')], HUB_DDL).coalesce(1).write.mode(
+        "append").parquet(f"{scratch}/landing")
+    sums = stream_plans.run_window_sums_via_ingest(spark, [f"{scratch}/landing"], f"{scratch}/run", "7 minutes")
+    assert _sums(sums) == sorted(GOLDEN_SUMS)
+    bad = jobs.read_quarantined(spark, f"{scratch}/run/ingest").collect()
+    assert [(r["seq_no"], r["reason"]) for r in bad] == [(999, "missing")]
+    again = stream_plans.run_window_sums_via_ingest(spark, [f"{scratch}/landing"], f"{scratch}/run", "7 minutes")
+    assert _sums(again) == sorted(GOLDEN_SUMS)

@@ -112,7 +112,7 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse every hub row once and write typed messages with the unreadable
     rows (and the reason) beside them; return the quarantined rows."""
     out = f"{job_dir(spark, 'quarantine_bad_messages')}/ingest"
-    write_ingest(msg.parse_messages(hub(spark, tables_dir)), out, "batch", replace_all=True)
+    write_ingest(msg.parse_messages(hub(spark, tables_dir)), out)
     return read_quarantined(spark, out)
 
 

@@ -57,6 +57,19 @@ def run_window_sums(spark: SparkSession, sources: list[str], out: str, watermark
     return spark.read.schema(WINDOW_SUMS).parquet(f"{out}/sink")
 
 
+def run_window_sums_via_ingest(spark: SparkSession, sources: list[str], out: str, watermark: str = jobs.WATERMARK,
+                               drop_late_ms: int | None = None) -> DataFrame:
+    """Run the two-stage stream over ``sources`` until their end: ingest into a
+    table of typed messages with bad rows set aside (``<out>/ingest``), then
+    window sums from its committed files (``<out>/sink``). Returns the sums."""
+    hub = jobs.read_hub_streams(spark, sources)
+    jobs.run_to_end(jobs.start_ingest(hub, f"{out}/ingest", f"{out}/ingest-checkpoint", available_now=True))
+    query = jobs.start_window_sums_from_ingest(spark, f"{out}/ingest", f"{out}/sink", f"{out}/checkpoint", watermark,
+                                               drop_late_ms, available_now=True)
+    jobs.run_to_end(query)
+    return spark.read.schema(WINDOW_SUMS).parquet(f"{out}/sink")
+
+
 def run_dedup(spark: SparkSession, sources: list[str], out: str, watermark: str = jobs.WATERMARK,
               max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the dedup stream over ``sources`` until their end and return what it emitted."""

@@ -7,6 +7,7 @@ from tumbletally.streaming.jobs import (
     run_to_end,
     start_dedup,
     start_ingest,
+    start_window_sums_from_ingest,
     start_window_sums,
     valid_stream,
     window_sums_stream,
@@ -14,5 +15,5 @@ from tumbletally.streaming.jobs import (
 
 __all__ = [
     "dedup_stream", "read_hub_stream", "read_hub_streams", "run_to_end", "start_dedup", "start_ingest",
-    "start_window_sums", "valid_stream", "window_sums_stream",
+    "start_window_sums", "start_window_sums_from_ingest", "valid_stream", "window_sums_stream",
 ]

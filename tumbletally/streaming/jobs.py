@@ -7,6 +7,8 @@ the same rows compute the same thing:
 
 - ``start_ingest``: every row parsed into typed columns, written partitioned by
   hour of arrival, with bad bodies and the reason set aside beside them.
+- ``start_window_sums_from_ingest``: the window sums fed by that table's
+  committed files.
 - ``start_dedup``: each distinct payload emitted once, with its event time.
 - ``start_window_sums``: distinct payloads summed per device, category and
   5-second device-time window, each window appended once when it closes.
@@ -122,15 +124,15 @@ def start_window_sums(hub: DataFrame, sink: str, checkpoint: str, watermark: str
     return _start(window_sums_stream(messages, watermark), sink, checkpoint, available_now)
 
 
-INGEST_PARTITIONS = ["outcome", "enqueued_hour", "batch"]
+INGEST_PARTITIONS = ["outcome", "enqueued_hour"]
 
 
-def ingest_rows(parsed: DataFrame, tag) -> DataFrame:
-    """Rows of one ingest write: typed messages and quarantined rows side by side.
+def ingest_rows(parsed: DataFrame) -> DataFrame:
+    """Rows of the ingest table: typed messages and quarantined rows side by side.
 
     ``outcome`` is ``valid`` or ``quarantine``; valid rows carry the typed
     fields, quarantined ones the body as given and the reason.
-    ``enqueued_hour`` is the UTC hour of arrival and ``batch`` names the write.
+    ``enqueued_hour`` is the UTC hour of arrival.
     """
     valid = F.col("reason").isNull()
     hour = utc_text(floor_div(F.unix_millis("enqueued_at"), 3600000) * F.lit(3600000), "yyyy-MM-dd-HH")
@@ -138,67 +140,74 @@ def ingest_rows(parsed: DataFrame, tag) -> DataFrame:
         *DELIVERY, *PAYLOAD, "event_time",
         F.when(~valid, F.col("body")).alias("body"), "reason",
         F.when(valid, F.lit("valid")).otherwise(F.lit("quarantine")).alias("outcome"),
-        hour.alias("enqueued_hour"), F.lit(tag).alias("batch"))
+        hour.alias("enqueued_hour"))
 
 
-def write_ingest(parsed: DataFrame, out_dir: str, tag: str, replace_all: bool = False) -> None:
-    """Write one ingest batch in a single pass.
-
-    A stream batch replaces only the folders of its own tag, so a retried
-    batch does not duplicate output; with ``replace_all`` (a batch rerun) the
-    whole table is replaced.
-    """
-    writer = ingest_rows(parsed, tag).write.mode("overwrite")
-    if not replace_all:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*INGEST_PARTITIONS).parquet(out_dir)
+def write_ingest(parsed: DataFrame, out_dir: str) -> None:
+    """Write a batch ingest in a single pass, replacing an earlier run."""
+    ingest_rows(parsed).write.mode("overwrite").partitionBy(*INGEST_PARTITIONS).parquet(out_dir)
 
 
 def start_ingest(hub: DataFrame, out_dir: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Parse every hub row once; write typed messages with quarantined rows beside them.
 
     The table under ``out_dir`` is partitioned by ``outcome`` (``valid`` or
-    ``quarantine``), by the UTC hour of arrival and by the write. Each
-    micro-batch is one write named after the query and batch, which replaces
-    its own folders when the batch is retried, so a restart never duplicates
-    output.
+    ``quarantine``) and by the UTC hour of arrival. It is a file sink: each
+    micro-batch is committed once in the sink's log, so a restart never
+    duplicates output and readers (batch or stream) see only committed
+    files.
     """
-    parsed = parse_messages(hub)
+    return _start(ingest_rows(parse_messages(hub)), out_dir, checkpoint, available_now,
+                  partition_by=INGEST_PARTITIONS)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "stream"
-        write_ingest(batch, out_dir, f"{query_id[:8]}-{batch_id:012d}")
 
-    writer = parsed.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+INGESTED = T.StructType(
+    MESSAGE.fields
+    + [T.StructField("body", T.StringType()), T.StructField("reason", T.StringType()),
+       T.StructField("outcome", T.StringType()), T.StructField("enqueued_hour", T.StringType())])
 
 
-_INGESTED = T.StructType(
-    MESSAGE.fields[:4] + MESSAGE.fields[4:10] + [MESSAGE.fields[10]]
-    + [T.StructField("body", T.StringType()), T.StructField("reason", T.StringType()),
-       T.StructField("outcome", T.StringType()), T.StructField("enqueued_hour", T.StringType()),
-       T.StructField("batch", T.StringType())])
+def read_ingest_stream(spark: SparkSession, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Typed valid messages of an ingest table, as a stream of its committed files."""
+    reader = spark.readStream.schema(INGESTED).format("parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return (reader.load(out_dir).where(F.col("outcome") == "valid")
+            .select(*DELIVERY, *PAYLOAD, "event_time"))
+
+
+def start_window_sums_from_ingest(spark: SparkSession, ingest_dir: str, sink: str, checkpoint: str,
+                                  watermark: str = WATERMARK, drop_late_ms: int | None = None,
+                                  available_now: bool = False,
+                                  max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Window sums fed by an ingest table, so bad bodies stay in its quarantine.
+
+    With ``drop_late_ms``, rows that reached the hub more than that many
+    milliseconds after their device time are dropped before deduplication.
+    """
+    messages = read_ingest_stream(spark, ingest_dir, max_files_per_trigger)
+    if drop_late_ms is not None:
+        messages = drop_late_arrivals(messages, drop_late_ms)
+    return _start(window_sums_stream(messages, watermark), sink, checkpoint, available_now)
 
 
 def _read_ingest(spark: SparkSession, out_dir: str) -> DataFrame:
     try:
-        df = spark.read.schema(_INGESTED).parquet(out_dir)
+        df = spark.read.schema(INGESTED).parquet(out_dir)
         df.schema
         return df
     except AnalysisException:
-        return spark.createDataFrame([], _INGESTED)
+        return spark.createDataFrame([], INGESTED)
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Typed messages written by an ingest job (empty if none yet)."""
+    """Typed messages of an ingest table (empty if none yet)."""
     return (_read_ingest(spark, out_dir).where(F.col("outcome") == "valid")
             .select(*[f.name for f in MESSAGE.fields]))
 
 
 def read_quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Quarantined rows written by an ingest job, with the reason."""
+    """Quarantined rows of an ingest table, with the reason."""
     return (_read_ingest(spark, out_dir).where(F.col("outcome") == "quarantine")
             .select(*[f.name for f in QUARANTINE.fields]))
 
