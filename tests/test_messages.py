@@ -27,6 +27,8 @@ CASES = [
     ('[{"id":"d-1"}]', "malformed"),
     ('"just text"', "malformed"),
     ("42", "malformed"),
+    ('{"id":"d-1","di":"d","dt":"1","c":"cat-1","m1":5,"m2":1} tail', "malformed"),
+    ('{"id":"d-1","di":"d","dt":"1","c":"cat-1","m1":5,"m2":1}\n', None),
     ('{"id":"d-1","di":"d","dt":"1","c":"cat-1","m1":5}', "missing"),
     ('{"id":"d-1","di":"d","dt":"1","c":null,"m1":5,"m2":1}', "missing"),
     ("{}", "missing"),

@@ -88,8 +88,11 @@ def decode_reason(body: Column, raw: Column, dt: Column) -> Column:
     # A body that is only white space parses to nothing, so the pattern is
     # tested only for bodies without a parse.
     blank = body.isNull() | (raw.isNull() & F.regexp_like(body, F.lit(_BLANK)))
+    # The JSON reader stops after the first complete value, so text after the
+    # closing brace is caught here: a single object ends with its brace.
+    one_object = F.endswith(F.rtrim(body, F.lit(" \t\r\n")), F.lit("}"))
     return (F.when(blank, F.lit(REASON_EMPTY))
-            .when(raw.isNull() | raw[_UNPARSED].isNotNull(), F.lit(REASON_MALFORMED))
+            .when(raw.isNull() | raw[_UNPARSED].isNotNull() | ~one_object, F.lit(REASON_MALFORMED))
             .when(~all_present, F.lit(REASON_MISSING))
             .when(~types_ok, F.lit(REASON_BAD_VALUE)))
 
