@@ -121,7 +121,9 @@ class DocumentCollection:
         or send-time m1 is present) and a new document of that kind has the
         same window instant, device and category. Downstream documents stay
         untouched. The merged truth is checkpointed before the truth folders
-        are rewritten, since it is computed from them.
+        are rewritten, since it is computed from them. The merge is
+        idempotent, so rerunning it completes one that was interrupted
+        between folders.
         """
         checkpoint_root(self.spark)
         stored = self.spark.read.schema(_STORED).parquet(self.root)
