@@ -126,3 +126,14 @@ def test_scan_runs_caller_sql(spark, scratch, docs):
     collection.overwrite(docs)
     rows = collection.scan("SELECT c.doc_id FROM c WHERE c.sm1 IS NOT NULL ORDER BY c.doc_id").collect()
     assert [r[0] for r in rows] == ["2", "6", "8"]
+
+
+def test_rewriting_documents_keeps_the_checkpoint_generation(spark, scratch, docs):
+    collection = DocumentCollection(spark, f"{scratch}/c")
+    collection.overwrite(docs)
+    collection.truncate()
+    generation = collection.generation()
+    checkpoint = collection.stream_checkpoint("sums")
+    collection.overwrite(docs)
+    collection.compact_latest()
+    assert collection.generation() == generation and collection.stream_checkpoint("sums") == checkpoint

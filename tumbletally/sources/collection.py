@@ -1,7 +1,9 @@
 """The document collection: result documents of all kinds in one folder.
 
-The collection is a Parquet table partitioned by document kind and by write:
-``<root>/kind=<kind>/write=<write id>/``. Each kind lives in its own folder,
+The documents are a Parquet table partitioned by document kind and by write:
+``<root>/documents/kind=<kind>/write=<write id>/``; the stream checkpoint
+generation and checkpoints live beside it, so rewriting the table never
+touches them. Each kind lives in its own folder,
 so truth and downstream writers never touch each other's files, and each
 write lands in its own folder, so a retried write replaces its own output
 instead of adding it twice. Reading the root gives all kinds back as one
@@ -37,12 +39,13 @@ class DocumentCollection:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.table = f"{self.root}/documents"
 
     # --- reading -----------------------------------------------------------------------
 
     def exists(self) -> bool:
         try:
-            self.spark.read.schema(_STORED).parquet(self.root).schema
+            self.spark.read.schema(_STORED).parquet(self.table).schema
             return True
         except AnalysisException:
             return False
@@ -50,16 +53,16 @@ class DocumentCollection:
     def create(self) -> DocumentCollection:
         """Create an empty collection unless one is already there."""
         if not self.exists():
-            self._empty().write.mode("overwrite").partitionBy("kind", "write").parquet(self.root)
+            self._empty().write.mode("overwrite").partitionBy("kind", "write").parquet(self.table)
         return self
 
     def read(self) -> DataFrame:
         """All documents, with the twelve document columns."""
-        return self.spark.read.schema(_STORED).parquet(self.root).select(*DOC_COLUMNS)
+        return self.spark.read.schema(_STORED).parquet(self.table).select(*DOC_COLUMNS)
 
     def read_write(self, write_id: str) -> DataFrame:
         """The documents of one write."""
-        stored = self.spark.read.schema(_STORED).parquet(self.root)
+        stored = self.spark.read.schema(_STORED).parquet(self.table)
         return stored.where(F.col("write") == write_id).select(*DOC_COLUMNS)
 
     def scan(self, query: str, view: str = "c") -> DataFrame:
@@ -81,28 +84,28 @@ class DocumentCollection:
         write_id = write_id or uuid.uuid4().hex
         stored = self._stored(docs, write_id)
         (stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("kind", "write").parquet(self.root))
+         .partitionBy("kind", "write").parquet(self.table))
         return write_id
 
     def overwrite(self, docs: DataFrame) -> None:
         """Replace the whole collection with ``docs``."""
-        self._stored(docs, uuid.uuid4().hex).write.mode("overwrite").partitionBy("kind", "write").parquet(self.root)
+        self._stored(docs, uuid.uuid4().hex).write.mode("overwrite").partitionBy("kind", "write").parquet(self.table)
 
     def replace_kind(self, kind: str, docs: DataFrame) -> None:
         """Replace every document stored under ``kind`` (possibly by none)."""
         stored = self._stored(docs, uuid.uuid4().hex).where(F.col("kind") == kind).drop("kind")
-        stored.write.mode("overwrite").partitionBy("write").parquet(f"{self.root}/kind={kind}")
+        stored.write.mode("overwrite").partitionBy("write").parquet(f"{self.table}/kind={kind}")
 
     def truncate(self) -> None:
         """Remove every document, keep the collection readable, and start a new
         generation of stream checkpoints for writers into it."""
-        self._empty().write.mode("overwrite").partitionBy("kind", "write").parquet(self.root)
+        self._empty().write.mode("overwrite").partitionBy("kind", "write").parquet(self.table)
         self.spark.createDataFrame([(uuid.uuid4().hex,)], _GENERATION).write.mode("overwrite").parquet(
-            f"{self.root}/_generation")
+            f"{self.root}/generation")
 
     def generation(self) -> str:
         try:
-            rows = self.spark.read.schema(_GENERATION).parquet(f"{self.root}/_generation").limit(1).collect()
+            rows = self.spark.read.schema(_GENERATION).parquet(f"{self.root}/generation").limit(1).collect()
         except AnalysisException:
             return "0"
         return rows[0]["generation"] if rows else "0"
@@ -110,7 +113,7 @@ class DocumentCollection:
     def stream_checkpoint(self, name: str) -> str:
         """Checkpoint folder for a stream writing into this collection; a
         truncate moves every stream to a fresh one."""
-        return f"{self.root}/_checkpoints/{name}-{self.generation()}"
+        return f"{self.root}/checkpoints/{name}-{self.generation()}"
 
     # --- maintenance -------------------------------------------------------------------
 
@@ -126,7 +129,7 @@ class DocumentCollection:
         between folders.
         """
         checkpoint_root(self.spark)
-        stored = self.spark.read.schema(_STORED).parquet(self.root)
+        stored = self.spark.read.schema(_STORED).parquet(self.table)
         old = stored.where(F.col("kind") != "downstream").select(*DOC_COLUMNS)
         merged = merge_truth(old, truth_docs).checkpoint(eager=True)
         for kind in ("devicetime", "sendtime", NO_KIND):
