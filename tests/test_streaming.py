@@ -3,7 +3,7 @@ the watermark drops only what is far behind, and restarts write nothing twice.""
 
 import time
 
-from golden import BASE_MS, GOLDEN_LOG, GOLDEN_SUMS, HUB_DDL, hub_rows
+from golden import BASE_MS, GOLDEN_LOG, GOLDEN_SUMS, HUB_DDL, hub_rows, ts
 from pyspark.sql import functions as F
 
 from tumbletally.operators import windows
@@ -129,3 +129,26 @@ def test_window_sums_fed_by_the_ingest_table(spark, scratch):
     assert [(r["seq_no"], r["reason"]) for r in bad] == [(999, "missing")]
     again = stream_plans.run_window_sums_via_ingest(spark, [f"{scratch}/landing"], f"{scratch}/run", "7 minutes")
     assert _sums(again) == sorted(GOLDEN_SUMS)
+
+
+def test_stream_writes_windows_into_a_collection_and_restarts_after_truncate(spark, scratch):
+    from tumbletally.sources.collection import DocumentCollection
+    _land(spark, f"{scratch}/landing", [B[0:5], B[5:9], [MARKER]])
+    collection = DocumentCollection(spark, f"{scratch}/c").create()
+
+    def run():
+        sums = jobs.window_sums_stream(jobs.valid_stream(jobs.read_hub_stream(spark, f"{scratch}/landing")),
+                                       "7 minutes")
+        jobs.run_to_end(jobs.start_collection_sink(sums, collection, available_now=True))
+
+    def downstream():
+        return sorted((r["wt"], r["di"], r["c"], r["sm1"], r["nbevents"]) for r in collection.read().collect())
+
+    expected = sorted((ts(e).strftime("%Y-%m-%dT%H:%M:%SZ"), di, c, m1, n) for e, di, c, m1, _, n in GOLDEN_SUMS)
+    run()
+    assert downstream() == expected
+    run()
+    assert downstream() == expected
+    collection.truncate()
+    run()
+    assert downstream() == expected

@@ -5,6 +5,7 @@ from tumbletally.streaming.jobs import (
     read_hub_stream,
     read_hub_streams,
     run_to_end,
+    start_collection_sink,
     start_dedup,
     start_ingest,
     start_window_sums_from_ingest,
@@ -14,6 +15,6 @@ from tumbletally.streaming.jobs import (
 )
 
 __all__ = [
-    "dedup_stream", "read_hub_stream", "read_hub_streams", "run_to_end", "start_dedup", "start_ingest",
+    "dedup_stream", "read_hub_stream", "start_collection_sink", "read_hub_streams", "run_to_end", "start_dedup", "start_ingest",
     "start_window_sums", "start_window_sums_from_ingest", "valid_stream", "window_sums_stream",
 ]

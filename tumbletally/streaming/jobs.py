@@ -9,6 +9,8 @@ the same rows compute the same thing:
   hour of arrival, with bad bodies and the reason set aside beside them.
 - ``start_window_sums_from_ingest``: the window sums fed by that table's
   committed files.
+- ``start_collection_sink``: closed windows written into a document
+  collection as downstream documents.
 - ``start_dedup``: each distinct payload emitted once, with its event time.
 - ``start_window_sums``: distinct payloads summed per device, category and
   5-second device-time window, each window appended once when it closes.
@@ -212,6 +214,29 @@ def read_quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
             .select(*[f.name for f in QUARANTINE.fields]))
 
 
+def start_collection_sink(sums: DataFrame, collection, name: str = "window_sums",
+                          available_now: bool = False) -> StreamingQuery:
+    """Write each closed window of a window-sum stream into a document
+    collection as a downstream document.
+
+    Every micro-batch is one insert named after the query and batch, so a
+    retried batch replaces its own documents. The checkpoint belongs to the
+    collection's current generation: after a truncate the stream starts over
+    with a new one.
+    """
+    from tumbletally.operators.documents import downstream_documents
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or name
+        collection.insert(downstream_documents(batch), write_id=f"{name}-{query_id[:8]}-{batch_id:012d}")
+
+    writer = (sums.writeStream.outputMode("append").foreachBatch(write_batch)
+              .option("checkpointLocation", collection.stream_checkpoint(name)))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
     """Wait until an ``availableNow`` query has processed all input, then
     re-raise any failure."""
