@@ -72,3 +72,13 @@ def test_table_to_messages(spark):
                                   "dev string, n long, t long, cat int, a long, b double")
     row = disorder.table_to_messages(table, "dev", "n", "cat", "a", "b", "t", m2_scale=500).first()
     assert tuple(row) == ("d-3", "d", 1000, "cat-2", 7, 250.0, 1000, "")
+
+
+def test_inject_late_moves_only_selected_rows(spark):
+    # Made-up log of three on-time rows; the second is made 150 s late.
+    log = spark.createDataFrame([(f"d-{n}", "d", 1000 * n, "cat-1", n, 1.0, 1000 * n, "") for n in range(3)],
+                                "id string, di string, dt long, c string, m1 long, m2 double, st long, pattern string")
+    late = disorder.inject_late(log, F.col("m1") == 1, 150000).orderBy("id").collect()
+    assert [(r["dt"], r["pattern"]) for r in late] == [(0, ""), (1000 - 150000, "late"), (2000, "")]
+    assert [r["lag_s"] for r in disorder.arrival_lag(disorder.inject_late(log, F.col("m1") == 1, 150000))
+            .orderBy("id").collect()] == [0.0, 150.0, 0.0]

@@ -60,3 +60,9 @@ def test_both_truth_bases_have_the_same_totals(spark, folder):
 def test_simulated_run_has_no_exceptions(spark, folder):
     rows = sender.simulated_run_check(spark, folder).collect()
     assert rows and all(r["exceptions"] == 0 and r["only_downstream"] == 0 for r in rows)
+
+
+def test_batch_ingest_keeps_valid_rows_beside_the_quarantine(spark, folder):
+    bad = hub.quarantine_bad_messages(spark, folder).count()
+    good = hub.ingested_messages(spark, folder).count()
+    assert good + bad == hub_table(spark, folder, parse=False).count()
