@@ -402,5 +402,5 @@ def explain_report(docs: DataFrame, length_ms: int = WINDOW_MS) -> DataFrame:
              .when(d < 0, F.lit(CAUSE_REPEAT))
              .otherwise(F.lit(CAUSE_OTHER)))
     return joined.select(F.lit("collection").alias("source"), "window_time", "device_id", "category",
-                         F.col("m1_sum_inject_devicetime").alias("m1_truth"), "m1_sum_downstream", "delta",
-                         cause.alias("cause")).withColumnRenamed("m1_sum_downstream", "m1_downstream")
+                         F.col("m1_sum_inject_devicetime").alias("m1_truth"),
+                         F.col("m1_sum_downstream").alias("m1_downstream"), "delta", cause.alias("cause"))
