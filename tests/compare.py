@@ -29,10 +29,6 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
-def _is_float(s: pd.Series) -> bool:
-    return pd.api.types.is_float_dtype(s) and not s.dropna().map(float.is_integer).all() or s.dtype == "float64"
-
-
 def _key(v):
     if v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT:
         return (0, "")
