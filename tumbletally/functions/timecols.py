@@ -23,9 +23,9 @@ def _col(c: Column | str) -> Column:
 
 
 def floor_div(value: Column | str, divisor: int) -> Column:
-    """Integer division rounding toward minus infinity."""
+    """Integer division rounding toward minus infinity, exact for any long."""
     v = _col(value)
-    return ((v - F.pmod(v, F.lit(divisor))) / F.lit(divisor)).cast("long")
+    return F.call_function("div", v - F.pmod(v, F.lit(divisor)), F.lit(divisor))
 
 
 def epoch_millis(ts: Column | str, data_type: T.DataType | None = None) -> Column:
