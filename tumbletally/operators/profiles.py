@@ -44,13 +44,15 @@ def partition_load(hub: DataFrame) -> DataFrame:
 
 
 def arrival_delay_quantiles(messages: DataFrame, arrival_us: str = "_arrival_us",
-                            accuracy: int = 10000) -> DataFrame:
+                            accuracy: int = 1000) -> DataFrame:
     """Per device: approximate 50th, 95th and 99th percentiles and the exact maximum
     of the delay in seconds from device time to hub arrival.
 
     Percentiles come from mergeable sketches with a relative rank error of
-    ``1 / accuracy``, so a device with a very large share of the rows is
-    summarised in every map task and merged, never sorted in one place.
+    ``1 / accuracy`` (0.1% by default, ten times tighter than a rank error of
+    1% of the device's rows), so a device with a very large share of the rows
+    is summarised in every map task and merged, never sorted in one place,
+    and each device's sketch stays small.
     """
     delay = (F.col(arrival_us) / F.lit(1000.0) - F.col("dt")) / F.lit(1000.0)
     rows = messages.select("di", delay.alias("delay_s"))
