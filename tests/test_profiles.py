@@ -78,3 +78,23 @@ def test_partition_load(spark):
     for p, (n, devices, top) in got.items():
         part = [r[3] for r in rows if r[1] == p]
         assert (n, devices, top) == (len(part), len(set(part)), max(part.count(d) for d in set(part)))
+
+
+def test_delay_quantiles_on_the_hub_table(spark):
+    from compare import duck_query
+    from conftest import data_dir
+
+    from tumbletally.plans import hub as hub_jobs
+    from tumbletally.plans import reference_sql as R
+    folder = data_dir("sf0.01")
+    delays = duck_query(folder, R.HUB_VALID_MESSAGES.replace(
+        "SELECT seq_no, partition_id, enqueued_at, conn_device, id, di, dt, c, m1, m2,\n       make_timestamp(dt * 1000) AS event_time FROM hub_valid",
+        "SELECT di, (epoch_us(enqueued_at) / 1000 - dt) / 1000 AS delay FROM hub_valid"))
+    exact = {d: np.sort(g["delay"].to_numpy()) for d, g in delays.groupby("di")}
+    for r in hub_jobs.arrival_delay_quantiles(spark, folder).collect():
+        d = exact[r["di"]]
+        n = len(d)
+        assert r["n"] == n and abs(r["max_delay_s"] - d[-1]) < 1e-9
+        for q, value in ((0.5, r["p50"]), (0.95, r["p95"]), (0.99, r["p99"])):
+            ranks = np.nonzero(np.isclose(d, value, rtol=0, atol=1e-6))[0] + 1
+            assert any(abs(k - q * n) <= 0.01 * n + 1 for k in ranks), (r["di"], q)
