@@ -82,3 +82,20 @@ def test_inject_late_moves_only_selected_rows(spark):
     assert [(r["dt"], r["pattern"]) for r in late] == [(0, ""), (1000 - 150000, "late"), (2000, "")]
     assert [r["lag_s"] for r in disorder.arrival_lag(disorder.inject_late(log, F.col("m1") == 1, 150000))
             .orderBy("id").collect()] == [0.0, 150.0, 0.0]
+
+
+def test_events_rules_read_instant_and_wall_clock_times_alike(spark):
+    # Made-up events; the same UTC times as wall-clock (NTZ) and as instants.
+    rows = [(7, "2024-01-01 00:00:10.0", 5, "view", 1.25, '{"k": 3}'),
+            (22, "2024-01-02 13:45:20.999", 6, "click", 2.5, '{"k": 4}')]
+    base = spark.createDataFrame(rows, "event_id long, ts string, user_id long, event_type string, value double, "
+                                       "props string")
+    ntz = disorder.events_to_send_log(base.withColumn("ts", F.col("ts").cast("timestamp_ntz")))
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        utc_text = F.concat(F.col("ts"), F.lit("Z"))
+        instants = base.withColumn("ts", F.to_timestamp(utc_text, "yyyy-MM-dd HH:mm:ss.SSSX"))
+        ltz = sorted(tuple(r) for r in disorder.events_to_send_log(instants).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert ltz == sorted(tuple(r) for r in ntz.collect())
