@@ -26,7 +26,9 @@ def test_encoded_messages_decode_to_the_same_payload(spark, rows):
     hub = df.select(F.monotonically_increasing_id().alias("seq_no"), F.lit(0).alias("partition_id"),
                     F.lit(datetime(2026, 1, 1, tzinfo=timezone.utc)).alias("enqueued_at"),
                     F.lit("x").alias("conn_device"), encode_message().alias("body"))
-    back = valid_messages(spark.createDataFrame(hub.collect(), HUB_DDL), keep=[]).collect()
+    # Only the six fields are compared; event times near year 1 have no Python datetime.
+    back = valid_messages(spark.createDataFrame(hub.collect(), HUB_DDL), keep=[]).select(
+        "id", "di", "dt", "c", "m1", "m2").collect()
     got = sorted((r["id"], r["di"], r["dt"], r["c"], r["m1"], r["m2"]) for r in back)
     assert got == sorted((i, d, t, c, m1, 0.0 if m2 == 0 else m2) for i, d, t, c, m1, m2 in rows)
 
