@@ -30,7 +30,8 @@ REGISTERS = 80
 BAND_ROWS = 4
 #: Five standard errors of the estimate below the threshold: nothing similar is estimated lower.
 LEAST_ESTIMATE = SIMILARITY - 5 * (SIMILARITY * (1 - SIMILARITY) / REGISTERS) ** 0.5
-BLOCK = 1000
+#: Most members of a bucket that meet in one task are twice this number.
+BLOCK = 500
 WORD = re.compile(r"\w+")
 
 
@@ -105,6 +106,17 @@ def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, n
     return total
 
 
+def similar(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> bool:
+    """Whether two weighted sets of sorted elements reach the wanted similarity."""
+    if a[1].max(initial=1) == b[1].max(initial=1) == 1 and len(a[0]) and len(b[0]):
+        if min(len(a[0]), len(b[0])) < SIMILARITY * max(len(a[0]), len(b[0])):
+            return False
+        at = np.minimum(np.searchsorted(a[0], b[0]), len(a[0]) - 1)
+        shared = np.count_nonzero(a[0][at] == b[0])
+        return shared >= SIMILARITY * (len(a[0]) + len(b[0]) - shared) - 1e-9
+    return probability_jaccard(a, b) >= SIMILARITY - 1e-9
+
+
 def document_signatures(documents: DataFrame) -> DataFrame:
     """``(doc_id, key, signature)``; documents with equal word sequences have equal keys."""
 
@@ -160,7 +172,7 @@ def _verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     def verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes = WordCodes()
         for frame in frames:
-            keep = [probability_jaccard(shingles(x, codes)[1:], shingles(y, codes)[1:]) >= SIMILARITY - 1e-9
+            keep = [similar(shingles(x, codes)[1:], shingles(y, codes)[1:])
                     for x, y in zip(frame["ta"], frame["tb"], strict=True)]
             yield frame.loc[keep, ["a", "b"]]
 
@@ -176,31 +188,48 @@ def _apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
             .where(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select(*pairs.columns))
 
 
-def _remaining_pairs(buckets: DataFrame, texts: DataFrame, classes: DataFrame) -> DataFrame:
-    """Similar signatures within buckets that still span several classes.
+def _remaining_links(buckets: DataFrame, texts: DataFrame, classes: DataFrame, documents: DataFrame) -> DataFrame:
+    """Links within buckets that still span several classes.
 
     A leader has met all members, so only buckets of three and more can hide a
-    link. Their members are compared in blocks of bounded size, on signatures;
-    only pairs that agree enough leave a block.
+    link. Their members meet in blocks of bounded size. A pair is compared in
+    the first band it shares, and a block returns one link for two classes at
+    most, so the result stays small however large a bucket is.
     """
     held = buckets.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
     spans = (held.groupBy("band", "bucket")
              .agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
              .where("size > 2 and low != high").select("band", "bucket", F.ceil(F.col("size") / BLOCK).alias("blocks")))
+    whole = documents.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string"))
     members = (held.join(spans, ["band", "bucket"]).join(texts.select("node", "signature"), "node")
+               .join(whole, "node")
                .withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
                .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-               .select("band", "bucket", "node", "component", "signature", "own",
+               .select("band", "bucket", "node", "component", "signature", "text",
                        F.greatest("own", "other").alias("high"), F.least("own", "other").alias("low")))
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
+        codes = WordCodes()
+        band = int(frame["band"].iloc[0])
         signed = np.stack(frame["signature"].to_numpy())
         node, component = frame["node"].to_numpy(), frame["component"].to_numpy()
+        sets: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        joined: set[tuple[int, int]] = set()
         found = []
         for k in range(len(frame) - 1):
-            near = (signed[k + 1:] == signed[k]).mean(axis=1) >= LEAST_ESTIMATE
-            for j in np.flatnonzero(near & (component[k + 1:] != component[k])) + k + 1:
-                found.append((max(node[k], node[j]), min(node[k], node[j])))
+            rest = np.flatnonzero(component[k + 1:] != component[k]) + k + 1
+            same = signed[rest] == signed[k]
+            first = same.reshape(len(rest), REGISTERS // BAND_ROWS, BAND_ROWS).all(axis=2).argmax(axis=1)
+            for j in rest[(first == band) & (same.mean(axis=1) >= LEAST_ESTIMATE)]:
+                ends = (min(component[k], component[j]), max(component[k], component[j]))
+                if ends in joined:
+                    continue
+                for i in (k, j):
+                    if i not in sets:
+                        sets[i] = shingles(frame["text"].iloc[i], codes)[1:]
+                if similar(sets[k], sets[j]):
+                    joined.add(ends)
+                    found.append((max(node[k], node[j]), min(node[k], node[j])))
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return members.groupBy("band", "bucket", "high", "low").applyInPandas(compare, "a long, b long").distinct()
@@ -232,7 +261,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     classes = stored(connected_components(links))
     links = stored(links.union(_verified(_apart(candidates.join(best, ["a", "b"], "left_anti"), classes), documents)))
     classes = stored(connected_components(links))
-    more = stored(_verified(_remaining_pairs(buckets, texts, classes), documents))
+    more = stored(_remaining_links(buckets, texts, classes, documents))
     if not more.isEmpty():
         classes = stored(connected_components(links.union(more)))
 

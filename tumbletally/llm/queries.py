@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tumbletally.llm import toxicity
+from tumbletally.llm.ball_tree import top_inner_products
 from tumbletally.llm.common import read
+from tumbletally.llm.licenses import scan_licenses
 from tumbletally.llm.near_duplicates import near_duplicate_classes
+from tumbletally.llm.page_text import extract_main_text
 
 
 def is_held_out(doc_id: str = "doc_id"):
@@ -26,3 +29,19 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicate_classes(read(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five largest inner products for every fiftieth vector, against all other vectors."""
+    vectors = read(spark, tables_dir, "embeddings")
+    return top_inner_products(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License phrases and signature matches of every document."""
+    return scan_licenses(read(spark, tables_dir, "documents"))
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(read(spark, tables_dir, "pages"))
