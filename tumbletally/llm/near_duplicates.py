@@ -28,8 +28,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 REGISTERS = 80
 BAND_ROWS = 4
-#: Five standard errors of the estimate below the threshold: nothing similar is estimated lower.
-LEAST_ESTIMATE = SIMILARITY - 5 * (SIMILARITY * (1 - SIMILARITY) / REGISTERS) ** 0.5
+#: Four standard errors of the estimate below the threshold: nothing similar is estimated lower.
+LEAST_ESTIMATE = SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / REGISTERS) ** 0.5
 #: Most members of a bucket that meet in one task are twice this number.
 BLOCK = 500
 WORD = re.compile(r"\w+")
@@ -205,22 +205,31 @@ def _remaining_links(buckets: DataFrame, texts: DataFrame, classes: DataFrame, d
                .join(whole, "node")
                .withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
                .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-               .select("band", "bucket", "node", "component", "signature", "text",
+               .select("band", "bucket", "node", "component", "signature", "text", "own",
                        F.greatest("own", "other").alias("high"), F.least("own", "other").alias("low")))
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         codes = WordCodes()
         band = int(frame["band"].iloc[0])
         signed = np.stack(frame["signature"].to_numpy())
-        node, component = frame["node"].to_numpy(), frame["component"].to_numpy()
+        rows = signed.view(np.uint32).astype(np.uint64).reshape(len(frame), -1, BAND_ROWS)
+        bands = mixed(mixed(rows[:, :, 0] << np.uint64(32) | rows[:, :, 1]) + (rows[:, :, 2] << np.uint64(32) | rows[:, :, 3]))
+        node, block = frame["node"].to_numpy(), frame["own"].to_numpy()
+        component = frame["component"].to_numpy()
+        across = frame["high"].iloc[0] != frame["low"].iloc[0]
+        names, sizes = np.unique(component, return_counts=True)
+        largest = component == names[sizes.argmax()]  # its members only answer, they never ask
         sets: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         joined: set[tuple[int, int]] = set()
         found = []
-        for k in range(len(frame) - 1):
-            rest = np.flatnonzero(component[k + 1:] != component[k]) + k + 1
-            same = signed[rest] == signed[k]
-            first = same.reshape(len(rest), REGISTERS // BAND_ROWS, BAND_ROWS).all(axis=2).argmax(axis=1)
-            for j in rest[(first == band) & (same.mean(axis=1) >= LEAST_ESTIMATE)]:
+        for k in np.flatnonzero(~largest):
+            other = component != component[k]
+            other[:k] &= largest[:k]
+            if across:
+                other &= block != block[k]
+            rest = np.flatnonzero(other)
+            rest = rest[(bands[rest] == bands[k]).argmax(axis=1) == band]
+            for j in rest[(signed[rest] == signed[k]).mean(axis=1) >= LEAST_ESTIMATE]:
                 ends = (min(component[k], component[j]), max(component[k], component[j]))
                 if ends in joined:
                     continue
