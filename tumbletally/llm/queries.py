@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tumbletally.llm import toxicity
 from tumbletally.llm.ball_tree import top_inner_products
 from tumbletally.llm.common import read
+from tumbletally.llm.decontaminate import find_passages
 from tumbletally.llm.licenses import scan_licenses
+from tumbletally.llm.mixture import mix_sources
 from tumbletally.llm.near_duplicates import near_duplicate_classes
 from tumbletally.llm.page_text import extract_main_text
 
@@ -45,3 +47,14 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     return extract_main_text(read(spark, tables_dir, "pages"))
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a benchmark passage, with the place and the edits."""
+    return find_passages(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document go into a mix of all sources."""
+    return mix_sources(read(spark, tables_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken")
