@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tumbletally.llm import toxicity
+from tumbletally.llm.backoff_scores import backoff_scores
 from tumbletally.llm.ball_tree import top_inner_products
 from tumbletally.llm.common import read
 from tumbletally.llm.decontaminate import find_passages
@@ -13,6 +14,7 @@ from tumbletally.llm.licenses import scan_licenses
 from tumbletally.llm.mixture import mix_sources
 from tumbletally.llm.near_duplicates import near_duplicate_classes
 from tumbletally.llm.page_text import extract_main_text
+from tumbletally.llm.personal_data import KINDS, count_kind, digest, find_personal_data
 
 
 def is_held_out(doc_id: str = "doc_id"):
@@ -58,3 +60,15 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document go into a mix of all sources."""
     return mix_sources(read(spark, tables_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken")
+
+
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stupid-backoff score of every document under the counts of the whole corpus."""
+    return backoff_scores(read(spark, tables_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = find_personal_data(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    counts = [count_kind("base", k).alias(f"n_{k}") for k in KINDS]
+    return found.select("doc_id", *counts, F.sha2(digest("base"), 256).alias("base_sha256"), digest("spans").alias("spans"))
