@@ -15,6 +15,7 @@ from tumbletally.llm.mixture import mix_sources
 from tumbletally.llm.near_duplicates import near_duplicate_classes
 from tumbletally.llm.page_text import extract_main_text
 from tumbletally.llm.personal_data import KINDS, count_kind, digest, find_personal_data
+from tumbletally.llm.repeated_text import remove_repeated_text
 
 
 def is_held_out(doc_id: str = "doc_id"):
@@ -72,3 +73,9 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = find_personal_data(read(spark, tables_dir, "documents").select("doc_id", "text"))
     counts = [count_kind("base", k).alias(f"n_{k}") for k in KINDS]
     return found.select("doc_id", *counts, F.sha2(digest("base"), 256).alias("base_sha256"), digest("spans").alias("spans"))
+
+
+def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document an earlier one already holds, and a checksum of the rest."""
+    return remove_repeated_text(read(spark, tables_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
