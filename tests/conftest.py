@@ -20,12 +20,12 @@ def spark():
     root = tempfile.mkdtemp(prefix="tumbletally-test-")
     session = build_session("local[4]", app_name="tumbletally-tests", shuffle_partitions=4, extra={
         "spark.driver.memory": "4g",
-        "tumbletally.output.dir": os.path.join(root, "out"),
+        "spark.tumbletally.output.dir": os.path.join(root, "out"),
         "spark.executorEnv.PYTHONPATH": os.path.dirname(os.path.dirname(os.path.abspath(__file__))),
     })
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
-    session.conf.set("tumbletally.output.dir", os.path.join(root, "out"))
+    session.conf.set("spark.tumbletally.output.dir", os.path.join(root, "out"))
     yield session
 
 

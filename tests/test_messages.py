@@ -44,6 +44,16 @@ CASES = [
     ('{"id":"d-1","di":"d","dt":"1","c":4,"m1":5,"m2":1}', "bad_value"),
     ('{"id":"d-1","di":"d","dt":"99999999999999999999","c":"cat-1","m1":5,"m2":1}', "bad_value"),
     ('{"id":"d-1","di":"d","dt":"1","c":"cat-1","m1":99999999999999999999,"m2":1}', "bad_value"),
+    (GOOD + GOOD, "malformed"),
+    (GOOD + "," + GOOD, "malformed"),
+    (GOOD + "}", "malformed"),
+    (GOOD + " tail }", "malformed"),
+    (GOOD + "] [{ }", "malformed"),
+    (GOOD.replace('"', "'"), "malformed"),
+    (GOOD.replace("1.25", "NaN"), "malformed"),
+    (GOOD.replace("1.25", "Infinity"), "malformed"),
+    (GOOD.replace("1.25", "1e999"), "bad_value"),
+    (GOOD.replace("1772440000000", "1772440000000\\n"), "bad_value"),
 ]
 
 
@@ -115,3 +125,9 @@ def test_wire_messages_parse_back_to_the_same_fields(spark):
     row = valid_messages(hub).first()
     assert (row["id"], row["di"], row["dt"], row["c"], row["m1"]) == ("i-1", "dév", 12, "cat-1", 3)
     assert math.copysign(1, row["m2"]) == 1 and row["m2"] == 0.30000000000000004
+
+
+def test_times_after_year_9999_are_kept(spark):
+    body = GOOD.replace("1772440000000", "253402300800000")
+    hub = spark.createDataFrame([(1, 0, None, "d", body)], HUB_DDL)
+    assert valid_messages(hub).select(F.unix_micros("event_time")).first()[0] == 253402300800000000

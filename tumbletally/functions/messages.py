@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 
 from tumbletally.functions.timecols import MAX_EPOCH_MS, MIN_EPOCH_MS
 
-# Column that receives a body that is not one JSON object.
-_UNPARSED = "__body_not_an_object__"
-
-_RAW_SCHEMA = ("id VARIANT, di VARIANT, dt VARIANT, c VARIANT, m1 VARIANT, m2 VARIANT, "
-               f"{_UNPARSED} STRING")
+# Field of the object that follows the body in the text that is parsed.
+_END = "__end_of_body__"
+_RAW_SCHEMA = f"array<struct<id VARIANT, di VARIANT, dt VARIANT, c VARIANT, m1 VARIANT, m2 VARIANT, {_END} INT>>"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Reasons a body is set aside, in the order they are tested.
 REASON_EMPTY = "empty"
@@ -34,7 +33,7 @@ REASON_BAD_VALUE = "bad_value"
 # Only white space: the Unicode white space characters plus the ASCII
 # separators \x1c-\x1f.
 _BLANK = r"(?U)^[\s\x1c-\x1f]*$"
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def _vtype(raw: Column, field: str) -> Column:
@@ -49,13 +48,16 @@ def _present(raw: Column, field: str) -> Column:
 def decode_body(body: Column | str) -> Column:
     """Parse a body once into a struct of the six fields as ``VARIANT`` values.
 
-    A body that is not one JSON object is kept whole in an extra field, which
-    :func:`decode_reason` reads. Use
+    The body is read as the first of two array elements, the second being an
+    end mark. Unless exactly these two come back, the body is not one JSON
+    object. The result is an array that holds the struct, or is empty. Use
     :func:`tumbletally.operators.messages.parse_messages` to get typed
     columns and the reason of an invalid body.
     """
     b = F.col(body) if isinstance(body, str) else body
-    return F.from_json(b, _RAW_SCHEMA, {"columnNameOfCorruptRecord": _UNPARSED})
+    both = F.from_json(F.concat(F.lit("["), b, F.lit(f',{{"{_END}":1}}]')), _RAW_SCHEMA, _STRICT)
+    return F.array_compact(F.transform(F.filter(F.array(both), lambda x: (F.size(x) == 2) & (F.get(x, F.lit(1))[_END] == 1)),
+                                       lambda x: F.get(x, F.lit(0))))
 
 
 def decoded_dt(raw: Column) -> Column:
@@ -78,7 +80,8 @@ def decode_reason(body: Column, raw: Column, dt: Column) -> Column:
     :func:`decoded_dt` value.
     """
     t = {f: _vtype(raw, f) for f in ("id", "di", "c", "m1", "m2")}
-    m2_ok = (t["m2"] == "BIGINT") | (t["m2"] == "DOUBLE") | t["m2"].startswith("DECIMAL")
+    m2_ok = ((t["m2"] == "BIGINT") | t["m2"].startswith("DECIMAL")
+             | ((t["m2"] == "DOUBLE") & (F.abs(F.try_variant_get(raw["m2"], "$", "double")) < float("inf"))))
     types_ok = ((t["id"] == "STRING") & (t["di"] == "STRING") & (t["c"] == "STRING")
                 & F.coalesce(dt.between(MIN_EPOCH_MS, MAX_EPOCH_MS), F.lit(False))
                 & (t["m1"] == "BIGINT") & m2_ok)
@@ -88,11 +91,8 @@ def decode_reason(body: Column, raw: Column, dt: Column) -> Column:
     # A body that is only white space parses to nothing, so the pattern is
     # tested only for bodies without a parse.
     blank = body.isNull() | (raw.isNull() & F.regexp_like(body, F.lit(_BLANK)))
-    # The JSON reader stops after the first complete value, so text after the
-    # closing brace is caught here: a single object ends with its brace.
-    one_object = F.endswith(F.rtrim(body, F.lit(" \t\r\n")), F.lit("}"))
     return (F.when(blank, F.lit(REASON_EMPTY))
-            .when(raw.isNull() | raw[_UNPARSED].isNotNull() | ~one_object, F.lit(REASON_MALFORMED))
+            .when(raw.isNull(), F.lit(REASON_MALFORMED))
             .when(~all_present, F.lit(REASON_MISSING))
             .when(~types_ok, F.lit(REASON_BAD_VALUE)))
 

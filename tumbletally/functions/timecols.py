@@ -12,10 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Smallest and largest epoch milliseconds Spark can hold as a timestamp
-# (0001-01-01 00:00:00 and 9999-12-31 23:59:59.999 UTC).
-MIN_EPOCH_MS = -62135596800000
-MAX_EPOCH_MS = 253402300799999
+# Epoch milliseconds of the whole days that a timestamp can hold (64-bit
+# microseconds), so that the end of a message's window fits as well.
+DAY_MS = 86400000
+MAX_EPOCH_MS = 2**63 // 1000 // DAY_MS * DAY_MS - 1
+MIN_EPOCH_MS = -MAX_EPOCH_MS - 1
 
 
 def _col(c: Column | str) -> Column:

@@ -87,14 +87,13 @@ def truth_documents(truth: DataFrame, written_at: Column | None = None) -> DataF
     """Truth sums ``(basis, wt, di, c, sm1, sm2)`` shaped as documents.
 
     Each basis's sums go to the fields named for it; the other measures stay
-    null. ``doc_id`` is derived from the kind and key, so a retried write
-    gives the same ids.
+    null. Every document gets a new ``doc_id``.
     """
     stamp = written_at if written_at is not None else F.current_timestamp()
     dev = F.col("basis") == "devicetime"
     send = F.col("basis") == "sendtime"
     docs = truth.select(
-        F.concat_ws("|", F.col("basis"), F.col("wt"), F.col("di"), F.col("c")).alias("doc_id"),
+        F.uuid().alias("doc_id"),
         "wt", "di", "c",
         F.when(dev, F.col("sm1")).alias("sm1_inject_devicetime"),
         F.when(dev, F.col("sm2")).alias("sm2_inject_devicetime"),
@@ -124,7 +123,7 @@ def downstream_documents(sums: DataFrame, written_at: Column | None = None) -> D
     wt_ms = F.unix_millis(F.col("wt"))
     text = utc_text(wt_ms, DOWNSTREAM_WT_FORMAT)
     docs = sums.select(
-        F.concat_ws("|", F.lit("downstream"), text, F.col("di"), F.col("c")).alias("doc_id"),
+        F.uuid().alias("doc_id"),
         text.alias("wt"), "di", "c", "sm1", "sm2", "nbevents", stamp.alias("written_at"))
     return conform(docs)
 

@@ -24,7 +24,7 @@ def parse_messages(hub: DataFrame, body: str = "body") -> DataFrame:
     optimizer would push a filter such as ``reason IS NULL`` into the scan
     side and repeat the parse for every field the filter tests.
     """
-    parsed = hub.select("*", F.explode(F.array(decode_body(body))).alias("_raw"))
+    parsed = hub.select("*", F.explode_outer(decode_body(body)).alias("_raw"))
     parsed = parsed.withColumn("_dt", decoded_dt(F.col("_raw")))
     parsed = parsed.withColumn("reason", decode_reason(F.col(body), F.col("_raw"), F.col("_dt")))
     values = decoded_values(F.col("_raw"), F.col("_dt"), F.col("reason").isNull())

@@ -134,17 +134,25 @@ def m2_exceptions(docs: DataFrame, relative_tolerance: float = 1e-6) -> DataFram
                           F.col("m2_sum_downstream").alias("m2_downstream"), delta.alias("delta_m2"))
 
 
+def keep_both(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Full outer join on the report's key, as a left join and the unmatched rows of the right.
+
+    Adaptive execution splits a hot key in these two joins, but not in a full one.
+    """
+    return left.join(right, REPORT_KEY, "left").unionByName(
+        right.join(left, REPORT_KEY, "left_anti"), allowMissingColumns=True)
+
+
 def full_join_report(docs: DataFrame) -> DataFrame:
-    """Every window found in any kind: the three kinds full outer joined."""
-    joined = (devicetime_side(docs).join(sendtime_side(docs), REPORT_KEY, "full")
-              .join(downstream_side(docs), REPORT_KEY, "full"))
+    """Every window found in any of the three kinds."""
+    joined = keep_both(keep_both(devicetime_side(docs), sendtime_side(docs)), downstream_side(docs))
     return measure_deltas(joined, names=("delta_m1", "delta_m2")).select(
         *REPORT_COLUMNS[:10], "delta_m1", "delta_m2")
 
 
 def truth_basis_shift(docs: DataFrame) -> DataFrame:
     """Windows where device-time and send-time truth disagree or only one exists."""
-    joined = devicetime_side(docs).join(sendtime_side(docs), REPORT_KEY, "full")
+    joined = keep_both(devicetime_side(docs), sendtime_side(docs))
     differs = (F.col("m1_sum_inject_devicetime").isNull() | F.col("m1_sum_inject_sendtime").isNull()
                | (F.col("m1_sum_inject_devicetime") != F.col("m1_sum_inject_sendtime")))
     return joined.where(differs).select(
@@ -341,9 +349,9 @@ def explain_end_to_end(log: DataFrame, messages: DataFrame, length_ms: int = WIN
     keyed = per_payload.select(
         window_end_ms("dt", length_ms).alias("_end"), "di", "c",
         (k * m1).alias("t_m1"), (h * m1).alias("d_m1"), (k > 0).alias("in_truth"), (h > 0).alias("in_down"),
-        F.when((k > 0) & (h == 0), k * m1).otherwise(0).alias("lost"),
-        F.when((k > 1) & (h == 1), (k - 1) * m1).otherwise(0).alias("repeat"),
-        F.when((k == 0) & (h == 1), m1).otherwise(0).alias("extra"))
+        F.when((k > 0) & (h == 0), k).otherwise(0).alias("lost"),
+        F.when((k > 1) & (h == 1), k - 1).otherwise(0).alias("repeat"),
+        F.when((k == 0) & (h == 1), 1).otherwise(0).alias("extra"))
     per_key = keyed.groupBy("_end", "di", "c").agg(
         F.sum("t_m1").alias("m1_truth"), F.sum("d_m1").alias("m1_downstream"),
         F.max(F.col("in_truth").cast("int")).alias("has_truth"), F.max(F.col("in_down").cast("int")).alias("has_down"),

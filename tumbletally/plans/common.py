@@ -21,9 +21,8 @@ def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def hub(spark: SparkSession, tables_dir: str, parse: bool = True) -> DataFrame:
-    """The hub table; spread over the cores first when its bodies will be parsed."""
-    return read_table(spark, tables_dir, "hub_messages", parallel=parse)
+def hub(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "hub_messages")
 
 
 def hub_valid(spark: SparkSession, tables_dir: str, keep: list[str] | None = None) -> DataFrame:
@@ -31,9 +30,8 @@ def hub_valid(spark: SparkSession, tables_dir: str, keep: list[str] | None = Non
     return valid_messages(hub(spark, tables_dir), keep)
 
 
-def send_log(spark: SparkSession, tables_dir: str, parallel: bool = False) -> DataFrame:
-    """The send log; ``parallel`` spreads a small one over the cores for heavy per-row work."""
-    return read_table(spark, tables_dir, "send_log", parallel=parallel)
+def send_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "send_log")
 
 
 def result_docs(spark: SparkSession, tables_dir: str) -> DataFrame:

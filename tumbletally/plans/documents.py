@@ -15,12 +15,11 @@ from tumbletally.plans.common import result_docs, send_log
 from tumbletally.session import job_dir, run_dir
 from tumbletally.sources.collection import DocumentCollection
 
-# A caller's query over the collection, registered as the view ``c``: the
-# downstream documents under the comparison's column names.
-DOWNSTREAM_SCAN = (
-    "SELECT c.wt AS window_time, c.di AS device_id, c.c AS category, "
-    "c.sm1 AS m1_sum_downstream, c.sm2 AS m2_sum_downstream, c.nbevents AS nbevents_downstream "
-    "FROM c WHERE c.sm1 IS NOT NULL")
+# A caller's query over the collection, registered as the view ``c``: what each day holds.
+DOCUMENTS_PER_DAY = """
+    SELECT substr(wt, 1, 10) AS day, count(sm1_inject_devicetime) AS devicetime,
+           count(sm1_inject_sendtime) AS sendtime, count(sm1) AS downstream, count(DISTINCT di) AS devices
+    FROM c GROUP BY 1"""
 
 
 def reconciliation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,7 +77,7 @@ def first_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.first_document(result_docs(spark, tables_dir))
 
 
-def scan_documents(spark: SparkSession, tables_dir: str, query: str = DOWNSTREAM_SCAN) -> DataFrame:
+def scan_documents(spark: SparkSession, tables_dir: str, query: str = DOCUMENTS_PER_DAY) -> DataFrame:
     """Run a caller-supplied SQL query over the collection, registered as ``c``."""
     return documents.scan_documents(result_docs(spark, tables_dir), query)
 
@@ -95,7 +94,7 @@ def upsert_truth_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge fresh truth from the send log into the collection, replacing
     matching truth documents, and write the merged collection to the job's
     folder; return it."""
-    fresh = documents.truth_documents(truth.sender_truth(send_log(spark, tables_dir, parallel=True)))
+    fresh = documents.truth_documents(truth.sender_truth(send_log(spark, tables_dir)))
     collection = DocumentCollection(spark, f"{job_dir(spark, 'upsert_truth_documents')}/collection")
     collection.overwrite(documents.merge_truth(result_docs(spark, tables_dir), fresh))
     return collection.read()

@@ -76,7 +76,7 @@ def device_message_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def partition_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hub partition: rows, devices and the busiest device's rows."""
-    return profiles.partition_load(hub(spark, tables_dir, parse=False))
+    return profiles.partition_load(hub(spark, tables_dir))
 
 
 def conn_device_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def unlogged_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def end_to_end_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Send-log truth against window sums rebuilt from the hub, for every window on either side."""
-    return reconcile.end_to_end(send_log(spark, tables_dir, parallel=True), hub_valid(spark, tables_dir, keep=[]))
+    return reconcile.end_to_end(send_log(spark, tables_dir), hub_valid(spark, tables_dir, keep=[]))
 
 
 def end_to_end_exception_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def late_policy_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five late-data and dedup policies for the hub window sums scored against
     the sender's device-time truth."""
     messages = hub_valid(spark, tables_dir, keep=["enqueued_at"])
-    return reconcile.score_policies(send_log(spark, tables_dir, parallel=True), messages,
+    return reconcile.score_policies(send_log(spark, tables_dir), messages,
                                    arrival_ms("enqueued_at"))
 
 
@@ -49,7 +49,7 @@ def build_result_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
     downstream window sums from the hub, each kind in its own folder,
     replacing the previous run; read the kinds back as one collection (the
     documents without their write time)."""
-    truth_docs = truth_documents(truth.sender_truth(send_log(spark, tables_dir, parallel=True)))
+    truth_docs = truth_documents(truth.sender_truth(send_log(spark, tables_dir)))
     down_docs = downstream_documents(windows.window_sums(hub_valid(spark, tables_dir, keep=[])))
     collection = DocumentCollection(spark, f"{job_dir(spark, 'build_result_collection')}/collection")
     collection.overwrite(union_documents(truth_docs, down_docs))

@@ -33,7 +33,7 @@ hub_parsed AS (
         OR coalesce(t_c, 'NULL') = 'NULL' OR coalesce(t_m1, 'NULL') = 'NULL' OR coalesce(t_m2, 'NULL') = 'NULL'
         THEN 'missing'
       WHEN t_id <> 'VARCHAR' OR t_di <> 'VARCHAR' OR t_c <> 'VARCHAR'
-        OR dt_value IS NULL OR dt_value NOT BETWEEN -62135596800000 AND 253402300799999
+        OR dt_value IS NULL OR dt_value NOT BETWEEN -9223372022400000 AND 9223372022399999
         OR t_m1 NOT IN ('BIGINT', 'UBIGINT') OR TRY_CAST(json_extract(j, '$.m1') AS BIGINT) IS NULL
         OR t_m2 NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE')
         THEN 'bad_value'

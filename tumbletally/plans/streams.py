@@ -1,20 +1,25 @@
-"""Streaming jobs run over the hub table until its end.
+"""Streaming jobs over the hub table.
 
-The hub table is watched as a stream source (its file is matched by a
-pattern, as the file source watches folders and patterns), processed with an
-``availableNow`` trigger, and the job's sink is read back. Each run keeps its
-checkpoint in a new folder of the job.
+The hub table is watched as a stream source: a folder of files as it is, a
+single file by a pattern. Each job reads what is new with an ``availableNow``
+trigger and returns its sink. Its folder belongs to the job and the source, so
+the next run resumes from the checkpoint. ``max_files_per_trigger`` bounds a
+micro-batch.
 """
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tumbletally.functions.messages import encode_message
+from tumbletally.functions.timecols import DAY_MS, MAX_EPOCH_MS
 from tumbletally.operators.messages import arrival_ms
 from tumbletally.plans.common import hub_valid
-from tumbletally.schemas import PAYLOAD, WINDOW_SUMS
-from tumbletally.session import run_dir
+from tumbletally.schemas import HUB_MESSAGES, PAYLOAD, WINDOW_SUMS
+from tumbletally.session import job_dir
 from tumbletally.sources.tables import table_path
 from tumbletally.streaming import jobs
 
@@ -25,21 +30,73 @@ def hub_stream_source(tables_dir: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-def ingest_hub_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """Folder of a streaming job over one source, the same in every run."""
+    return f"{job_dir(spark, name)}/{zlib.crc32(tables_dir.rstrip('/').encode()):08x}"
+
+
+def ingest_hub_messages(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream every hub row into typed messages partitioned by arrival hour,
     with unreadable rows set aside; return the typed messages."""
-    run = run_dir(spark, "ingest_hub_messages")
-    hub = jobs.read_hub_stream(spark, hub_stream_source(tables_dir))
+    run = stream_dir(spark, "ingest_hub_messages", tables_dir)
+    hub = jobs.read_hub_stream(spark, hub_stream_source(tables_dir), max_files_per_trigger=max_files_per_trigger)
     jobs.run_to_end(jobs.start_ingest(hub, f"{run}/out", f"{run}/checkpoint", available_now=True))
     return jobs.read_ingested(spark, f"{run}/out")
 
 
-def stream_dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_dedup_messages(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the hub and emit each distinct valid payload once, with its event time."""
-    run = run_dir(spark, "stream_dedup_messages")
-    hub = jobs.read_hub_stream(spark, hub_stream_source(tables_dir))
-    jobs.run_to_end(jobs.start_dedup(hub, f"{run}/sink", f"{run}/checkpoint", available_now=True))
-    return spark.read.parquet(f"{run}/sink").select(*PAYLOAD, "event_time")
+    return run_dedup(spark, [hub_stream_source(tables_dir)], stream_dir(spark, "stream_dedup_messages", tables_dir),
+                     max_files_per_trigger=max_files_per_trigger)
+
+
+def run_closed_window_sums(spark: SparkSession, source: str, out: str, drop_late_ms: int | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Sum a stream that has ended: read ``source`` to its end, then close its last windows.
+
+    A window is emitted once a later message moves the watermark past it. So
+    after the data a message dated near the end of time goes into a second
+    source, and the stream resumes to read it. Its own window never closes. A
+    stream closed in this way takes no more data.
+    """
+    closing = f"{out}/closing"
+    spark.createDataFrame([], HUB_MESSAGES).write.mode("ignore").parquet(closing)
+    sources = [source, closing]
+    run_window_sums(spark, sources, out, drop_late_ms=drop_late_ms, max_files_per_trigger=max_files_per_trigger)
+    if spark.read.schema(HUB_MESSAGES).parquet(closing).isEmpty():
+        last = spark.range(1).select(
+            F.lit(-1).cast("long").alias("seq_no"), F.lit(-1).alias("partition_id"),
+            F.timestamp_millis(F.lit(MAX_EPOCH_MS - DAY_MS)).alias("enqueued_at"), F.lit("").alias("conn_device"),
+            encode_message(F.lit("end-0"), F.lit("end"), F.lit(MAX_EPOCH_MS - DAY_MS), F.lit(""), F.lit(0), F.lit(0.0))
+            .alias("body"))
+        last.write.mode("append").parquet(closing)
+    return run_window_sums(spark, sources, out, drop_late_ms=drop_late_ms, max_files_per_trigger=max_files_per_trigger)
+
+
+def stream_window_sums(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the hub into sums per device, category and 5-second window, every window closed."""
+    return run_closed_window_sums(spark, hub_stream_source(tables_dir), stream_dir(spark, "stream_window_sums", tables_dir),
+                                  max_files_per_trigger=max_files_per_trigger)
+
+
+def stream_window_sums_drop_late(spark: SparkSession, tables_dir: str,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """The streamed window sums without messages that arrived over 60 seconds after their device time."""
+    return run_closed_window_sums(spark, hub_stream_source(tables_dir),
+                                  stream_dir(spark, "stream_window_sums_drop_late", tables_dir), drop_late_ms=60000,
+                                  max_files_per_trigger=max_files_per_trigger)
+
+
+def stream_watermark_drops(spark: SparkSession, tables_dir: str, watermark: str = "30 seconds",
+                           max_files_per_trigger: int = 1) -> DataFrame:
+    """Stream the hub files as delivered through a dedup stream and report the payloads it discarded.
+
+    A row is dropped when it is behind the watermark that the previous
+    micro-batch started with, so a hub of one or two files drops nothing.
+    """
+    emitted = run_dedup(spark, [hub_stream_source(tables_dir)], stream_dir(spark, "stream_watermark_drops", tables_dir),
+                        watermark, max_files_per_trigger)
+    return watermark_drops(spark, tables_dir, emitted)
 
 
 def run_window_sums(spark: SparkSession, sources: list[str], out: str, watermark: str = jobs.WATERMARK,

@@ -1,19 +1,16 @@
 """Session settings and the shared folders jobs write into.
 
-Jobs that cut lineage or write results need a folder every executor can reach.
-On a cluster that is the folder named by ``spark.checkpoint.dir``; in local
-runs (tests, notebooks) a fresh temporary folder is used when none is set.
+Jobs that cut lineage or write results need a folder every executor can reach:
+the one named by ``spark.checkpoint.dir``, or else one in the session's warehouse.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-OUTPUT_CONF = "tumbletally.output.dir"
-SPREAD_CONF = "tumbletally.spreadSmallInputs"
+OUTPUT_CONF = "spark.tumbletally.output.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "tumbletally",
@@ -52,36 +49,24 @@ def build_session(master: str | None = None, app_name: str = "tumbletally",
     return spark
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Reads ``spark.checkpoint.dir`` (or the folder already set on the context).
-    Only a local session without one gets a fresh temporary folder; a cluster
-    session without one is an error, because a machine-local folder would not
-    survive the loss of an executor.
+    That is the folder already set on the context, or the one named by
+    ``spark.checkpoint.dir``, or a folder in the warehouse, which all
+    executors share as well.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    if not _is_local(spark):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tumbletally-checkpoint-"))
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(sc.getConf().get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
     return sc.getCheckpointDir()
 
 
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables, sinks and stream checkpoints.
 
-    ``tumbletally.output.dir`` when set, otherwise a folder beside the
+    ``spark.tumbletally.output.dir`` when set, otherwise a folder beside the
     session's checkpoint data.
     """
     configured = spark.conf.get(OUTPUT_CONF, None)
@@ -100,8 +85,3 @@ def job_dir(spark: SparkSession, name: str) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a job, for state that must start fresh."""
     return f"{job_dir(spark, name)}/run-{uuid.uuid4().hex[:12]}"
-
-
-def spread_small_inputs(spark: SparkSession) -> bool:
-    return spark.conf.get(SPREAD_CONF, "true").lower() == "true"
-

@@ -8,44 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tumbletally.session import spread_small_inputs
-
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, parallel: bool = False) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet``.
-
-    With ``parallel=True``, for jobs whose per-row work (JSON parsing, rows
-    expanded per policy or basis) dominates: a scan with fewer splits than the cluster has cores, such as a
-    small table stored as one row group, is spread over the cores first, by a
-    hash of the table's row key where it has one. Large inputs have many
-    splits and are read as they are. The setting
-    ``tumbletally.spreadSmallInputs=false`` turns this off.
-    """
-    df = spark.read.parquet(table_path(tables_dir, name))
-    return spread(df, ROW_KEYS.get(name)) if parallel else df
-
-
-# Columns that identify a row of a table (copies share them), used to spread
-# a small table over the cores without sorting it first.
-ROW_KEYS = {"hub_messages": ["partition_id", "seq_no"], "readings": ["di", "msgid"], "send_log": ["id", "st"]}
-
-
-def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Spread a scan with fewer splits than cores over all cores.
-
-    Hash partitioning on ``keys`` is deterministic without the local sort a
-    round-robin repartition needs to be repeatable after a task retry.
-    """
-    spark = df.sparkSession
-    if not spread_small_inputs(spark):
-        return df
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    if keys:
-        return df.repartition(cores, *keys)
-    return df.repartition(cores)
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read ``<tables_dir>/<name>.parquet`` in its natural splits."""
+    return spark.read.parquet(table_path(tables_dir, name))
