@@ -43,7 +43,7 @@ def test_counting_repeats_never_lowers_a_window(spark, folder):
 
 
 def test_copies_and_partition_rows_add_up(spark, folder):
-    rows = hub_table(spark, folder, parse=False).count()
+    rows = hub_table(spark, folder).count()
     assert hub.partition_load(spark, folder).agg(F.sum("hub_rows")).first()[0] == rows
     valid = parse_messages(hub_table(spark, folder)).where(F.col("reason").isNull()).count()
     assert hub.message_copy_counts(spark, folder).agg(F.sum("copies")).first()[0] == valid
@@ -65,4 +65,4 @@ def test_simulated_run_has_no_exceptions(spark, folder):
 def test_batch_ingest_keeps_valid_rows_beside_the_quarantine(spark, folder):
     bad = hub.quarantine_bad_messages(spark, folder).count()
     good = hub.ingested_messages(spark, folder).count()
-    assert good + bad == hub_table(spark, folder, parse=False).count()
+    assert good + bad == hub_table(spark, folder).count()
