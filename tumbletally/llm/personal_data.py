@@ -143,13 +143,13 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     ``base`` holds the checked matches by kind and start; ``spans`` adds the
     revealing terms as kind ``term``. A row with a null ``doc_id`` gets no terms.
     """
-    found = stored(find_entities(documents))
+    key = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    found = stored(find_entities(documents).withColumn("_own_key", key))
     terms = (revealing_terms(found).groupBy("doc_id", "text_key")
              .agg(F.array_sort(F.collect_list(F.struct(F.lit("term").alias("kind"), "start", "end"))).alias("_terms"))
              .withColumnsRenamed({"doc_id": "_doc", "text_key": "_key"}))
     base = F.concat(*(_named(f"_{k}", k) for k in KINDS))
-    key = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    return (found.join(terms, (F.col("doc_id") == F.col("_doc")) & (key == F.col("_key")), "left")
+    return (found.join(terms, (F.col("doc_id") == F.col("_doc")) & (F.col("_own_key") == F.col("_key")), "left")
             .select(*documents.columns, base.alias("base"),
                     F.concat(base, F.coalesce("_terms", F.array().cast("array<struct<kind:string,start:int,end:int>>")))
                     .alias("spans")))

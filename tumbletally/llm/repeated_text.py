@@ -98,14 +98,21 @@ def _shared_pieces(texts: DataFrame) -> DataFrame:
                                     "doc_id": np.repeat(part["doc_id"].to_numpy(), [len(x) for x in own])})
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sent: set[bytes] = set()
         for frame in frames:
             for doc_id, raw, shared in zip(frame["doc_id"], frame["raw"], frame["shared"], strict=True):
                 minimizer, low, high = pieces(raw)
                 keep = np.isin(minimizer, shared)
-                content = [raw[a:b + LENGTH - 1] for a, b in zip(low[keep], high[keep], strict=True)]
+                content: list[bytes | None] = [raw[a:b + LENGTH - 1] for a, b in zip(low[keep], high[keep], strict=True)]
+                piece = [hashlib.blake2b(c, digest_size=16).digest() for c in content]
+                for k, digest in enumerate(piece):  # a task sends the bytes of a common piece once
+                    if digest in sent:
+                        content[k] = None
+                    sent.add(digest)
+                if len(sent) > 500_000:
+                    sent.clear()
                 yield pd.DataFrame({"doc_id": doc_id, "start": low[keep], "strings": high[keep] - low[keep],
-                                    "minimizer": minimizer[keep],
-                                    "piece": [hashlib.blake2b(c, digest_size=16).digest() for c in content], "content": content})
+                                    "minimizer": minimizer[keep], "piece": piece, "content": content})
 
     by_minimizer = Window.partitionBy("minimizer").orderBy("doc_id")
     shared = (texts.mapInPandas(list_minimizers, "minimizer long, doc_id long")
@@ -119,11 +126,13 @@ def _sorted_ranges(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Suffix-sort rows that come ordered by minimizer, in runs of whole minimizers."""
 
     def ranges(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame[frame["minimizer"].duplicated(keep=False)]
-        found = earlier_ranges(frame["owner"].to_numpy(), frame["content"].tolist()) if len(frame) else []
-        return pd.DataFrame({"piece": [frame["piece"].iloc[k] for k, _, _ in found],
-                             "low": np.array([x for _, x, _ in found], dtype=np.int64),
-                             "high": np.array([x for _, _, x in found], dtype=np.int64)})
+        several = np.flatnonzero(frame["minimizer"].duplicated(keep=False))
+        earlier: list[list[dict[str, int]]] = [[] for _ in range(len(frame))]
+        if len(several):
+            texts = frame["content"].iloc[several].tolist()
+            for k, low, high in earlier_ranges(frame["owner"].to_numpy()[several], texts):
+                earlier[several[k]].append({"low": low, "high": high})
+        return pd.DataFrame({"piece": frame["piece"].to_numpy(), "owner": frame["owner"].to_numpy(), "earlier": earlier})
 
     held, size = [], 0
     for frame in frames:
@@ -154,15 +163,15 @@ def remove_repeated_text(documents: DataFrame) -> DataFrame:
     alone = texts.join(copies.where("not copy").select("doc_id").distinct(), "doc_id", "left_semi").where(F.length("raw") >= LENGTH)
     found = stored(_shared_pieces(alone))
 
-    owners = found.groupBy("piece").agg(F.min("doc_id").alias("owner"))
-    owned = stored(found.drop("content").join(owners, "piece"))
-    heads = (found.join(owners, "piece").where("doc_id = owner").groupBy("minimizer", "piece", "owner")
-             .agg(F.first("content").alias("content")))
-    ranges = (heads.repartition("minimizer").sortWithinPartitions("minimizer")
-              .mapInPandas(_sorted_ranges, "piece binary, low long, high long"))
-    spans = (owned.where("doc_id > owner").select("doc_id", "start", (F.col("start") + F.col("strings")).alias("end"))
-             .union(owned.where("doc_id = owner").join(ranges, "piece")
-                    .select("doc_id", F.col("start") + F.col("low"), F.col("start") + F.col("high"))))
+    # One shuffle brings the copies of a piece together and all pieces of a minimizer into one task.
+    heads = (found.select("minimizer", "piece", "doc_id", "content").repartition("minimizer").groupBy("minimizer", "piece")
+             .agg(F.min("doc_id").alias("owner"), F.first("content", ignorenulls=True).alias("content")))
+    known = (heads.sortWithinPartitions("minimizer")
+             .mapInPandas(_sorted_ranges, "piece binary, owner long, earlier array<struct<low:long,high:long>>"))
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("low"), F.col("strings").alias("high")))
+    spans = (found.select("doc_id", "start", "strings", "piece").join(known, "piece")
+             .select("doc_id", "start", F.explode(F.when(F.col("doc_id") > F.col("owner"), whole).otherwise(F.col("earlier"))).alias("s"))
+             .select("doc_id", (F.col("start") + F.col("s.low")).alias("start"), (F.col("start") + F.col("s.high")).alias("end")))
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
