@@ -188,13 +188,58 @@ def _apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
             .where(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select(*pairs.columns))
 
 
+def links_in_block(frame: pd.DataFrame) -> pd.DataFrame:
+    """Links that join the classes of a block's members, tested where members share no earlier band."""
+    codes = WordCodes()
+    band = int(frame["band"].iloc[0])
+    signed = np.stack(frame["signature"].to_numpy())
+    rows = signed.view(np.uint32).astype(np.uint64).reshape(len(frame), -1, BAND_ROWS)
+    bands = mixed(mixed(rows[:, :, 0] << np.uint64(32) | rows[:, :, 1]) + (rows[:, :, 2] << np.uint64(32) | rows[:, :, 3]))
+    node, block = frame["node"].to_numpy(), frame["own"].to_numpy()
+    component = frame["component"].to_numpy()
+    across = frame["high"].iloc[0] != frame["low"].iloc[0]
+    _, group, sizes = np.unique(component, return_inverse=True, return_counts=True)
+    largest = group == sizes.argmax()  # its members only answer, they never ask
+    sets = [shingles(text, codes)[1:] for text in frame["text"]]
+    count, total = (np.array([f(x) for x in sets]) for f in (lambda x: len(x[0]), lambda x: x[1].sum()))
+    plain = count == total  # every shingle occurs once
+    owner = np.repeat(np.arange(len(sets)), count)
+    known, element = np.unique(np.concatenate([x[0] for x in sets]), return_inverse=True)
+    share = np.concatenate([x[1] for x in sets]) / total[owner]
+    found = []
+    for k in np.flatnonzero(~largest):
+        other = group != group[k]
+        other[:k] &= largest[:k]
+        if across:
+            other &= block != block[k]
+        rest = np.flatnonzero(other)
+        rest = rest[(bands[rest] == bands[k]).argmax(axis=1) == band]
+        rest = rest[(signed[rest] == signed[k]).mean(axis=1) >= LEAST_ESTIMATE]
+        if not len(rest):
+            continue
+        # What two texts have in common of their shares bounds their similarity from above, and
+        # gives the number of common shingles where each occurs once.
+        own = np.zeros(len(known))
+        own[element[owner == k]] = share[owner == k]
+        common = np.bincount(owner, np.minimum(own[element], share), len(sets))[rest]
+        shared = common * np.maximum(count[rest], count[k])
+        both_plain = plain[rest] & plain[k]
+        likely = np.where(both_plain, shared / (count[rest] + count[k] - shared), common) >= SIMILARITY - 1e-9
+        for j in rest[likely]:
+            if group[j] != group[k] and similar(sets[k], sets[j]):  # else joined by an earlier link
+                group[group == group[j]] = group[k]
+                found.append((max(node[k], node[j]), min(node[k], node[j])))
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+
 def _remaining_links(buckets: DataFrame, texts: DataFrame, classes: DataFrame, documents: DataFrame) -> DataFrame:
     """Links within buckets that still span several classes.
 
     A leader has met all members, so only buckets of three and more can hide a
     link. Their members meet in blocks of bounded size. A pair is compared in
-    the first band it shares, and a block returns one link for two classes at
-    most, so the result stays small however large a bucket is.
+    the first band it shares. A link joins two classes for the rest of the
+    block, so a block returns fewer links than it has members, and texts are
+    compared only while their classes are apart.
     """
     held = buckets.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
     spans = (held.groupBy("band", "bucket")
@@ -208,40 +253,7 @@ def _remaining_links(buckets: DataFrame, texts: DataFrame, classes: DataFrame, d
                .select("band", "bucket", "node", "component", "signature", "text", "own",
                        F.greatest("own", "other").alias("high"), F.least("own", "other").alias("low")))
 
-    def compare(frame: pd.DataFrame) -> pd.DataFrame:
-        codes = WordCodes()
-        band = int(frame["band"].iloc[0])
-        signed = np.stack(frame["signature"].to_numpy())
-        rows = signed.view(np.uint32).astype(np.uint64).reshape(len(frame), -1, BAND_ROWS)
-        bands = mixed(mixed(rows[:, :, 0] << np.uint64(32) | rows[:, :, 1]) + (rows[:, :, 2] << np.uint64(32) | rows[:, :, 3]))
-        node, block = frame["node"].to_numpy(), frame["own"].to_numpy()
-        component = frame["component"].to_numpy()
-        across = frame["high"].iloc[0] != frame["low"].iloc[0]
-        names, sizes = np.unique(component, return_counts=True)
-        largest = component == names[sizes.argmax()]  # its members only answer, they never ask
-        sets: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        joined: set[tuple[int, int]] = set()
-        found = []
-        for k in np.flatnonzero(~largest):
-            other = component != component[k]
-            other[:k] &= largest[:k]
-            if across:
-                other &= block != block[k]
-            rest = np.flatnonzero(other)
-            rest = rest[(bands[rest] == bands[k]).argmax(axis=1) == band]
-            for j in rest[(signed[rest] == signed[k]).mean(axis=1) >= LEAST_ESTIMATE]:
-                ends = (min(component[k], component[j]), max(component[k], component[j]))
-                if ends in joined:
-                    continue
-                for i in (k, j):
-                    if i not in sets:
-                        sets[i] = shingles(frame["text"].iloc[i], codes)[1:]
-                if similar(sets[k], sets[j]):
-                    joined.add(ends)
-                    found.append((max(node[k], node[j]), min(node[k], node[j])))
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-
-    return members.groupBy("band", "bucket", "high", "low").applyInPandas(compare, "a long, b long").distinct()
+    return members.groupBy("band", "bucket", "high", "low").applyInPandas(links_in_block, "a long, b long").distinct()
 
 
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
