@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("hub_messages", "send_log", "readings", "result_docs", "events")
+TABLES = ("hub_messages", "send_log", "readings", "result_docs", "run_log", "events")
 
 
 def duck_query(tables_dir: str, sql: str) -> pd.DataFrame:

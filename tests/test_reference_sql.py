@@ -24,6 +24,8 @@ CASES = {
     "event_time_lateness": (hub.event_time_lateness, R.HUB_EVENT_TIME_LATENESS),
     "quarantine_bad_messages": (hub.quarantine_bad_messages, R.HUB_QUARANTINE),
     "device_sequence_gaps": (hub.device_sequence_gaps, R.HUB_SEQUENCE_GAPS),
+    "device_outages": (hub.device_outages, R.HUB_OUTAGES),
+    "exception_causes_fixed": (documents.exception_causes_fixed, R.DOCS_TRACED_CAUSES),
     "arrival_lag": (sender.arrival_lag, R.SEND_LOG_ARRIVAL_LAG),
     "lateness_profile": (sender.lateness_profile, R.SEND_LOG_LATENESS_PROFILE),
     "sender_truth_documents": (sender.sender_truth_documents, R.SENDER_TRUTH),
@@ -53,7 +55,7 @@ CASES = {
 
 # The dirty copy exercises every odd row; sf0.001 is a clean run; sf0.01 adds
 # the boundary and late-resend cases that only appear at that size.
-LARGER = {"batch_window_sums", "events_window_sums", "events_reconciliation_counts", "late_policy_comparison",
+LARGER = {"device_outages", "exception_causes_fixed", "batch_window_sums", "events_window_sums", "events_reconciliation_counts", "late_policy_comparison",
           "end_to_end_reconciliation", "event_time_lateness", "reconciliation_report", "window_sums_right_closed"}
 PARAMS = ([(name, "odd") for name in CASES] + [(name, "sf0.001") for name in CASES]
           + [(name, "sf0.01") for name in sorted(LARGER)])

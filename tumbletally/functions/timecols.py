@@ -43,6 +43,13 @@ def epoch_millis(ts: Column | str, data_type: T.DataType | None = None) -> Colum
     return floor_div(micros, 1000)
 
 
+def utc_instant(ts: Column | str, data_type: T.DataType) -> Column:
+    """A timestamp of either type as an instant; ``TIMESTAMP_NTZ`` is read as UTC wall-clock time."""
+    if isinstance(data_type, T.TimestampNTZType):
+        return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _ntz_epoch(), _col(ts)))
+    return _col(ts)
+
+
 def _ntz_epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tumbletally.functions.timecols import epoch_millis, floor_div
+from tumbletally.functions.timecols import epoch_millis, floor_div, utc_instant
 
 SEND_LOG_COLUMNS = ["id", "di", "dt", "c", "m1", "m2", "st", "pattern"]
 
@@ -153,6 +153,36 @@ def inject_resends(log: DataFrame, selected, lag_ms) -> DataFrame:
     return log.unionByName(extra)
 
 
+def disorder_table(table: DataFrame, key: str, time: str, seed: int = 0, late_rate: float = LATE_RATE,
+                   resend_rate: float = RESEND_RATE) -> DataFrame:
+    """Any table as transmissions, some late and some sent twice.
+
+    Adds ``device_time``, ``send_time`` and ``pattern``, replacing columns of
+    these names. Which rows are late or sent again, and by how much, depends on
+    the key and the seed alone, so repartitioning or a rerun changes nothing.
+    Rows without a time are left out.
+    """
+
+    def draw(purpose: str, below: int):
+        return F.pmod(F.xxhash64(F.lit(seed), F.lit(purpose), F.col(key)), F.lit(below))
+
+    def later(instant, ms):
+        return F.timestamp_add("MILLISECOND", ms, instant)
+
+    late = draw("late", 1_000_000) < int(late_rate * 1_000_000)
+    again = draw("resend", 1_000_000) < int(resend_rate * 1_000_000)
+    delay = F.when(late, LATE_BASE_DELAY_MS + draw("delay", LATE_EXTRA_DELAY_MS)).otherwise(0)
+    sent = utc_instant(time, table.schema[time].dataType)
+    own = [c for c in table.columns if c not in ("device_time", "send_time", "pattern")]
+    copies = table.where(F.col(time).isNotNull()).select(
+        *own, sent.alias("_sent"), late.alias("_late"), delay.alias("_delay"), (1 + draw("lag", 15000)).alias("_lag"),
+        F.explode(F.when(again, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))).alias("_again"))
+    return copies.select(
+        *own, later(F.col("_sent"), -F.col("_delay")).alias("device_time"),
+        F.when(F.col("_again"), later(F.col("_sent"), F.col("_lag"))).otherwise(F.col("_sent")).alias("send_time"),
+        F.when(F.col("_again"), "re").when(F.col("_late"), "late").otherwise("").alias("pattern"))
+
+
 def exclude_resends(log: DataFrame) -> DataFrame:
     """Keep originals, late ones included; drop rows tagged ``re``."""
     return log.where(~F.col("pattern").eqNullSafe("re"))

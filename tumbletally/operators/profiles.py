@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tumbletally.functions.timecols import floor_div
 from tumbletally.schemas import PAYLOAD
 from tumbletally.session import checkpoint_root
 
@@ -186,3 +187,22 @@ def device_sequence_gaps(messages: DataFrame) -> DataFrame:
     missing = F.col("last_seq") - F.col("first_seq") + 1 - F.col("numbered")
     return per_device.select("di", "numbered", "unnumbered", "first_seq", "last_seq",
                              F.coalesce(missing, F.lit(0)).cast("long").alias("missing"))
+
+
+def device_outages(messages: DataFrame, silence_ms: int = 420000) -> DataFrame:
+    """Spans of device time longer than ``silence_ms`` in which a device sent nothing.
+
+    Output: ``di, silent_from, silent_to``; ``silent_to`` is null while the
+    device is silent still, judged against the latest hub arrival. Messages are
+    first reduced to the first and last of each slice of ``silence_ms``. No
+    outage fits into a slice, so only slices are put in order, however busy a
+    device is.
+    """
+    slices = messages.groupBy("di", floor_div("dt", silence_ms).alias("_slice")).agg(
+        F.min("dt").alias("_first"), F.max("dt").alias("_last"), F.max(F.unix_micros("enqueued_at")).alias("_arrival"))
+    latest = slices.agg(F.max("_arrival").alias("_latest"))
+    following = F.lead("_first").over(Window.partitionBy("di").orderBy("_slice"))
+    spans = slices.select("di", "_last", following.alias("_next")).crossJoin(F.broadcast(latest))
+    ongoing = F.col("_next").isNull() & (F.col("_last") * 1000 < F.col("_latest") - silence_ms * 1000)
+    return spans.where(ongoing | (F.col("_next") - F.col("_last") > silence_ms)).select(
+        "di", F.timestamp_millis("_last").alias("silent_from"), F.timestamp_millis("_next").alias("silent_to"))

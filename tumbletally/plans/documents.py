@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tumbletally.operators import documents, reconcile, truth
-from tumbletally.plans.common import result_docs, send_log
-from tumbletally.session import job_dir, run_dir
+from tumbletally.operators import documents, reconcile, run_trace, truth
+from tumbletally.plans.common import result_docs, run_log, send_log
+from tumbletally.session import checkpoint_root, job_dir, run_dir
 from tumbletally.sources.collection import DocumentCollection
 
 # A caller's query over the collection, registered as the view ``c``: what each day holds.
@@ -108,6 +108,21 @@ def latest_document_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return collection.read()
 
 
+def exception_causes_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why each stored downstream sum departs from the truth, traced message by message in the run log."""
+    return run_trace.traced_causes(result_docs(spark, tables_dir), run_log(spark, tables_dir))
+
+
+def backfill_downstream_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace wrong and missing downstream documents of the collection by
+    sums from the run log; truth documents are not rewritten."""
+    collection = _copy(spark, tables_dir, "backfill_downstream_documents")
+    checkpoint_root(spark)
+    repaired = run_trace.repair_downstream(collection.read(), run_log(spark, tables_dir))
+    collection.replace_kind("downstream", repaired.checkpoint(eager=True))
+    return collection.read()
+
+
 def _copy(spark: SparkSession, tables_dir: str, job: str) -> DocumentCollection:
     """A writable collection in a new folder of the job, loaded with the input documents."""
     collection = DocumentCollection(spark, f"{run_dir(spark, job)}/collection")

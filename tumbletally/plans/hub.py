@@ -124,3 +124,8 @@ def ingested_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def device_sequence_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per device: message sequence numbers missing between the first and last seen."""
     return profiles.device_sequence_gaps(hub_valid(spark, tables_dir, keep=[]))
+
+
+def device_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans in which a device fell silent for longer than the longest delay of a late message."""
+    return profiles.device_outages(hub_valid(spark, tables_dir, keep=["enqueued_at"]))

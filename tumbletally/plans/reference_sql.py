@@ -436,3 +436,42 @@ SELECT wt, di, c,
        CASE WHEN basis = 'sendtime' THEN sm1 END, CASE WHEN basis = 'sendtime' THEN sm2 END,
        NULL::BIGINT, NULL::DOUBLE, NULL::BIGINT
 FROM fresh"""
+
+HUB_OUTAGES = _with(
+    _HUB_PARSED,
+    """times AS (SELECT DISTINCT di, dt FROM hub_valid)""",
+    """steps AS (SELECT di, dt, lead(dt) OVER (PARTITION BY di ORDER BY dt) AS following FROM times)""",
+) + """
+SELECT di, make_timestamp(dt * 1000) AS silent_from, make_timestamp(following * 1000) AS silent_to
+FROM steps
+WHERE following - dt > 420000
+   OR (following IS NULL AND dt * 1000 < (SELECT max(arrival_us) FROM hub_valid) - 420000000)"""
+
+DOCS_TRACED_CAUSES = f"""
+WITH accepted AS (SELECT * FROM run_log WHERE status = 204),
+once AS (SELECT {_end("dt")} AS w, di, c, sum(m1) AS m1
+         FROM (SELECT DISTINCT id, di, dt, c, m1, m2 FROM accepted) GROUP BY ALL),
+on_time AS (SELECT {_end("dt")} AS w, di, c, sum(m1) AS m1
+            FROM (SELECT DISTINCT id, di, dt, c, m1, m2 FROM accepted WHERE st - dt <= 60000) GROUP BY ALL),
+every AS (SELECT {_end("dt")} AS w, di, c, sum(m1) AS m1 FROM accepted GROUP BY ALL),
+shifted AS (SELECT {_end("dt - 1")} AS w, di, c, sum(m1) AS m1
+            FROM (SELECT DISTINCT id, di, dt, c, m1, m2 FROM accepted) GROUP BY ALL),
+logged AS (SELECT DISTINCT {_end("dt")} AS w, di, c FROM run_log),
+docs AS (SELECT *, {_DOC_WT} AS instant FROM result_docs),
+wrong AS (
+  SELECT DISTINCT t.instant, t.di, t.c, t.sm1_inject_devicetime AS truth, d.sm1 AS stored
+  FROM docs t LEFT JOIN docs d ON d.sm1 IS NOT NULL AND d.instant = t.instant AND d.di = t.di AND d.c = t.c
+  WHERE t.sm1_inject_devicetime IS NOT NULL AND t.sm1_inject_devicetime IS DISTINCT FROM d.sm1)
+SELECT x.instant AS window_time, x.di AS device_id, x.c AS category, truth AS m1_sum_inject_devicetime,
+       stored AS m1_sum_downstream,
+       CASE WHEN l.w IS NULL THEN 'other'
+            WHEN once.m1 IS NOT DISTINCT FROM stored THEN 'lost message'
+            WHEN on_time.m1 IS NOT DISTINCT FROM stored THEN 'late drop'
+            WHEN every.m1 IS NOT DISTINCT FROM stored THEN 'counted repeat'
+            WHEN shifted.m1 IS NOT DISTINCT FROM stored THEN 'boundary rule' ELSE 'other' END AS cause
+FROM wrong x
+LEFT JOIN logged l ON l.w = epoch_ms(x.instant) AND l.di = x.di AND l.c = x.c
+LEFT JOIN once ON once.w = epoch_ms(x.instant) AND once.di = x.di AND once.c = x.c
+LEFT JOIN on_time ON on_time.w = epoch_ms(x.instant) AND on_time.di = x.di AND on_time.c = x.c
+LEFT JOIN every ON every.w = epoch_ms(x.instant) AND every.di = x.di AND every.c = x.c
+LEFT JOIN shifted ON shifted.w = epoch_ms(x.instant) AND shifted.di = x.di AND shifted.c = x.c"""

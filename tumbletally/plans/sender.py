@@ -99,3 +99,9 @@ def events_reconciliation_counts(spark: SparkSession, tables_dir: str) -> DataFr
     the event-derived send log, with the send time as arrival."""
     log = events_disorder_send_log(spark, tables_dir)
     return reconcile.score_policies(log, log, F.col("st"))
+
+
+def inject_table_disorder(spark: SparkSession, tables_dir: str, table: str = "events", key: str = "event_id",
+                          time: str = "ts", seed: int = 34) -> DataFrame:
+    """Late rows and resends for any table with a key and a time column, to test a pipeline against disorder."""
+    return disorder.disorder_table(spark.read.parquet(f"{tables_dir.rstrip('/')}/{table}.parquet"), key, time, seed)

@@ -100,7 +100,10 @@ WINDOW_SUMS = T.StructType([
     T.StructField("nbevents", T.LongType()),
 ])
 
+RUN_LOG = T.StructType([*SEND_LOG.fields, T.StructField("status", T.IntegerType())])
+
 TABLES = {
+    "run_log": RUN_LOG,
     "hub_messages": HUB_MESSAGES,
     "send_log": SEND_LOG,
     "readings": READINGS,
