@@ -19,7 +19,7 @@ LEAST_PAIRS = 2
 
 
 def word_pairs(documents: DataFrame) -> DataFrame:
-    """``(doc_id, pair, before, word)`` for each word and its predecessor, as hashes.
+    """``(doc_id, pair)`` for each word and its predecessor, whose 32-bit hashes make up the two halves of ``pair``.
 
     The first word follows the start mark. A text without words has no pairs.
     """
@@ -29,13 +29,14 @@ def word_pairs(documents: DataFrame) -> DataFrame:
     both = F.arrays_zip(F.slice(F.concat(F.array(F.lit(0)), "words"), 1, F.size("words")).alias("before"),
                         F.col("words").alias("word"))
     return (listed.where("size(words) > 0").select("doc_id", F.explode(both).alias("p"))
-            .select("doc_id", F.xxhash64("p.before", "p.word").alias("pair"), F.col("p.before").alias("before"),
-                    F.col("p.word").alias("word")))
+            .select("doc_id", F.shiftleft(F.col("p.before").cast("long"), 32)
+                    .bitwiseOR(F.col("p.word").cast("long").bitwiseAND(F.lit(2**32 - 1))).alias("pair")))
 
 
 def pair_scores(pairs: DataFrame) -> DataFrame:
     """``(pair, log_score)`` of every pair of the corpus."""
-    counts = stored(pairs.groupBy("pair").agg(F.count("*").alias("n"), F.min("before").alias("before"), F.min("word").alias("word")))
+    counts = stored(pairs.groupBy("pair").agg(F.count("*").alias("n"))).select(
+        "pair", "n", F.shiftright("pair", 32).alias("before"), F.col("pair").bitwiseAND(F.lit(2**32 - 1)).alias("word"))
     total = counts.agg(F.sum("n")).first()[0] or 1
     follows = counts.groupBy("before").agg(F.sum("n").alias("uses"), F.lit(True).alias("leads")).withColumnRenamed("before", "of")
     uses = follows.union(counts.groupBy("word").agg(F.sum("n"), F.lit(False)))
