@@ -61,7 +61,7 @@ def test_policy_scores_share_one_distinct_aggregation(spark):
     from pyspark.sql import functions as F
     text = plan(reconcile.score_policies(log, log, F.col("st")))
     assert text.count("Generate explode") >= 2
-    assert "SortMergeJoin" not in text or "FullOuter" not in text
+    assert "Join" not in text
 
 
 def spark_explain(df) -> str:

@@ -117,9 +117,10 @@ def event_time_lateness(messages: DataFrame, partitions: int | None = None) -> D
     spark = messages.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Materialised once: the running maxima and the per-chunk maxima must see
+    # Sampling for the range bounds reads its input once more, so parsed rows are saved first.
+    # The ranges are saved too: the running maxima and the per-chunk maxima must see
     # the same chunks, and range bounds are sampled anew by every execution.
-    ranged = (messages.select(*_ORDER, "di", "dt").repartitionByRange(n, *_ORDER)
+    ranged = (messages.select(*_ORDER, "di", "dt").checkpoint(eager=True).repartitionByRange(n, *_ORDER)
               .sortWithinPartitions(*_ORDER)
               .withColumn("chunk", F.spark_partition_id())
               .checkpoint(eager=True))

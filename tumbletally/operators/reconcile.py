@@ -171,8 +171,7 @@ STATUS_MISSING = "missing_downstream"
 STATUS_ONLY_DOWNSTREAM = "only_downstream"
 
 
-def _side(rows: DataFrame, keys: list[str], truth: bool, weight: Column | None = None) -> DataFrame:
-    w = weight if weight is not None else F.lit(1).cast("long")
+def _side(rows: DataFrame, keys: list[str], truth: bool) -> DataFrame:
     zero_l = F.lit(None).cast("long")
     zero_d = F.lit(None).cast("double")
     if truth:
@@ -180,21 +179,19 @@ def _side(rows: DataFrame, keys: list[str], truth: bool, weight: Column | None =
                 zero_l.alias("d_m1"), zero_d.alias("d_m2"), F.lit(0).cast("long").alias("d_n")]
     else:
         cols = [zero_l.alias("t_m1"), zero_d.alias("t_m2"), F.lit(0).cast("long").alias("t_n"),
-                (F.col("m1") * w).alias("d_m1"), (F.col("m2") * w).alias("d_m2"), w.alias("d_n")]
+                F.col("m1").alias("d_m1"), F.col("m2").alias("d_m2"), F.lit(1).cast("long").alias("d_n")]
     return rows.select(*[F.col(k) for k in keys], *cols)
 
 
-def compare_rows(truth_rows: DataFrame, downstream_rows: DataFrame, keys: list[str],
-                 downstream_weight: Column | None = None) -> DataFrame:
+def compare_rows(truth_rows: DataFrame, downstream_rows: DataFrame, keys: list[str]) -> DataFrame:
     """Sum both sides per key in one aggregation over their union.
 
     ``truth_rows`` and ``downstream_rows`` carry the key columns plus ``m1``
-    and ``m2``; each truth row counts once, each downstream row
-    ``downstream_weight`` times (default once). Output: the keys,
+    and ``m2``. Output: the keys,
     ``m1_truth, m2_truth, truth_rows, m1_downstream, m2_downstream,
     nbevents_downstream`` (sums null on a side with no row) and ``status``.
     """
-    union = _side(truth_rows, keys, True).unionByName(_side(downstream_rows, keys, False, downstream_weight))
+    union = _side(truth_rows, keys, True).unionByName(_side(downstream_rows, keys, False))
     summed = union.groupBy(*keys).agg(
         F.sum("t_m1").alias("m1_truth"), F.sum("t_m2").alias("m2_truth"), F.sum("t_n").alias("truth_rows"),
         F.sum("d_m1").alias("m1_downstream"), F.sum("d_m2").alias("m2_downstream"),
@@ -242,38 +239,33 @@ def status_counts(compared: DataFrame) -> DataFrame:
 POLICIES = ("accept", "no_dedup", "drop_60s", "clamp_60s", "right_closed")
 
 
-def policy_window_rows(messages: DataFrame, arrival: Column | str, tolerance_ms: int = LATE_TOLERANCE_MS,
-                       length_ms: int = WINDOW_MS) -> DataFrame:
-    """Each distinct payload's contribution to the window sums under each policy.
+def policy_weights(messages: DataFrame, arrival: Column | str, tolerance_ms: int = LATE_TOLERANCE_MS,
+                   length_ms: int = WINDOW_MS) -> DataFrame:
+    """How often each window counts each distinct payload, in one column per policy.
 
-    One distinct-payload aggregation feeds all five policies: ``accept``
-    (each payload once, windowed on ``dt``), ``no_dedup`` (weighted by its
-    copies), ``drop_60s`` (only payloads with a copy arriving within the
-    tolerance), ``clamp_60s`` (windowed on ``max(dt, first arrival -
-    tolerance)``) and ``right_closed`` (windows closed on the right). Output:
-    ``policy, _end, di, c, m1, m2, weight``.
+    ``accept`` counts each payload once in the window of its ``dt``,
+    ``no_dedup`` counts every copy, and ``drop_60s`` only payloads with a copy
+    that arrived within the tolerance. ``clamp_60s`` moves a payload to the
+    window of ``max(dt, first arrival - tolerance)``, and ``right_closed``
+    closes windows on the right. Most payloads stay in one window under all
+    policies and give one row. Output: ``_end, di, c, m1`` and the policies.
     """
     a = F.col(arrival) if isinstance(arrival, str) else arrival
     distinct = messages.select(*PAYLOAD, a.alias("_a")).groupBy(*PAYLOAD).agg(
-        F.count(F.lit(1)).alias("copies"), F.min("_a").alias("first_arrival"),
-        F.count_if(F.col("_a") - F.col("dt") <= F.lit(tolerance_ms)).alias("timely"))
-    dt = F.col("dt")
-    variants = F.array(
-        F.struct(F.lit("accept").alias("policy"), window_end_ms(dt, length_ms).alias("_end"),
-                 F.lit(1).cast("long").alias("weight")),
-        F.struct(F.lit("no_dedup").alias("policy"), window_end_ms(dt, length_ms).alias("_end"),
-                 F.col("copies").alias("weight")),
-        F.struct(F.lit("drop_60s").alias("policy"), window_end_ms(dt, length_ms).alias("_end"),
-                 F.when(F.col("timely") > 0, F.lit(1)).otherwise(F.lit(0)).cast("long").alias("weight")),
-        F.struct(F.lit("clamp_60s").alias("policy"),
-                 window_end_ms(F.greatest(dt, F.col("first_arrival") - F.lit(tolerance_ms)), length_ms).alias("_end"),
-                 F.lit(1).cast("long").alias("weight")),
-        F.struct(F.lit("right_closed").alias("policy"), window_end_ms(dt, length_ms, "right").alias("_end"),
-                 F.lit(1).cast("long").alias("weight")),
-    )
-    rows = distinct.select("di", "c", "m1", "m2", F.explode(variants).alias("_v"))
-    return rows.select(F.col("_v.policy").alias("policy"), F.col("_v._end").alias("_end"), "di", "c", "m1", "m2",
-                       F.col("_v.weight").alias("weight")).where(F.col("weight") > 0)
+        F.count(F.lit(1)).alias("_copies"), F.min("_a").alias("_first"),
+        F.max((F.col("_a") - F.col("dt") <= F.lit(tolerance_ms)).cast("long")).alias("_timely"))
+    clamped = F.greatest(F.col("dt"), F.col("_first") - F.lit(tolerance_ms))
+    placed = distinct.select(
+        "di", "c", "m1", "_copies", F.coalesce("_timely", F.lit(0)).alias("_timely"),
+        window_end_ms("dt", length_ms).alias("_own"), window_end_ms(clamped, length_ms).alias("_clamped"),
+        window_end_ms("dt", length_ms, "right").alias("_right"))
+    rows = placed.withColumn("_end", F.explode(F.array_distinct(F.array("_own", "_clamped", "_right"))))
+
+    def counted(window: str, weight: str | None = None) -> Column:
+        return F.when(F.col(window).eqNullSafe(F.col("_end")), F.col(weight) if weight else F.lit(1)).otherwise(0).cast("long")
+
+    weights = [counted("_own"), counted("_own", "_copies"), counted("_own", "_timely"), counted("_clamped"), counted("_right")]
+    return rows.select("_end", "di", "c", "m1", *[w.alias(p) for p, w in zip(POLICIES, weights, strict=True)])
 
 
 def score_policies(truth_log: DataFrame, messages: DataFrame, arrival: Column | str,
@@ -283,23 +275,24 @@ def score_policies(truth_log: DataFrame, messages: DataFrame, arrival: Column |
     One row per policy: ``exceptions`` (truth windows whose downstream m1
     differs or is missing), ``missing`` (truth windows with no downstream
     window) and ``only_downstream`` (downstream windows absent from truth).
-    The truth rows are repeated once per policy by a generator and compared
-    with all policies' downstream rows in one aggregation.
+    One aggregation sums the truth and all policies side by side.
     """
-    policies = F.array(*[F.lit(p) for p in POLICIES])
+    sides = ("truth", *POLICIES)
     truth_rows = exclude_resends(truth_log).select(
-        F.explode(policies).alias("policy"), window_end_ms("dt", length_ms).alias("_end"), "di", "c", "m1", "m2")
-    down_rows = policy_window_rows(messages, arrival, tolerance_ms, length_ms)
-    compared = compare_rows(truth_rows, down_rows, ["policy", "_end", "di", "c"], F.col("weight"))
-    counts = compared.groupBy("policy").agg(
-        F.count_if(F.col("status").isin(STATUS_MISMATCH, STATUS_MISSING)).alias("exceptions"),
-        F.count_if(F.col("status") == STATUS_MISSING).alias("missing"),
-        F.count_if(F.col("status") == STATUS_ONLY_DOWNSTREAM).alias("only_downstream"))
-    # Every policy gets a row, even one with no window on either side.
-    names = messages.sparkSession.createDataFrame([(p,) for p in POLICIES], "policy string")
-    return (names.join(counts, "policy", "left")
-            .select("policy", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-                                for c in ("exceptions", "missing", "only_downstream")]))
+        window_end_ms("dt", length_ms).alias("_end"), "di", "c", "m1", F.lit(1).cast("long").alias("truth"))
+    rows = truth_rows.unionByName(policy_weights(messages, arrival, tolerance_ms, length_ms), allowMissingColumns=True)
+    summed = rows.groupBy("_end", "di", "c").agg(
+        *[F.count_if(F.col(s) > 0).alias(f"n_{s}") for s in sides],
+        *[F.sum(F.when(F.col(s) > 0, F.col("m1") * F.col(s))).alias(f"m1_{s}") for s in sides])
+    known = F.col("n_truth") > 0
+
+    def score(policy: str) -> Column:
+        found = F.col(f"n_{policy}") > 0
+        equal = found & F.coalesce(F.col("m1_truth") == F.col(f"m1_{policy}"), F.lit(False))
+        return F.struct(F.lit(policy).alias("policy"), F.count_if(known & ~equal).alias("exceptions"),
+                        F.count_if(known & ~found).alias("missing"), F.count_if(~known & found).alias("only_downstream"))
+
+    return summed.agg(F.array(*[score(p) for p in POLICIES]).alias("scores")).select(F.inline("scores"))
 
 
 def per_device_check(log: DataFrame, length_ms: int = WINDOW_MS) -> DataFrame:
