@@ -137,3 +137,37 @@ def test_rewriting_documents_keeps_the_checkpoint_generation(spark, scratch, doc
     collection.overwrite(docs)
     collection.compact_latest()
     assert collection.generation() == generation and collection.stream_checkpoint("sums") == checkpoint
+
+
+def test_upsert_replaces_truth_of_documents_that_hold_two_kinds(spark, scratch):
+    both = spark.createDataFrame([doc("old", "2026-03-02 08:00:05", dev=(1, 1.0), down=(2, 2.0, 1))], RESULT_DOCS)
+    collection = DocumentCollection(spark, f"{scratch}/c")
+    collection.overwrite(both)
+    collection.upsert_truth(spark.createDataFrame([doc("new", "2026-03-02 08:00:05", dev=(3, 3.0))], RESULT_DOCS))
+    assert [r["doc_id"] for r in collection.read().collect()] == ["new"]
+
+
+def test_a_failed_replacement_leaves_the_collection_as_it_was(spark, scratch, docs):
+    collection = DocumentCollection(spark, f"{scratch}/c")
+    collection.overwrite(docs)
+    before = collection.read()
+    broken = docs.withColumn("di", F.when(F.col("doc_id") == "9", F.raise_error(F.lit("made-up failure"))).otherwise(F.col("di")))
+    for replace in (collection.overwrite, collection.upsert_truth):
+        with pytest.raises(Exception, match="made-up failure"):
+            replace(broken)
+        assert collection.read().count() == len(DOCS)
+    collection.compact_latest()
+    assert collection.read().count() == 7 and before.count() == len(DOCS)
+
+
+def test_first_document_is_one_of_the_collection(docs):
+    assert documents.first_document(docs).count() == 1
+    assert documents.first_document(docs.limit(0)).count() == 0
+
+
+def test_report_order_is_device_category_window(spark):
+    rows = [doc(str(n), f"2026-03-02 08:00:{s:02d}", di, c, dev=(1, 1.0))
+            for n, (s, di, c) in enumerate([(10, "b", "x"), (5, "b", "x"), (20, "a", "y"), (30, "a", "x")])]
+    report = reconcile.sort_report(reconcile.reconciliation_report(spark.createDataFrame(rows, RESULT_DOCS))).collect()
+    assert [(r["device_id"], r["category"], r["window_time"].second) for r in report] == [
+        ("a", "x", 30), ("a", "y", 20), ("b", "x", 5), ("b", "x", 10)]

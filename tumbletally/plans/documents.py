@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tumbletally.operators import documents, reconcile, run_trace, truth
 from tumbletally.plans.common import result_docs, run_log, send_log
-from tumbletally.session import checkpoint_root, job_dir, run_dir
+from tumbletally.session import job_dir, run_dir
 from tumbletally.sources.collection import DocumentCollection
 
 # A caller's query over the collection, registered as the view ``c``: what each day holds.
@@ -117,9 +117,7 @@ def backfill_downstream_documents(spark: SparkSession, tables_dir: str) -> DataF
     """Replace wrong and missing downstream documents of the collection by
     sums from the run log; truth documents are not rewritten."""
     collection = _copy(spark, tables_dir, "backfill_downstream_documents")
-    checkpoint_root(spark)
-    repaired = run_trace.repair_downstream(collection.read(), run_log(spark, tables_dir))
-    collection.replace_kind("downstream", repaired.checkpoint(eager=True))
+    collection.replace_kind("downstream", run_trace.repair_downstream(collection.read(), run_log(spark, tables_dir)))
     return collection.read()
 
 

@@ -1,36 +1,41 @@
 """The document collection: result documents of all kinds in one folder.
 
-The documents are a Parquet table partitioned by document kind and by write:
-``<root>/documents/kind=<kind>/write=<write id>/``; the stream checkpoint
-generation and checkpoints live beside it, so rewriting the table never
-touches them. Each kind lives in its own folder,
-so truth and downstream writers never touch each other's files, and each
-write lands in its own folder, so a retried write replaces its own output
-instead of adding it twice. Reading the root gives all kinds back as one
-table with the twelve document columns. The schema is explicit, so an empty
-collection still reads with its columns.
+The documents are a Parquet table partitioned by version, kind and write. Each
+kind has one current version, which ``<root>/current`` names. Replacing
+documents writes a new version first and then names it in a single file, so a
+job that dies on the way leaves the collection as it was, and a reader keeps
+the documents it started with. Superseded versions stay until someone removes
+their folders.
+
+Truth and downstream writers never touch each other's files, and each insert
+lands in a folder of its own, so a retried one replaces its own output instead
+of adding it twice. Stream checkpoints live beside the documents. The schema is
+explicit, so an empty collection still reads with its columns.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from tumbletally.operators.documents import conform, exclusive_kind, latest_per_key, merge_truth, scan_documents
+from tumbletally.operators.documents import KINDS, conform, exclusive_kind, latest_per_key, merge_truth, scan_documents
 from tumbletally.schemas import DOC_COLUMNS, RESULT_DOCS
-from tumbletally.session import checkpoint_root
 
 NO_KIND = "none"
+#: Documents that hold both a downstream and a truth measure.
+MIXED = "mixed"
+STORED_KINDS = (*KINDS, MIXED, NO_KIND)
+CHECKPOINTS = "checkpoints"
 
-_STORED = T.StructType(RESULT_DOCS.fields + [
-    T.StructField("kind", T.StringType()),
-    T.StructField("write", T.StringType()),
-])
-_GENERATION = T.StructType([T.StructField("generation", T.StringType())])
+_STORED = T.StructType(RESULT_DOCS.fields + [T.StructField(c, T.StringType()) for c in ("version", "kind", "write")])
+_CURRENT = T.StructType([T.StructField("turn", T.LongType()), T.StructField("part", T.StringType()),
+                         T.StructField("version", T.StringType())])
 
 
 class DocumentCollection:
@@ -53,17 +58,16 @@ class DocumentCollection:
     def create(self) -> DocumentCollection:
         """Create an empty collection unless one is already there."""
         if not self.exists():
-            self._empty().write.mode("overwrite").partitionBy("kind", "write").parquet(self.table)
+            self._write(self.spark.createDataFrame([], _STORED))
         return self
 
     def read(self) -> DataFrame:
         """All documents, with the twelve document columns."""
-        return self.spark.read.schema(_STORED).parquet(self.table).select(*DOC_COLUMNS)
+        return self._rows(*STORED_KINDS).select(*DOC_COLUMNS)
 
     def read_write(self, write_id: str) -> DataFrame:
         """The documents of one write."""
-        stored = self.spark.read.schema(_STORED).parquet(self.table)
-        return stored.where(F.col("write") == write_id).select(*DOC_COLUMNS)
+        return self._rows(*STORED_KINDS).where(F.col("write") == write_id).select(*DOC_COLUMNS)
 
     def scan(self, query: str, view: str = "c") -> DataFrame:
         """Run caller-supplied SQL over the collection, registered as the view ``view``."""
@@ -82,33 +86,27 @@ class DocumentCollection:
         instead of adding them again. Returns the write id.
         """
         write_id = write_id or uuid.uuid4().hex
-        stored = self._stored(docs, write_id)
-        (stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("kind", "write").parquet(self.table))
+        _, versions = self._current()
+        version = F.create_map(*[F.lit(x) for kind in STORED_KINDS for x in (kind, versions[kind])])[F.col("kind")]
+        self._write(self._stored(docs, write_id).withColumn("version", version))
         return write_id
 
     def overwrite(self, docs: DataFrame) -> None:
-        """Replace the whole collection with ``docs``."""
-        self._stored(docs, uuid.uuid4().hex).write.mode("overwrite").partitionBy("kind", "write").parquet(self.table)
+        """Replace the whole collection with ``docs``, which may be computed from it."""
+        self._replace(STORED_KINDS, docs)
 
     def replace_kind(self, kind: str, docs: DataFrame) -> None:
-        """Replace every document stored under ``kind`` (possibly by none)."""
-        stored = self._stored(docs, uuid.uuid4().hex).where(F.col("kind") == kind).drop("kind")
-        stored.write.mode("overwrite").partitionBy("write").parquet(f"{self.table}/kind={kind}")
+        """Replace every document stored under ``kind`` by those of ``docs`` (possibly none)."""
+        self._replace((kind,), docs)
 
     def truncate(self) -> None:
         """Remove every document, keep the collection readable, and start a new
         generation of stream checkpoints for writers into it."""
-        self._empty().write.mode("overwrite").partitionBy("kind", "write").parquet(self.table)
-        self.spark.createDataFrame([(uuid.uuid4().hex,)], _GENERATION).write.mode("overwrite").parquet(
-            f"{self.root}/generation")
+        self._replace((*STORED_KINDS, CHECKPOINTS), self.spark.createDataFrame([], RESULT_DOCS))
 
     def generation(self) -> str:
-        try:
-            rows = self.spark.read.schema(_GENERATION).parquet(f"{self.root}/generation").limit(1).collect()
-        except AnalysisException:
-            return "0"
-        return rows[0]["generation"] if rows else "0"
+        """Changes with every truncate."""
+        return self._current()[1][CHECKPOINTS]
 
     def stream_checkpoint(self, name: str) -> str:
         """Checkpoint folder for a stream writing into this collection; a
@@ -120,34 +118,49 @@ class DocumentCollection:
     def upsert_truth(self, truth_docs: DataFrame) -> None:
         """Merge fresh truth documents so that a rerun replaces instead of duplicating.
 
-        An old document is removed when it is of a truth kind (its device-time
-        or send-time m1 is present) and a new document of that kind has the
-        same window instant, device and category. Downstream documents stay
-        untouched. The merged truth is checkpointed before the truth folders
-        are rewritten, since it is computed from them. The merge is
-        idempotent, so rerunning it completes one that was interrupted
-        between folders.
+        An old document is removed when it holds truth (a device-time or
+        send-time m1) and a new document of that kind has the same window
+        instant, device and category. Documents with downstream measures only
+        are not rewritten, so a stream may go on adding them.
         """
-        checkpoint_root(self.spark)
-        stored = self.spark.read.schema(_STORED).parquet(self.table)
-        old = stored.where(F.col("kind") != "downstream").select(*DOC_COLUMNS)
-        merged = merge_truth(old, truth_docs).checkpoint(eager=True)
-        for kind in ("devicetime", "sendtime", NO_KIND):
-            self.replace_kind(kind, merged)
+        kinds = [kind for kind in STORED_KINDS if kind != "downstream"]
+        self._replace(kinds, merge_truth(self._rows(*kinds).select(*DOC_COLUMNS), truth_docs))
 
     def compact_latest(self) -> None:
         """Keep only the latest document per kind, window, device and category."""
-        checkpoint_root(self.spark)
-        latest = latest_per_key(self.read()).checkpoint(eager=True)
-        self.overwrite(latest)
+        self.overwrite(latest_per_key(self.read()))
 
     # --- helpers -----------------------------------------------------------------------
 
-    def _empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], _STORED)
+    def _current(self) -> tuple[int, dict[str, str]]:
+        """The latest turn and the current version of each kind and of the checkpoints."""
+        try:
+            named = self.spark.read.schema(_CURRENT).parquet(f"{self.root}/current")
+            rows = named.groupBy("part").agg(F.max(F.struct("turn", "version")).alias("last")).collect()
+        except AnalysisException:
+            rows = []
+        return (max((r["last"]["turn"] for r in rows), default=0),
+                dict.fromkeys((*STORED_KINDS, CHECKPOINTS), "0") | {r["part"]: r["last"]["version"] for r in rows})
+
+    def _rows(self, *kinds: str) -> DataFrame:
+        _, versions = self._current()
+        current = reduce(or_, [(F.col("kind") == k) & (F.col("version") == versions[k]) for k in kinds])
+        return self.spark.read.schema(_STORED).parquet(self.table).where(current)
+
+    def _replace(self, parts: tuple[str, ...] | list[str], docs: DataFrame) -> None:
+        version = uuid.uuid4().hex
+        stored = self._stored(docs, uuid.uuid4().hex).where(F.col("kind").isin(*parts))
+        self._write(stored.withColumn("version", F.lit(version)))
+        turn, _ = self._current()
+        self.spark.createDataFrame([(turn + 1, part, version) for part in parts], _CURRENT).coalesce(1).write.mode(
+            "append").parquet(f"{self.root}/current")
+
+    def _write(self, stored: DataFrame) -> None:
+        (stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("version", "kind", "write").parquet(self.table))
 
     @staticmethod
     def _stored(docs: DataFrame, write_id: str) -> DataFrame:
-        conformed = conform(docs)
-        return conformed.select(*DOC_COLUMNS, F.coalesce(exclusive_kind(), F.lit(NO_KIND)).alias("kind"),
-                                F.lit(write_id).alias("write"))
+        truth = F.coalesce("sm1_inject_devicetime", "sm1_inject_sendtime").isNotNull()
+        kind = F.when(F.col("sm1").isNotNull() & truth, MIXED).otherwise(F.coalesce(exclusive_kind(), F.lit(NO_KIND)))
+        return conform(docs).select(*DOC_COLUMNS, kind.alias("kind"), F.lit(write_id).alias("write"))
