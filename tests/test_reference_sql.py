@@ -50,6 +50,7 @@ CASES = {
     "latest_document_per_key": (documents.latest_document_per_key, R.DOCS_LATEST_PER_KEY),
     "device_documents": (documents.device_documents, R.DOCS_OF_FIRST_DEVICE),
     "stream_dedup_messages": (streams.stream_dedup_messages, R.HUB_DISTINCT_PAYLOADS),
+    "stream_exception_report": (streams.stream_exception_report, R.LIVE_RECONCILIATION),
     "ingest_hub_messages": (streams.ingest_hub_messages, R.HUB_VALID_MESSAGES),
 }
 

@@ -3,9 +3,11 @@
 import pytest
 from compare import assert_same_rows, duck_query
 from conftest import data_dir
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tumbletally.plans import hub, reference_sql, streams
+from tumbletally.sources.collection import DocumentCollection
 
 
 @pytest.fixture(scope="module")
@@ -16,6 +18,7 @@ def landing(spark, tmp_path_factory):
     rows.cache()
     for k in range(12):
         rows.where(F.spark_partition_id() == k).coalesce(1).write.mode("append").parquet(f"{root}/hub_messages.parquet")
+    spark.read.parquet(f"{data_dir('sf0.001')}/send_log.parquet").write.parquet(f"{root}/send_log.parquet")
     return root
 
 
@@ -49,3 +52,22 @@ def test_a_later_run_adds_only_new_files(spark, tmp_path, landing, job):
 def test_watermark_drops_are_late(spark, landing):
     drops = streams.stream_watermark_drops(spark, landing).collect()
     assert all(r["min_delay_ms"] > 30000 for r in drops)
+
+
+def test_live_report_resumes_after_a_failed_batch(spark, landing, monkeypatch):
+    insert, calls = DocumentCollection.insert, []
+
+    def fail_once(self, docs, write_id=None):
+        written = insert(self, docs, write_id)
+        calls.append(write_id)
+        if len(calls) == 4:
+            raise OSError("made-up failure after the write and before its commit")
+        return written
+
+    monkeypatch.setattr(DocumentCollection, "insert", fail_once)
+    with pytest.raises(StreamingQueryException):
+        streams.stream_exception_report(spark, landing, max_files_per_trigger=2)
+    report = streams.stream_exception_report(spark, landing, max_files_per_trigger=2)
+    log = spark.read.parquet(f"{data_dir('sf0.001')}/send_log.parquet")
+    assert report.count() == log.where("pattern != 're'").selectExpr("floor(dt / 5000)", "di", "c").distinct().count()
+    assert_same_rows(report.toPandas(), duck_query(data_dir("sf0.001"), reference_sql.LIVE_RECONCILIATION))

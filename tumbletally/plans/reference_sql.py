@@ -174,6 +174,17 @@ SELECT basis, strftime(make_timestamp({_end("t")} * 1000), '%Y-%m-%d %H:%M:%S')
        CAST(sum(m1) AS BIGINT) AS sm1, sum(m2) AS sm2
 FROM truth_rows GROUP BY ALL"""
 
+LIVE_RECONCILIATION = f"""
+WITH sums AS ({{hub_sums}}), truth AS (SELECT CAST(wt AS TIMESTAMP) AS e, * FROM ({SENDER_TRUTH}))
+SELECT d.e AS window_time, d.di AS device_id, d.c AS category,
+       d.sm1 AS m1_sum_inject_devicetime, d.sm2 AS m2_sum_inject_devicetime,
+       s.sm1 AS m1_sum_inject_sendtime, s.sm2 AS m2_sum_inject_sendtime,
+       h.sm1 AS m1_sum_downstream, h.sm2 AS m2_sum_downstream, h.nbevents AS nbevents_downstream,
+       d.sm1 - h.sm1 AS delta_m1_sum_injectdevice_downstream, d.sm2 - h.sm2 AS delta_m2_sum_injectdevice_downstream
+FROM truth d LEFT JOIN truth s ON s.basis = 'sendtime' AND s.e = d.e AND s.di = d.di AND s.c = d.c
+LEFT JOIN sums h ON h.wt = d.e AND h.di = d.di AND h.c = d.c
+WHERE d.basis = 'devicetime'""".format(hub_sums=HUB_WINDOW_SUMS)
+
 SEND_LOG_LOST = _with(_HUB_PARSED) + """
 SELECT s.* FROM send_log s
 WHERE NOT EXISTS (SELECT 1 FROM hub_valid h WHERE h.id = s.id AND h.di = s.di AND h.dt = s.dt AND h.c = s.c

@@ -10,6 +10,7 @@ micro-batch.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,13 @@ from pyspark.sql import functions as F
 from tumbletally.functions.messages import encode_message
 from tumbletally.functions.timecols import DAY_MS, MAX_EPOCH_MS
 from tumbletally.operators.messages import arrival_ms
-from tumbletally.plans.common import hub_valid
+from tumbletally.operators.documents import truth_documents
+from tumbletally.operators.reconcile import reconciliation_report
+from tumbletally.operators.truth import sender_truth
+from tumbletally.plans.common import hub_valid, send_log
 from tumbletally.schemas import HUB_MESSAGES, PAYLOAD, WINDOW_SUMS
 from tumbletally.session import job_dir
+from tumbletally.sources.collection import DocumentCollection
 from tumbletally.sources.tables import table_path
 from tumbletally.streaming import jobs
 
@@ -50,19 +55,19 @@ def stream_dedup_messages(spark: SparkSession, tables_dir: str, max_files_per_tr
                      max_files_per_trigger=max_files_per_trigger)
 
 
-def run_closed_window_sums(spark: SparkSession, source: str, out: str, drop_late_ms: int | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Sum a stream that has ended: read ``source`` to its end, then close its last windows.
+def run_closed(spark: SparkSession, source: str, out: str, run: Callable[[list[str]], None]) -> None:
+    """Run a stream over a source that has ended, then close its last windows.
 
-    A window is emitted once a later message moves the watermark past it. So
-    after the data a message dated near the end of time goes into a second
-    source, and the stream resumes to read it. Its own window never closes. A
-    stream closed in this way takes no more data.
+    ``run`` reads a list of sources to their end and resumes from its own
+    checkpoint. A window is emitted once a later message moves the watermark
+    past it. So after the data a message dated near the end of time goes into a
+    second source, and the stream resumes to read it. Its own window never
+    closes. A stream closed in this way takes no more data.
     """
     closing = f"{out}/closing"
     spark.createDataFrame([], HUB_MESSAGES).write.mode("ignore").parquet(closing)
     sources = [source, closing]
-    run_window_sums(spark, sources, out, drop_late_ms=drop_late_ms, max_files_per_trigger=max_files_per_trigger)
+    run(sources)
     if spark.read.schema(HUB_MESSAGES).parquet(closing).isEmpty():
         last = spark.range(1).select(
             F.lit(-1).cast("long").alias("seq_no"), F.lit(-1).alias("partition_id"),
@@ -70,7 +75,36 @@ def run_closed_window_sums(spark: SparkSession, source: str, out: str, drop_late
             encode_message(F.lit("end-0"), F.lit("end"), F.lit(MAX_EPOCH_MS - DAY_MS), F.lit(""), F.lit(0), F.lit(0.0))
             .alias("body"))
         last.write.mode("append").parquet(closing)
-    return run_window_sums(spark, sources, out, drop_late_ms=drop_late_ms, max_files_per_trigger=max_files_per_trigger)
+    run(sources)
+
+
+def run_closed_window_sums(spark: SparkSession, source: str, out: str, drop_late_ms: int | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Sum a stream that has ended into a Parquet sink and return all its windows."""
+    run_closed(spark, source, out, lambda sources: run_window_sums(
+        spark, sources, out, drop_late_ms=drop_late_ms, max_files_per_trigger=max_files_per_trigger))
+    return spark.read.schema(WINDOW_SUMS).parquet(f"{out}/sink")
+
+
+def stream_exception_report(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Live reconciliation: the stream's closed windows and the sender's truth meet in
+    one document collection, and the report is computed from that collection alone.
+
+    Every micro-batch adds its windows as documents, so the report over the
+    collection is current at any time. A run that stopped resumes from the
+    stream's checkpoint and writes no document twice.
+    """
+    run = stream_dir(spark, "stream_exception_report", tables_dir)
+    collection = DocumentCollection(spark, f"{run}/collection").create()
+    collection.insert(truth_documents(sender_truth(send_log(spark, tables_dir))), write_id="truth")
+
+    def fill(sources: list[str]) -> None:
+        hub = jobs.read_hub_streams(spark, sources, max_files_per_trigger=max_files_per_trigger)
+        jobs.run_to_end(jobs.start_collection_sink(jobs.window_sums_stream(jobs.valid_stream(hub)), collection,
+                                                   available_now=True))
+
+    run_closed(spark, hub_stream_source(tables_dir), run, fill)
+    return reconciliation_report(collection.read())
 
 
 def stream_window_sums(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
