@@ -34,8 +34,8 @@ def words_at(raw: np.ndarray, offset: int, count: int) -> np.ndarray:
     return np.ndarray((count,), dtype="<u8", buffer=raw, offset=offset, strides=(1,))
 
 
-def pieces(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Minimizer, first and one past the last string start of each piece of a text."""
+def pieces(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Minimizer, its place, and the first and one past the last string start of each piece of a text."""
     out = []
     for begin in range(0, len(raw) - LENGTH + 1, SEGMENT):
         part = np.frombuffer(raw[begin:begin + SEGMENT + LENGTH - 1], dtype=np.uint8)
@@ -49,8 +49,22 @@ def pieces(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             span += step
         at = (least & np.uint64(2 * SEGMENT - 1)).astype(np.int64)
         first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
-        out.append((hashed[at[first]].view(np.int64), first + begin, np.append(first[1:], len(at)) + begin))
-    return tuple(np.concatenate(x) for x in zip(*out, strict=True)) if out else (np.zeros(0, dtype=np.int64),) * 3
+        out.append((hashed[at[first]].view(np.int64), at[first] + begin, first + begin, np.append(first[1:], len(at)) + begin))
+    return tuple(np.concatenate(x) for x in zip(*out, strict=True)) if out else (np.zeros(0, dtype=np.int64),) * 4
+
+
+def may_share(frame: pd.DataFrame) -> np.ndarray:
+    """Which pieces ``(minimizer, place, content)`` can share a string with another one of their minimizer.
+
+    A string of 50 bytes reaches at least 17 bytes beyond its minimizer on one
+    side, so two pieces that share one have the same 17 bytes there.
+    """
+    reach = (LENGTH - GRAM) // 2
+    ends = [(c[p - reach:p] if p >= reach else None, c[p + GRAM:p + GRAM + reach] if p + GRAM + reach <= len(c) else None)
+            for c, p in zip(frame["content"], frame["place"], strict=True)]
+    sides = pd.DataFrame(ends, columns=["left", "right"], dtype=object).assign(minimizer=frame["minimizer"].to_numpy())
+    left, right = (sides.duplicated(["minimizer", c], keep=False) & sides[c].notna() for c in ("left", "right"))
+    return (left | right).to_numpy()
 
 
 def earlier_ranges(owners: np.ndarray, texts: list[bytes]) -> list[tuple[int, int, int]]:
@@ -87,7 +101,7 @@ def _as_bytes(documents: DataFrame) -> DataFrame:
 
 
 def _shared_pieces(texts: DataFrame) -> DataFrame:
-    """``(doc_id, start, strings, minimizer, piece, content)`` where several documents have the minimizer."""
+    """``(doc_id, start, strings, minimizer, place, piece, content)`` where several documents have the minimizer."""
 
     def list_minimizers(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -101,7 +115,7 @@ def _shared_pieces(texts: DataFrame) -> DataFrame:
         sent: set[bytes] = set()
         for frame in frames:
             for doc_id, raw, shared in zip(frame["doc_id"], frame["raw"], frame["shared"], strict=True):
-                minimizer, low, high = pieces(raw)
+                minimizer, at, low, high = pieces(raw)
                 keep = np.isin(minimizer, shared)
                 content: list[bytes | None] = [raw[a:b + LENGTH - 1] for a, b in zip(low[keep], high[keep], strict=True)]
                 piece = [hashlib.blake2b(c, digest_size=16).digest() for c in content]
@@ -112,14 +126,21 @@ def _shared_pieces(texts: DataFrame) -> DataFrame:
                 if len(sent) > 500_000:
                     sent.clear()
                 yield pd.DataFrame({"doc_id": doc_id, "start": low[keep], "strings": high[keep] - low[keep],
-                                    "minimizer": minimizer[keep], "piece": piece, "content": content})
+                                    "minimizer": minimizer[keep], "place": at[keep] - low[keep], "piece": piece, "content": content})
 
     by_minimizer = Window.partitionBy("minimizer").orderBy("doc_id")
     shared = (texts.mapInPandas(list_minimizers, "minimizer long, doc_id long")
               .withColumn("other", F.coalesce(F.lag("doc_id").over(by_minimizer), F.lead("doc_id").over(by_minimizer)))
               .where("other is not null").groupBy("doc_id").agg(F.collect_list("minimizer").alias("shared")))
     return texts.join(shared, "doc_id").mapInPandas(
-        cut, "doc_id long, start long, strings long, minimizer long, piece binary, content binary")
+        cut, "doc_id long, start long, strings long, minimizer long, place long, piece binary, content binary")
+
+
+def _first_of_each(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row for each piece of a batch, with its least document, so that a common piece is not sent for every copy."""
+    for frame in frames:
+        grouped = frame.groupby(["minimizer", "piece"], sort=False, as_index=False)
+        yield grouped.agg({"place": "first", "doc_id": "min", "content": "first"})
 
 
 def _sorted_ranges(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -127,6 +148,7 @@ def _sorted_ranges(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     def ranges(frame: pd.DataFrame) -> pd.DataFrame:
         several = np.flatnonzero(frame["minimizer"].duplicated(keep=False))
+        several = several[may_share(frame.iloc[several])]
         earlier: list[list[dict[str, int]]] = [[] for _ in range(len(frame))]
         if len(several):
             texts = frame["content"].iloc[several].tolist()
@@ -164,8 +186,11 @@ def remove_repeated_text(documents: DataFrame) -> DataFrame:
     found = stored(_shared_pieces(alone))
 
     # One shuffle brings the copies of a piece together and all pieces of a minimizer into one task.
-    heads = (found.select("minimizer", "piece", "doc_id", "content").repartition("minimizer").groupBy("minimizer", "piece")
-             .agg(F.min("doc_id").alias("owner"), F.first("content", ignorenulls=True).alias("content")))
+    heads = (found.select("minimizer", "piece", "place", "doc_id", "content")
+             .mapInPandas(_first_of_each, "minimizer long, piece binary, place long, doc_id long, content binary")
+             .repartition("minimizer").groupBy("minimizer", "piece")
+             .agg(F.first("place").alias("place"), F.min("doc_id").alias("owner"),
+                  F.first("content", ignorenulls=True).alias("content")))
     known = (heads.sortWithinPartitions("minimizer")
              .mapInPandas(_sorted_ranges, "piece binary, owner long, earlier array<struct<low:long,high:long>>"))
     whole = F.array(F.struct(F.lit(0).cast("long").alias("low"), F.col("strings").alias("high")))
