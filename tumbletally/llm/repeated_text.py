@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -113,6 +114,8 @@ def _shared_pieces(texts: DataFrame) -> DataFrame:
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sent: set[bytes] = set()
+        columns = ["doc_id", "start", "strings", "minimizer", "place", "piece", "content"]
+        rows: list[tuple] = []
         for frame in frames:
             for doc_id, raw, shared in zip(frame["doc_id"], frame["raw"], frame["shared"], strict=True):
                 minimizer, at, low, high = pieces(raw)
@@ -125,8 +128,13 @@ def _shared_pieces(texts: DataFrame) -> DataFrame:
                     sent.add(digest)
                 if len(sent) > 500_000:
                     sent.clear()
-                yield pd.DataFrame({"doc_id": doc_id, "start": low[keep], "strings": high[keep] - low[keep],
-                                    "minimizer": minimizer[keep], "place": at[keep] - low[keep], "piece": piece, "content": content})
+                numbers = (x[keep].tolist() for x in (low, high - low, minimizer, at - low))
+                rows.extend(zip(repeat(doc_id), *numbers, piece, content))
+                if len(rows) >= 20_000:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+        if rows:
+            yield pd.DataFrame(rows, columns=columns)
 
     by_minimizer = Window.partitionBy("minimizer").orderBy("doc_id")
     shared = (texts.mapInPandas(list_minimizers, "minimizer long, doc_id long")
