@@ -4,7 +4,8 @@ Patterns with checks find e-mail and IP addresses, payment cards and phone
 numbers. Information-theoretic sanitisation then looks at the words around
 them: when a word's pointwise mutual information with an entity, over the whole
 corpus, reaches most of the entity's own information, the word reveals the
-entity and is masked with it. Everything is built from DataFrame functions.
+entity and is masked wherever it stands, also in texts that do not name the
+entity. Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
@@ -26,21 +27,23 @@ PATTERNS = {
 #: A character that every match of the kind holds.
 MARKS = {"email": "@", "ip": ".", "phone": "+"}
 KINDS = tuple(PATTERNS)
+#: Characters on either side of an entity in which words count as its company.
 WINDOW = 60
 #: Share of an entity's information that a term may carry.
 DISCLOSURE = 0.8
 #: Different surroundings in which a term must accompany an entity before it counts.
 LEAST_CONTEXTS = 3
 SPAN = "array<struct<start:int,end:int,value:string>>"
+WORD = r"(?<!\p{L})\p{L}{3,}+"
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: Column) -> Column:
     """Start, end (exclusive) and value of every match, in code points.
 
     The pieces between the matches and the matches themselves alternate, so
     their lengths add up to the positions.
     """
-    steps = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+    steps = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0)),
                        lambda gap, hit: F.struct(F.length(gap).alias("gap"), hit.alias("hit")))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found"))
     return F.aggregate(
@@ -90,7 +93,7 @@ def find_entities(documents: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     found = []
     for kind, pattern in PATTERNS.items():
-        every = matches(text, pattern)
+        every = matches(text, F.lit(pattern))
         if kind in MARKS:
             every = F.when(F.contains(text, F.lit(MARKS[kind])), every).otherwise(F.array().cast(SPAN))
         found.append(_valid(every, kind).alias(f"_{kind}"))
@@ -98,7 +101,7 @@ def find_entities(documents: DataFrame) -> DataFrame:
 
 
 def revealing_terms(found: DataFrame, disclosure: float = DISCLOSURE, least_contexts: int = LEAST_CONTEXTS) -> DataFrame:
-    """``(doc_id, text_key, start, end)`` of words that reveal an entity near them.
+    """``term``: the lower-case words that reveal an entity, each once.
 
     ``found`` comes from ``find_entities``. With N words in the corpus, a term t
     that occurs n(t) times and an entity e that is mentioned n(e) times, the
@@ -110,19 +113,14 @@ def revealing_terms(found: DataFrame, disclosure: float = DISCLOSURE, least_cont
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     entity = F.explode(F.concat(*(F.col(f"_{k}") for k in KINDS))).alias("entity")
     near = (found.where(" or ".join(f"size(_{k}) > 0" for k in KINDS))
-            .select("doc_id", F.xxhash64(text).alias("text_key"), text.alias("text"), entity)
+            .select(text.alias("text"), entity)
             .withColumn("from", F.greatest(F.lit(0), F.col("entity.start") - WINDOW))
-            .select("doc_id", "text_key", F.lower("entity.value").alias("value"), F.explode(F.array(
-                F.struct(F.col("from").alias("from"), F.substring(
-                    "text", F.col("from") + 1, F.col("entity.start") - F.col("from")).alias("part")),
-                F.struct(F.col("entity.end").alias("from"), F.substring(
-                    "text", F.col("entity.end") + 1, F.lit(WINDOW)).alias("part")))).alias("side")))
+            .select(F.lower("entity.value").alias("value"), F.explode(F.array(
+                F.substring("text", F.col("from") + 1, F.col("entity.start") - F.col("from")),
+                F.substring("text", F.col("entity.end") + 1, F.lit(WINDOW)))).alias("side")))
     # A word cut by the edge of the window is left out.
-    words = stored(near.select(
-        "doc_id", "text_key", "value", F.col("side.from").alias("from"), F.xxhash64("side.part").alias("context"),
-        F.explode(matches(F.col("side.part"), r"(?<![\p{L}])(?<!^)\p{L}{3,}+(?!$)")).alias("word"))
-        .select("doc_id", "text_key", "value", "context", F.lower("word.value").alias("term"),
-                (F.col("from") + F.col("word.start")).alias("start"), (F.col("from") + F.col("word.end")).alias("end")))
+    words = near.select("value", F.xxhash64("side").alias("context"), F.explode(F.regexp_extract_all(
+        "side", F.lit(rf"(?<!^){WORD}(?!$)"), F.lit(0))).alias("word")).withColumn("term", F.lower("word"))
     pairs = stored(words.groupBy("value", "term", "context").agg(F.count("*").alias("n"))
                    .groupBy("value", "term").agg(F.sum("n").alias("together"), F.count("*").alias("contexts"))
                    .where(F.col("contexts") >= least_contexts))
@@ -130,29 +128,39 @@ def revealing_terms(found: DataFrame, disclosure: float = DISCLOSURE, least_cont
     used = tokens.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("uses"))
     mentions = (found.select(entity).groupBy(F.lower("entity.value").alias("value")).agg(F.count("*").alias("mentions")))
     total = found.select(F.sum(F.length(text) / 6 + 1).alias("total"))
-    known = (pairs.join(used, "term").join(mentions, "value").crossJoin(F.broadcast(total))
-             .where(F.log(F.col("total") * F.col("together") / (F.col("uses") * F.col("mentions")))
-                    >= disclosure * F.log(F.col("total") / F.col("mentions")))
-             .select("value", "term"))
-    return words.join(known, ["value", "term"]).select("doc_id", "text_key", "start", "end").distinct()
+    return (pairs.join(used, "term").join(mentions, "value").crossJoin(F.broadcast(total))
+            .where(F.log(F.col("total") * F.col("together") / (F.col("uses") * F.col("mentions")))
+                   >= disclosure * F.log(F.col("total") / F.col("mentions")))
+            .select("term").distinct())
+
+
+def words_to_mask(found: DataFrame, terms: DataFrame) -> DataFrame:
+    """``(doc_id, text_key, words)``: the words of each text, as written, that are among ``terms``.
+
+    Texts without any are left out.
+    """
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    written = found.select("doc_id", F.xxhash64(text).alias("text_key"), F.explode(F.array_distinct(
+        F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))).alias("word")).withColumn("term", F.lower("word"))
+    return written.join(terms, "term", "left_semi").groupBy("doc_id", "text_key").agg(F.collect_set("word").alias("words"))
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """Every document with ``base`` and ``spans``: arrays of ``(kind, start, end)``.
 
-    ``base`` holds the checked matches by kind and start; ``spans`` adds the
-    revealing terms as kind ``term``. A row with a null ``doc_id`` gets no terms.
+    ``base`` holds the checked matches by kind and start; ``spans`` adds every
+    place of a revealing term, in any document, as kind ``term``.
     """
-    key = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    found = stored(find_entities(documents).withColumn("_own_key", key))
-    terms = (revealing_terms(found).groupBy("doc_id", "text_key")
-             .agg(F.array_sort(F.collect_list(F.struct(F.lit("term").alias("kind"), "start", "end"))).alias("_terms"))
-             .withColumnsRenamed({"doc_id": "_doc", "text_key": "_key"}))
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    found = stored(find_entities(documents).withColumn("_own_key", F.xxhash64(text)))
+    hits = words_to_mask(found, stored(revealing_terms(found))).toDF("_doc", "_key", "_words")
     base = F.concat(*(_named(f"_{k}", k) for k in KINDS))
-    return (found.join(terms, (F.col("doc_id") == F.col("_doc")) & (F.col("_own_key") == F.col("_key")), "left")
-            .select(*documents.columns, base.alias("base"),
-                    F.concat(base, F.coalesce("_terms", F.array().cast("array<struct<kind:string,start:int,end:int>>")))
-                    .alias("spans")))
+    # The words are letters only, so they need no escapes in a pattern.
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join("_words", "|"), F.lit(r")(?!\p{L})"))
+    terms = F.when(F.col("_words").isNotNull(), matches(text, pattern)).otherwise(F.array().cast(SPAN))
+    return (found.join(hits, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_own_key") == F.col("_key")), "left")
+            .withColumn("_term", terms)
+            .select(*documents.columns, base.alias("base"), F.concat(base, _named("_term", "term")).alias("spans")))
 
 
 def digest(spans: str) -> Column:
@@ -163,11 +171,11 @@ def digest(spans: str) -> Column:
 def mask_personal_data(documents: DataFrame) -> DataFrame:
     """The documents with every span replaced by its kind in brackets; columns unchanged.
 
-    Of overlapping spans the one that starts first names the gap.
+    Of overlapping spans the one that starts first, or else the longest, names the gap.
     """
     found = find_personal_data(documents.withColumnsRenamed({c: f"in_{c}" for c in ("base", "spans")}))
     text = F.col("text").cast("string")
-    ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], -s["end"], s["end"], s["kind"])))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     masked = F.aggregate(
         ordered, start,
