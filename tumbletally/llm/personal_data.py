@@ -124,10 +124,11 @@ def revealing_terms(found: DataFrame, disclosure: float = DISCLOSURE, least_cont
     pairs = stored(words.groupBy("value", "term", "context").agg(F.count("*").alias("n"))
                    .groupBy("value", "term").agg(F.sum("n").alias("together"), F.count("*").alias("contexts"))
                    .where(F.col("contexts") >= least_contexts))
-    tokens = found.select(F.explode(F.split(F.lower(text), r"[^\p{L}]+")).alias("term"))
+    split = F.array_remove(F.split(F.lower(text), r"[^\p{L}]+"), "")
+    tokens = found.select(F.explode(split).alias("term"))
     used = tokens.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("uses"))
     mentions = (found.select(entity).groupBy(F.lower("entity.value").alias("value")).agg(F.count("*").alias("mentions")))
-    total = found.select(F.sum(F.length(text) / 6 + 1).alias("total"))
+    total = found.select(F.sum(F.size(split)).alias("total"))
     return (pairs.join(used, "term").join(mentions, "value").crossJoin(F.broadcast(total))
             .where(F.log(F.col("total") * F.col("together") / (F.col("uses") * F.col("mentions")))
                    >= disclosure * F.log(F.col("total") / F.col("mentions")))
