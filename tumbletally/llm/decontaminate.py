@@ -4,7 +4,8 @@ A passage of m characters that occurs with at most e edits shares at least
 m - q + 1 - q * e of its q-grams with the document, all within e + 1
 neighbouring diagonals (document position minus passage position). Shared
 q-grams are counted in overlapping bands of diagonals; bands that reach the
-bound are verified by banded alignment.
+bound are verified by banded alignment. Short passages use shorter q-grams, so
+that the bound is one or more for all.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Q = 8
-EDIT_RATE = 0.05
+EDIT_RATE = 0.1
 _TABLE_BITS = 20
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -31,16 +32,25 @@ def folded(text: str | None) -> np.ndarray:
     return out
 
 
-def grams(chars: np.ndarray) -> np.ndarray:
-    """The q-gram at each position as a 64-bit number."""
-    return np.ndarray((max(0, len(chars) - Q + 1),), dtype="<u8", buffer=np.ascontiguousarray(chars), strides=(1,)) \
-        if len(chars) >= Q else np.zeros(0, dtype="<u8")
+def grams(chars: np.ndarray, q: int = Q) -> np.ndarray:
+    """The q-gram at each position as a 64-bit number, for ``q`` up to eight."""
+    if len(chars) < q:
+        return np.zeros(0, dtype="<u8")
+    padded = np.concatenate([chars, np.zeros(Q - q, dtype=np.uint8)])
+    whole = np.ndarray((len(chars) - q + 1,), dtype="<u8", buffer=padded, strides=(1,))
+    return whole if q == Q else whole & np.uint64(2 ** (8 * q) - 1)
 
 
-def align(passage: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple[int, int]:
+def gram_length(size: int, edit_rate: float) -> int:
+    """The longest q-gram, up to eight, that a passage of ``size`` characters keeps through all its edits."""
+    return min(Q, max(1, size // (int(edit_rate * size) + 1))) if size >= Q else Q
+
+
+def align(passage: np.ndarray, text: np.ndarray, low: int, high: int, most: int) -> tuple[int, int]:
     """Fewest edits that turn the passage into a part of the text, and where that part ends.
 
-    Only diagonals from ``low`` to ``high`` are followed.
+    Only diagonals from ``low`` to ``high`` are followed. Where more than
+    ``most`` edits are needed, some number above ``most`` comes back.
     """
     steps = np.arange(high - low + 1)
     padded = np.full(len(passage) + len(steps) + 1, 256, dtype=np.int64)
@@ -52,20 +62,23 @@ def align(passage: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple[i
         moved = cost + (padded[i:i + len(steps)] != c)
         moved[:-1] = np.minimum(moved[:-1], cost[1:] + 1)
         cost = np.minimum.accumulate(moved - steps) + steps
+        if i % 8 == 7 and cost.min() > most:  # further characters never lower the least cost
+            break
     best = int(cost.argmin())
     return int(cost[best]), len(passage) + low + best
 
 
 class PassageIndex:
-    """q-grams of a block of passages with their positions."""
+    """q-grams of a block of passages, given by ``folded``, with their positions."""
 
-    def __init__(self, ids: list[int], texts: list[str | None], edit_rate: float = EDIT_RATE) -> None:
+    def __init__(self, ids: list[int], passages: list[np.ndarray], edit_rate: float = EDIT_RATE, q: int = Q) -> None:
         self.ids = ids
-        self.chars = [folded(t) for t in texts]
+        self.chars = passages
+        self.q = q
         self.edits = np.array([int(edit_rate * len(c)) for c in self.chars], dtype=np.int64)
         sizes = np.array([len(c) for c in self.chars], dtype=np.int64)
-        self.least = np.maximum(1, sizes - Q + 1 - Q * self.edits)
-        every = [grams(c) for c in self.chars]
+        self.least = np.maximum(1, sizes - q + 1 - q * self.edits)
+        every = [grams(c, q) for c in self.chars]
         keys = np.concatenate([*every, np.zeros(0, dtype="<u8")])
         order = np.argsort(keys, kind="stable")
         self.keys, self.first, self.count = np.unique(keys[order], return_index=True, return_counts=True)
@@ -75,14 +88,13 @@ class PassageIndex:
         self.table[(self.keys * _SPREAD) >> np.uint64(64 - _TABLE_BITS)] = True
         self.short = [(k, c.tobytes()) for k, c in enumerate(self.chars) if 0 < len(c) < Q]
 
-    def find(self, text: str | None) -> list[tuple[int, int, int, int]]:
-        """``(passage id, start, end, edits)`` of each passage in a text, at its best place."""
-        chars = folded(text)
+    def find(self, chars: np.ndarray) -> list[tuple[int, int, int, int]]:
+        """``(passage id, start, end, edits)`` of each passage in a folded text, at its best place."""
         found = []
         if self.short:
             raw = chars.tobytes()
             found = [(self.ids[k], raw.find(c), raw.find(c) + len(c), 0) for k, c in self.short if c in raw]
-        own = grams(chars)
+        own = grams(chars, self.q)
         if not len(own) or not len(self.keys):
             return found
         where = np.flatnonzero(self.table[(own * _SPREAD) >> np.uint64(64 - _TABLE_BITS)])
@@ -103,9 +115,9 @@ class PassageIndex:
             k, band_no = int(key >> 40), int(key % 2**40 - 2**39)
             width, passage = int(self.edits[k]) + 1, self.chars[k]
             low = band_no * width
-            edits, end = align(passage, chars, low, low + 2 * width - 1)
+            edits, end = align(passage, chars, low, low + 2 * width - 1, width - 1)
             if edits < width and (k not in best or edits < best[k][0]):
-                back, length = align(passage[::-1], chars[:end][::-1], 0, width)
+                back, length = align(passage[::-1], chars[:end][::-1], 0, width, edits)
                 best[k] = (edits, end - length if back == edits else end - len(passage), end)
         return found + [(self.ids[k], max(0, s), e, d) for k, (d, s, e) in sorted(best.items())]
 
@@ -130,12 +142,15 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, edit_rate: float =
     out = documents.sparkSession.createDataFrame([], schema)
     for block in range(blocks):
         part = wanted.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toPandas().sort_values(["item_id", "text"])
-        index = PassageIndex(part["item_id"].tolist(), part["text"].tolist(), edit_rate)
+        groups: dict[int, list[tuple[int, np.ndarray]]] = {}
+        for item, chars in zip(part["item_id"].tolist(), map(folded, part["text"]), strict=True):
+            groups.setdefault(gram_length(len(chars), edit_rate), []).append((item, chars))
+        indexes = [PassageIndex([i for i, _ in g], [c for _, c in g], edit_rate, q) for q, g in groups.items()]
 
-        def find(frames: Iterator[pd.DataFrame], index: PassageIndex = index) -> Iterator[pd.DataFrame]:
+        def find(frames: Iterator[pd.DataFrame], indexes: list[PassageIndex] = indexes) -> Iterator[pd.DataFrame]:
             for frame in frames:
                 hits = [(d, i, s, e, n, 1 - n / max(1, e - s)) for d, t in zip(frame["doc_id"], frame["text"], strict=True)
-                        for i, s, e, n in index.find(t)]
+                        for chars in [folded(t)] for index in indexes for i, s, e, n in index.find(chars)]
                 yield pd.DataFrame(hits, columns=["doc_id", "item_id", "start", "end", "edits", "similarity"])
 
         out = texts.mapInPandas(find, schema) if blocks == 1 else out.union(texts.mapInPandas(find, schema))
