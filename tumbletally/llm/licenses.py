@@ -119,7 +119,6 @@ def build_rules() -> list[Rule]:
 
 RULES = build_rules()
 KEYWORDS = sorted({r.keyword for r in RULES})
-GATE = re.compile("|".join(re.escape(k).replace(r"\ ", r"\s+") for k in KEYWORDS))
 # Every license keyword of a text stands near one of these words.
 HINT = re.compile(r"licen[sc]e|cc0|rights|domain|proprietary|permission|redistribut|affero|creative\s+commons|unlicense")
 
@@ -138,8 +137,8 @@ def detect(lowered: str) -> list[tuple[int, int, str, int]]:
     """
     if not HINT.search(lowered):
         return []
-    present = {re.sub(r"\s+", " ", m) for m in GATE.findall(lowered)}
-    present |= {k for k in KEYWORDS if k not in present and k in lowered}
+    spaced = " ".join(lowered.split())
+    present = {k for k in KEYWORDS if k in spaced}
     kept: list[tuple[int, int, str, int]] = []
     for rule in RULES:
         if rule.keyword in present:
