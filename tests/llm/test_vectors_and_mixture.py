@@ -24,6 +24,16 @@ def test_search_equals_brute_force(spark):
     assert top_inner_products(vectors.limit(0), vectors).count() == 0
 
 
+def test_repeated_rows_take_one_place(spark):
+    """A vector stored six times, also as a query, leaves room for the other neighbours."""
+    rows = [(1, [9.0, 0.0])] * 6 + [(i, [float(i % 7), 1.0]) for i in range(2, 40)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    wanted = {own: sorted({(-int(65536 * np.dot(v, dict(rows)[own])), i) for i, v in rows if i != own})[:5] for own in (1, 2)}
+    for shard_rows in (100, 12):
+        got = top_inner_products(vectors, vectors.where("vec_id <= 2"), shard_rows=shard_rows).collect()
+        assert {own: sorted((-r["score"], r["vec_id"]) for r in got if r["query_id"] == own) for own in (1, 2)} == wanted
+
+
 def test_mixture_meets_its_targets(spark):
     sizes = {"a": 3000, "b": 40, "c": 2000, None: 900, "d": 0}
     rows = [(f"{s}{i}", "w " * (n // 10), s) for s, n in sizes.items() for i in range(10)] + [("x", None, "a")]

@@ -50,7 +50,7 @@ def build(vectors: np.ndarray, rows: np.ndarray | None = None) -> Node:
 
 def search(tree: Node, vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, own: int, k: int,
            least: float = -np.inf) -> list[tuple[int, int]]:
-    """The tree's best rows that score ``least`` or more: at most ``k`` sorted pairs ``(-score, id)``."""
+    """The tree's best rows that score ``least`` or more: at most ``k`` sorted pairs ``(-score, id)``, each once."""
     best: list[tuple[int, int]] = []
     size = float(np.linalg.norm(query))
     bound = lambda node: float(query @ node.centre) + size * node.radius
@@ -66,7 +66,7 @@ def search(tree: Node, vectors: np.ndarray, ids: np.ndarray, query: np.ndarray,
         scores = vectors[node.rows] @ query
         found = [(-int(scores[j]), int(ids[node.rows[j]])) for j in np.flatnonzero(scores >= least)
                  if ids[node.rows[j]] != own]
-        best = sorted(best + found)[:k]
+        best = sorted({*best, *found})[:k]
         if len(best) == k:
             least = max(least, -best[-1][0])
     return best
@@ -117,7 +117,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, scale
     first = stored(searched(rows.where("shard = 0"), asked.withColumn("shard", F.lit(0).cast("long"))
                             .withColumn("least", F.lit(None).cast("double"))))
     reached = first.groupBy("query_id").agg(
-        F.when(F.count("*") >= k, F.min("score")).cast("double").alias("least")).withColumnRenamed("query_id", "vec_id")
+        F.when(F.count_distinct("vec_id", "score") >= k, F.min("score")).cast("double").alias("least")).withColumnRenamed("query_id", "vec_id")
     others = (asked.where("shards > 1").join(reached, "vec_id", "left")
               .withColumn("shard", F.explode(F.sequence(F.lit(1).cast("long"), F.col("shards") - 1))))
     found = first.union(searched(rows.where("shard > 0"), others)).distinct()
