@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tumbletally.llm.mixture import mix_sources
 from tumbletally.llm.near_duplicates import near_duplicate_classes
 from tumbletally.llm.page_text import extract_main_text
 from tumbletally.llm.personal_data import KINDS, count_kind, digest, find_personal_data
+from tumbletally.llm.pieces import decode_pieces, encode_pieces, read_model
 from tumbletally.llm.repeated_text import remove_repeated_text
 
 
@@ -79,3 +82,16 @@ def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document an earlier one already holds, and a checksum of the rest."""
     return remove_repeated_text(read(spark, tables_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_pieces(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Checksums of every document's piece ids and of the text they decode to.
+
+    The model is a SentencePiece file, by default the 32,000-piece one in ``TOKENIZER_DIR``.
+    """
+    model = read_model(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = encode_pieces(read(spark, tables_dir, "documents"), model)
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(decode_pieces("ids", model), 256).alias("decoded_sha256"), "n_bytes")
