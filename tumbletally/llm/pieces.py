@@ -140,15 +140,16 @@ def encode_pieces(documents: DataFrame, model: bytes) -> DataFrame:
                                     "starts": [s for _, s in pieces],
                                     "n_bytes": [len(t.encode("utf-8", "surrogatepass")) for t in texts]})
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", F.col("text").cast("string").alias("text")).mapInPandas(
-        run, f"doc_id {kind}, ids array<int>, starts array<int>, n_bytes long")
+    # An integer column that holds a null loses digits in pandas, so the id travels as text.
+    texts = documents.select(F.col("doc_id").cast("string"), F.col("text").cast("string").alias("text"))
+    pieces = texts.mapInPandas(run, "doc_id string, ids array<int>, starts array<int>, n_bytes long")
+    return pieces.withColumn("doc_id", F.col("doc_id").cast(documents.schema["doc_id"].dataType))
 
 
 def piece_spans(encoded: DataFrame) -> DataFrame:
     """One row for each piece: ``doc_id, position, id, start, end``, in bytes of the original text."""
     ends = F.concat(F.slice("starts", 2, F.greatest(F.size("starts") - 1, F.lit(0))), F.array(F.col("n_bytes").cast("int")))
-    return encoded.select("doc_id", F.posexplode(F.arrays_zip("ids", "starts", ends.alias("ends")))).select(
+    return encoded.where("size(ids) > 0").select("doc_id", F.posexplode(F.arrays_zip("ids", "starts", ends.alias("ends")))).select(
         "doc_id", F.col("pos").alias("position"), F.col("col.ids").alias("id"), F.col("col.starts").alias("start"),
         F.col("col.ends").alias("end"))
 
