@@ -26,15 +26,19 @@ from tumbletally.schemas import HUB_MESSAGES, PAYLOAD, WINDOW_SUMS
 from tumbletally.session import job_dir
 from tumbletally.sources.collection import DocumentCollection
 from tumbletally.sources.tables import table_path
-from tumbletally.streaming import jobs
+from tumbletally.streaming import jobs, remembered
 
 
-def hub_stream_source(tables_dir: str) -> str:
-    """A pattern the file stream source can watch that matches the hub table."""
-    path = table_path(tables_dir, "hub_messages")
+def watched(path: str) -> str:
+    """A pattern that matches ``path``, as the file stream source watches folders and patterns but no single file."""
     return path[:-1] + "[" + path[-1] + "]"
 
 
+def hub_stream_source(tables_dir: str) -> str:
+    """The hub table as a stream source."""
+    return watched(table_path(tables_dir, "hub_messages"))
+
+
 def stream_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
     """Folder of a streaming job over one source, the same in every run."""
     return f"{job_dir(spark, name)}/{zlib.crc32(tables_dir.rstrip('/').encode()):08x}"
@@ -182,3 +186,30 @@ def watermark_drops(spark: SparkSession, tables_dir: str, emitted: DataFrame) ->
         F.min("enqueued_at").alias("first_arrival"), F.max("enqueued_at").alias("last_arrival"),
         F.min(arrival_ms("enqueued_at") - F.col("dt")).alias("min_delay_ms"))
     return per_payload.join(emitted.select(*PAYLOAD), PAYLOAD, "left_anti")
+
+
+def live_window_sums(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the hub into window sums that show with a window's first message and are corrected by later ones."""
+    run = stream_dir(spark, "live_window_sums", tables_dir)
+    hub = jobs.read_hub_stream(spark, hub_stream_source(tables_dir), max_files_per_trigger=max_files_per_trigger)
+    jobs.run_to_end(remembered.start_live_sums(hub, f"{run}/tables", f"{run}/checkpoint", available_now=True))
+    return remembered.read_live_sums(spark, f"{run}/tables")
+
+
+def stream_window_sums_clamp_late(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the hub into window sums that close after a minute; a later message counts in the
+    window of its arrival minus that minute."""
+    run = stream_dir(spark, "stream_window_sums_clamp_late", tables_dir)
+    hub = jobs.read_hub_stream(spark, hub_stream_source(tables_dir), max_files_per_trigger=max_files_per_trigger)
+    jobs.run_to_end(remembered.start_clamped_sums(hub, f"{run}/tables", f"{run}/checkpoint", available_now=True))
+    return remembered.read_clamped_sums(spark, f"{run}/tables")
+
+
+def stream_lost_messages(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the send log and the hub side by side and report the logged messages that did not
+    reach the hub within 30 minutes of being sent."""
+    run = stream_dir(spark, "stream_lost_messages", tables_dir)
+    hub = jobs.read_hub_stream(spark, hub_stream_source(tables_dir), max_files_per_trigger=max_files_per_trigger)
+    log = jobs.read_log_stream(spark, watched(table_path(tables_dir, "send_log")), max_files_per_trigger)
+    jobs.run_to_end(remembered.start_loss_alerts(log, hub, f"{run}/tables", f"{run}/checkpoint", available_now=True))
+    return remembered.read_loss_alerts(spark, f"{run}/tables", ended=True)

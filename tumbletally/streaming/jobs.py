@@ -32,7 +32,7 @@ from pyspark.sql.utils import AnalysisException
 from tumbletally.functions.timecols import floor_div, utc_text
 from tumbletally.operators.messages import DELIVERY, arrival_ms, parse_messages
 from tumbletally.operators.windows import LATE_TOLERANCE_MS
-from tumbletally.schemas import HUB_MESSAGES, MESSAGE, PAYLOAD, QUARANTINE
+from tumbletally.schemas import HUB_MESSAGES, MESSAGE, PAYLOAD, QUARANTINE, SEND_LOG
 
 WATERMARK = "30 minutes"
 WINDOW = "5 seconds"
@@ -57,6 +57,14 @@ def read_hub_streams(spark: SparkSession, sources: list[str], file_format: str =
     return out
 
 
+def read_log_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Watch ``source`` for send-log files."""
+    reader = spark.readStream.schema(SEND_LOG).format("parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(source)
+
+
 def valid_stream(hub: DataFrame) -> DataFrame:
     """Valid messages of a hub stream: delivery columns, the six fields and ``event_time``."""
     parsed = parse_messages(hub)
