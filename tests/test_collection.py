@@ -1,6 +1,6 @@
 """The document collection and the reports over it."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from golden import send_log
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tumbletally.operators import documents, reconcile, truth
 from tumbletally.schemas import RESULT_DOCS
 from tumbletally.sources.collection import DocumentCollection
+from tumbletally.sources.stored_report import StoredReport
 
 W = datetime(2026, 3, 2, 8, 0, 0)
 
@@ -171,3 +172,60 @@ def test_report_order_is_device_category_window(spark):
     report = reconcile.sort_report(reconcile.reconciliation_report(spark.createDataFrame(rows, RESULT_DOCS))).collect()
     assert [(r["device_id"], r["category"], r["window_time"].second) for r in report] == [
         ("a", "x", 30), ("a", "y", 20), ("b", "x", 5), ("b", "x", 10)]
+
+
+def test_cleaning_merges_small_files_and_keeps_readers_going(spark, scratch, docs):
+    collection = DocumentCollection(spark, f"{scratch}/c").create()
+    for n in range(len(DOCS)):
+        collection.insert(docs.where(F.col("doc_id") == str(n + 1)), write_id=f"w{n}")
+    began_before = collection.read()
+    files = len(began_before.inputFiles())
+    collection.clean()
+    assert len(collection.read().inputFiles()) > files  # merged ones are still there for earlier readers
+    assert sorted(began_before.collect()) == sorted(collection.read().collect()) == sorted(docs.collect())
+    assert collection.remove_replaced() == 0  # replaced too recently
+    assert collection.remove_replaced(keep=timedelta(0)) == files - 1  # the only send-time document had nothing to merge with
+    assert len(collection.read().inputFiles()) == 3  # one for each kind of document
+    turn = collection._current()[0]
+    collection.clean()
+    assert collection._current()[0] == turn
+    collection.insert(docs.where("doc_id = '1'"), write_id="w0")  # a late retry of a merged insert
+    collection.insert(docs.where("doc_id = '2'"), write_id="after")
+    assert sorted(r["doc_id"] for r in collection.read().collect()) == ["1", "2", "2", *"3456789"]
+    DocumentCollection(spark, f"{scratch}/c").overwrite(docs.limit(0))
+    assert collection.read().count() == 0
+    assert DocumentCollection(spark, f"{scratch}/c").remove_replaced(keep=timedelta(0)) == 0  # others' files stay
+
+
+def test_a_reader_of_one_device_skips_most_of_a_cleaned_collection(spark, scratch):
+    rows = [doc(f"{n}-{k}", f"2026-03-02 08:{n % 60:02d}:05", f"dev-{k:02d}", dev=(n, 1.0)) for n in range(60) for k in range(20)]
+    collection = DocumentCollection(spark, f"{scratch}/c").create()
+    for n in range(4):
+        collection.insert(spark.createDataFrame(rows[n::4], RESULT_DOCS))
+
+    def files_with(device):
+        read = collection._rows("devicetime").where(F.col("di") == device)
+        return read.select("_metadata.file_path").distinct().count(), read.count()
+
+    assert files_with("dev-07")[1] == 60
+    collection.clean(file_bytes=20_000)
+    held, found = files_with("dev-07")
+    everything = collection._rows("devicetime").select("_metadata.file_path").distinct().count()
+    assert found == 60 and everything >= 3 and held <= 2
+
+
+def test_a_refreshed_report_equals_a_new_one(spark, scratch, docs):
+    report, old = StoredReport(spark, scratch), docs.where("doc_id in ('1', '3', '4', '6', '8', '9')")
+    report.store(old)
+    changes = report.refresh(docs, docs.where("doc_id in ('2', '5', '7')")).collect()
+    assert sorted((r["window_time"].second, r["outcome_before"], r["outcome_after"]) for r in changes) == [
+        (5, "missing", "match"), (10, "match", "match"), (15, None, "missing")]
+
+    def content(df):
+        return sorted(map(repr, df.collect()))
+
+    assert content(report.read()) == content(reconcile.reconciliation_report(docs))
+    assert report.refresh(docs, docs.limit(0)).count() == 0
+    worse = spark.createDataFrame([doc("10", "2026-03-02T08:00:05Z", down=(11, 1.5, 1))], RESULT_DOCS)
+    assert [r["outcome_after"] for r in report.refresh(docs.union(worse), worse).collect()] == ["mismatch"]
+    assert content(report.read()) == content(reconcile.reconciliation_report(docs.union(worse)))

@@ -25,26 +25,27 @@ from tumbletally.schemas import PAYLOAD, REPORT_KEY
 # --- comparison over result documents -------------------------------------------------
 
 
-def _key(docs: DataFrame) -> list[Column]:
+def report_key() -> list[Column]:
+    """The report's key of a document."""
     return [normalize_window_time("wt").alias("window_time"), F.col("di").alias("device_id"),
             F.col("c").alias("category")]
 
 
 def devicetime_side(docs: DataFrame) -> DataFrame:
     return filter_document_kind(docs, "devicetime").select(
-        *_key(docs), F.col("sm1_inject_devicetime").alias("m1_sum_inject_devicetime"),
+        *report_key(), F.col("sm1_inject_devicetime").alias("m1_sum_inject_devicetime"),
         F.col("sm2_inject_devicetime").alias("m2_sum_inject_devicetime"))
 
 
 def sendtime_side(docs: DataFrame) -> DataFrame:
     return filter_document_kind(docs, "sendtime").select(
-        *_key(docs), F.col("sm1_inject_sendtime").alias("m1_sum_inject_sendtime"),
+        *report_key(), F.col("sm1_inject_sendtime").alias("m1_sum_inject_sendtime"),
         F.col("sm2_inject_sendtime").alias("m2_sum_inject_sendtime"))
 
 
 def downstream_side(docs: DataFrame) -> DataFrame:
     return filter_document_kind(docs, "downstream").select(
-        *_key(docs), F.col("sm1").alias("m1_sum_downstream"), F.col("sm2").alias("m2_sum_downstream"),
+        *report_key(), F.col("sm1").alias("m1_sum_downstream"), F.col("sm2").alias("m2_sum_downstream"),
         F.col("nbevents").alias("nbevents_downstream"))
 
 

@@ -8,12 +8,21 @@ and the folder holding the tables and returns a DataFrame.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tumbletally.functions.timecols import utc_instant
 from tumbletally.operators import documents, reconcile, run_trace, truth
 from tumbletally.plans.common import result_docs, run_log, send_log
 from tumbletally.session import job_dir, run_dir
+from tumbletally.sources.batch_table import hour_of
 from tumbletally.sources.collection import DocumentCollection
+from tumbletally.sources.stored_report import StoredReport
+
+# The first refresh of the day's report covers what was written after this time.
+SHIFT_END = datetime(2026, 3, 2, 11, tzinfo=timezone.utc)
 
 # A caller's query over the collection, registered as the view ``c``: what each day holds.
 DOCUMENTS_PER_DAY = """
@@ -92,11 +101,11 @@ def truncate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_truth_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge fresh truth from the send log into the collection, replacing
-    matching truth documents, and write the merged collection to the job's
-    folder; return it."""
+    matching truth documents and leaving downstream ones untouched; return the
+    collection."""
     fresh = documents.truth_documents(truth.sender_truth(send_log(spark, tables_dir)))
-    collection = DocumentCollection(spark, f"{job_dir(spark, 'upsert_truth_documents')}/collection")
-    collection.overwrite(documents.merge_truth(result_docs(spark, tables_dir), fresh))
+    collection = _copy(spark, tables_dir, "upsert_truth_documents")
+    collection.upsert_truth(fresh)
     return collection.read()
 
 
@@ -121,6 +130,32 @@ def backfill_downstream_documents(spark: SparkSession, tables_dir: str) -> DataF
     return collection.read()
 
 
+def refresh_reconciliation_report(spark: SparkSession, tables_dir: str, since: datetime = SHIFT_END) -> DataFrame:
+    """Bring the report over the documents written until ``since`` up to date
+    with the later ones, and tell how the outcome of each window they touch changed."""
+    docs = result_docs(spark, tables_dir)
+    new = utc_instant("written_at", docs.schema["written_at"].dataType) > F.timestamp_millis(F.lit(int(since.timestamp() * 1000)))
+    run = run_dir(spark, "refresh_reconciliation_report")
+    collection, report = DocumentCollection(spark, f"{run}/collection").create(), StoredReport(spark, f"{run}/report")
+    collection.insert(docs.where(~new))
+    report.store(collection.read())
+    write_id = collection.insert(docs.where(new))
+    return report.refresh(collection.read(), collection.read_write(write_id))
+
+
+def clean_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill a collection with one insert for each hour of writing, merge the small files
+    that these leave, delete what was merged, and return the documents."""
+    docs = result_docs(spark, tables_dir)
+    collection = DocumentCollection(spark, f"{run_dir(spark, 'clean_collection')}/collection").create()
+    hour = hour_of(F.unix_millis("written_at"))
+    for row in docs.select(hour.alias("hour")).distinct().orderBy("hour").collect():
+        collection.insert(docs.where(hour.eqNullSafe(row["hour"])))
+    collection.clean()
+    collection.remove_replaced(keep=timedelta(0))  # nobody else has read this collection yet
+    return collection.read()
+
+
 def _copy(spark: SparkSession, tables_dir: str, job: str) -> DocumentCollection:
     """A writable collection in a new folder of the job, loaded with the input documents."""
     collection = DocumentCollection(spark, f"{run_dir(spark, job)}/collection")

@@ -4,8 +4,10 @@ The documents are a Parquet table partitioned by version, kind and write. Each
 kind has one current version, which ``<root>/current`` names. Replacing
 documents writes a new version first and then names it in a single file, so a
 job that dies on the way leaves the collection as it was, and a reader keeps
-the documents it started with. Superseded versions stay until someone removes
-their folders.
+the documents it started with. Cleaning merges the small files of many inserts
+in the same way: it writes them again as a version beside the current one, then
+names in one file what that version takes the place of. Replaced folders stay
+for the readers that began before, until ``remove_replaced`` deletes them.
 
 Truth and downstream writers never touch each other's files, and each insert
 lands in a folder of its own, so a retried one replaces its own output instead
@@ -15,7 +17,10 @@ explicit, so an empty collection still reads with its columns.
 
 from __future__ import annotations
 
+import math
 import uuid
+from dataclasses import dataclass, field
+from datetime import datetime, timedelta, timezone
 from functools import reduce
 from operator import or_
 
@@ -35,7 +40,19 @@ CHECKPOINTS = "checkpoints"
 
 _STORED = T.StructType(RESULT_DOCS.fields + [T.StructField(c, T.StringType()) for c in ("version", "kind", "write")])
 _CURRENT = T.StructType([T.StructField("turn", T.LongType()), T.StructField("part", T.StringType()),
-                         T.StructField("version", T.StringType())])
+                         T.StructField("version", T.StringType()), T.StructField("merged", T.ArrayType(T.StringType())),
+                         T.StructField("at", T.TimestampType())])
+#: Cleaning merges files smaller than half of this and writes files of about this size.
+FILE_BYTES = 128 * 1024 * 1024
+
+
+@dataclass
+class _Part:
+    """What the collection holds of one kind: its versions without the writes merged into later ones."""
+
+    versions: list[str] = field(default_factory=lambda: ["0"])
+    merged: dict[str, datetime | None] = field(default_factory=dict)
+    replaced: dict[str, datetime | None] = field(default_factory=dict)
 
 
 class DocumentCollection:
@@ -45,6 +62,7 @@ class DocumentCollection:
         self.spark = spark
         self.root = root.rstrip("/")
         self.table = f"{self.root}/documents"
+        self._own_writes: set[str] = set()
 
     # --- reading -----------------------------------------------------------------------
 
@@ -83,11 +101,15 @@ class DocumentCollection:
         """Insert documents; existing ones stay untouched, as in a plain insert.
 
         Rerunning with the same ``write_id`` replaces that write's documents
-        instead of adding them again. Returns the write id.
+        instead of adding them again; once cleaning has merged them, they stay
+        as they are. Returns the write id.
         """
         write_id = write_id or uuid.uuid4().hex
-        _, versions = self._current()
-        version = F.create_map(*[F.lit(x) for kind in STORED_KINDS for x in (kind, versions[kind])])[F.col("kind")]
+        _, parts = self._current()
+        if any(write_id in part.merged for part in parts.values()):
+            return write_id
+        self._own_writes.add(write_id)
+        version = F.create_map(*[F.lit(x) for kind in STORED_KINDS for x in (kind, parts[kind].versions[0])])[F.col("kind")]
         self._write(self._stored(docs, write_id).withColumn("version", version))
         return write_id
 
@@ -106,7 +128,7 @@ class DocumentCollection:
 
     def generation(self) -> str:
         """Changes with every truncate."""
-        return self._current()[1][CHECKPOINTS]
+        return self._current()[1][CHECKPOINTS].versions[0]
 
     def stream_checkpoint(self, name: str) -> str:
         """Checkpoint folder for a stream writing into this collection; a
@@ -130,34 +152,90 @@ class DocumentCollection:
         """Keep only the latest document per kind, window, device and category."""
         self.overwrite(latest_per_key(self.read()))
 
+    def clean(self, file_bytes: int = FILE_BYTES) -> None:
+        """Merge small files into files of about ``file_bytes``, sorted by device and window.
+
+        No document changes, and inserts may go on meanwhile. A kind with
+        fewer than two small files is left as it is, so a second cleaning
+        does nothing. Sorted files and Bloom filters let a reader of one
+        device skip most of the data.
+        """
+        turn, parts = self._current()
+        files = self._rows(*STORED_KINDS).select("kind", "write", "_metadata.file_path", "_metadata.file_size").distinct()
+        writes = files.groupBy("kind", "write").agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes")).where(
+            F.col("bytes") < F.col("files") * F.lit(file_bytes // 2)).collect()
+        named = []
+        for kind in STORED_KINDS:
+            small = [w for w in writes if w["kind"] == kind]
+            if sum(w["files"] for w in small) > 1:
+                version, write_id, ids = uuid.uuid4().hex, uuid.uuid4().hex, [w["write"] for w in small]
+                self._own_writes.add(write_id)
+                rows = self._rows(kind).where(F.col("write").isin(ids)).withColumns(
+                    {"version": F.lit(version), "write": F.lit(write_id)})
+                count = math.ceil(sum(w["bytes"] for w in small) / file_bytes)
+                self._write(rows.repartitionByRange(count, "di", "wt").sortWithinPartitions("di", "wt"))
+                named.append((turn + 1, kind, version, ids, datetime.now(timezone.utc)))
+        if named:
+            self._name(named)
+
+    def remove_replaced(self, keep: timedelta = timedelta(days=7)) -> int:
+        """Delete documents that were replaced or merged more than ``keep`` ago; return how many folders went.
+
+        Readers that began before then must have finished. Only what was
+        written through this object is deleted, never what others wrote.
+        """
+        _, parts = self._current()
+        limit, removed = datetime.now(timezone.utc) - keep, 0
+        stored = self.spark.read.schema(_STORED).parquet(self.table).select("version", "kind", "write").distinct()
+        for r in stored.where(F.col("write").isin(*self._own_writes)).collect():
+            part = parts[r["kind"]]
+            gone = part.replaced.get(r["version"]) or part.merged.get(r["write"])
+            if gone and gone.astimezone(timezone.utc) <= limit:
+                path = self.spark._jvm.org.apache.hadoop.fs.Path(
+                    f"{self.table}/version={r['version']}/kind={r['kind']}/write={r['write']}")
+                removed += path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        return removed
+
     # --- helpers -----------------------------------------------------------------------
 
-    def _current(self) -> tuple[int, dict[str, str]]:
-        """The latest turn and the current version of each kind and of the checkpoints."""
+    def _current(self) -> tuple[int, dict[str, _Part]]:
+        """The latest turn, and what is current of each kind and of the checkpoints."""
         try:
-            named = self.spark.read.schema(_CURRENT).parquet(f"{self.root}/current")
-            rows = named.groupBy("part").agg(F.max(F.struct("turn", "version")).alias("last")).collect()
+            rows = self.spark.read.schema(_CURRENT).parquet(f"{self.root}/current").orderBy("turn", "version").collect()
         except AnalysisException:
             rows = []
-        return (max((r["last"]["turn"] for r in rows), default=0),
-                dict.fromkeys((*STORED_KINDS, CHECKPOINTS), "0") | {r["part"]: r["last"]["version"] for r in rows})
+        parts = {part: _Part() for part in (*STORED_KINDS, CHECKPOINTS)}
+        for r in rows:
+            part = parts[r["part"]]
+            if r["merged"] is None:
+                replaced = part.replaced | dict.fromkeys(part.versions, r["at"])
+                parts[r["part"]] = _Part([r["version"]], replaced=replaced)
+            else:
+                part.versions.append(r["version"])
+                part.merged |= dict.fromkeys(r["merged"], r["at"])
+        return max((r["turn"] for r in rows), default=0), parts
 
     def _rows(self, *kinds: str) -> DataFrame:
-        _, versions = self._current()
-        current = reduce(or_, [(F.col("kind") == k) & (F.col("version") == versions[k]) for k in kinds])
+        _, parts = self._current()
+        current = reduce(or_, [(F.col("kind") == k) & F.col("version").isin(parts[k].versions)
+                               & ~F.col("write").isin(list(parts[k].merged)) for k in kinds])
         return self.spark.read.schema(_STORED).parquet(self.table).where(current)
 
     def _replace(self, parts: tuple[str, ...] | list[str], docs: DataFrame) -> None:
-        version = uuid.uuid4().hex
-        stored = self._stored(docs, uuid.uuid4().hex).where(F.col("kind").isin(*parts))
+        version, write_id = uuid.uuid4().hex, uuid.uuid4().hex
+        self._own_writes.add(write_id)
+        stored = self._stored(docs, write_id).where(F.col("kind").isin(*parts))
         self._write(stored.withColumn("version", F.lit(version)))
         turn, _ = self._current()
-        self.spark.createDataFrame([(turn + 1, part, version) for part in parts], _CURRENT).coalesce(1).write.mode(
-            "append").parquet(f"{self.root}/current")
+        self._name([(turn + 1, part, version, None, datetime.now(timezone.utc)) for part in parts])
+
+    def _name(self, rows: list[tuple]) -> None:
+        """State in one new file what is current from now on."""
+        self.spark.createDataFrame(rows, _CURRENT).coalesce(1).write.mode("append").parquet(f"{self.root}/current")
 
     def _write(self, stored: DataFrame) -> None:
         (stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("version", "kind", "write").parquet(self.table))
+         .option("parquet.bloom.filter.enabled#di", "true").partitionBy("version", "kind", "write").parquet(self.table))
 
     @staticmethod
     def _stored(docs: DataFrame, write_id: str) -> DataFrame:
