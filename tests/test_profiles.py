@@ -1,10 +1,13 @@
 """Profiles checked against brute-force computations on rows built here."""
 
+import bisect
 import random
 from datetime import datetime, timedelta, timezone
 
 import numpy as np
+from conftest import data_dir
 from golden import GOLDEN_LOG, HUB_DDL, body, hub, send_log
+from pyspark.sql import functions as F
 
 from tumbletally.operators import profiles
 from tumbletally.operators.messages import valid_messages
@@ -98,3 +101,23 @@ def test_delay_quantiles_on_the_hub_table(spark):
         for q, value in ((0.5, r["p50"]), (0.95, r["p95"]), (0.99, r["p99"])):
             ranks = np.nonzero(np.isclose(d, value, rtol=0, atol=1e-6))[0] + 1
             assert any(abs(k - q * n) <= 0.01 * n + 1 for k in ranks), (r["di"], q)
+
+
+def test_delay_history_answers_for_spans_within_its_error(spark):
+    from tumbletally.plans.common import hub_valid
+    from tumbletally.plans.hub import delay_history
+
+    folder, hour = data_dir("sf0.01"), 3600000
+    rows = hub_valid(spark, folder, keep=["enqueued_at"]).select(F.expr("unix_millis(enqueued_at) as at"), "dt").toPandas()
+    rows = rows[(rows["at"] // hour) % 5 != 3]  # an hour without messages
+    made = spark.createDataFrame(rows).selectExpr("timestamp_millis(at) as enqueued_at", "at - dt as delay")
+    own = profiles.delays_by_span(profiles.hourly_delays(made, F.col("delay"))).toPandas()
+    whole = delay_history(spark, folder).toPandas()
+    assert len(own) == (rows["at"] // hour).nunique() and whole["n"].sum() > own["n"].sum()
+    for r in own.itertuples():
+        h = int(r.hour_start.timestamp()) * 1000 // hour
+        span = sorted((rows["at"] - rows["dt"])[(rows["at"] // hour).between(h - 2, h)])
+        assert (r.n, r.span_n, r.max_ms) == ((rows["at"] // hour == h).sum(), len(span), span[-1])
+        for q, value in ((0.5, r.p50_ms), (0.95, r.p95_ms), (0.99, r.p99_ms)):
+            low, high = bisect.bisect_left(span, value), bisect.bisect_right(span, value)
+            assert low < high and low - 0.01 * len(span) - 1 <= q * len(span) <= high + 0.01 * len(span) + 1

@@ -51,6 +51,13 @@ CASES = {
     "device_documents": (documents.device_documents, R.DOCS_OF_FIRST_DEVICE),
     "stream_dedup_messages": (streams.stream_dedup_messages, R.HUB_DISTINCT_PAYLOADS),
     "stream_exception_report": (streams.stream_exception_report, R.LIVE_RECONCILIATION),
+    "stream_close": (streams.stream_close, R.HUB_LAST_WINDOW_SUMS),
+    "live_window_sums": (streams.live_window_sums, R.HUB_WINDOW_SUMS),
+    "stream_window_sums_clamp_late": (streams.stream_window_sums_clamp_late, R.HUB_WINDOW_SUMS_CLAMP_LATE),
+    "stream_lost_messages": (streams.stream_lost_messages, R.SEND_LOG_LOST_IN_TIME),
+    "refresh_reconciliation_report": (documents.refresh_reconciliation_report, R.DOCS_CHANGED_OUTCOMES),
+    "clean_collection": (documents.clean_collection, R.ALL_DOCS),
+    "follow_up_refused_messages": (sender.follow_up_refused_messages, R.RUN_LOG_REFUSED),
     "ingest_hub_messages": (streams.ingest_hub_messages, R.HUB_VALID_MESSAGES),
 }
 

@@ -3,6 +3,7 @@
 import pytest
 from compare import assert_same_rows, duck_query
 from conftest import data_dir
+from golden import HUB_DDL, hub_rows
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
@@ -49,9 +50,28 @@ def test_a_later_run_adds_only_new_files(spark, tmp_path, landing, job):
     assert again.count() == job(spark, folder).count()
 
 
-def test_watermark_drops_are_late(spark, landing):
-    drops = streams.stream_watermark_drops(spark, landing).collect()
-    assert all(r["min_delay_ms"] > 30000 for r in drops)
+def test_a_replay_reports_exactly_the_messages_behind_the_watermark(spark, tmp_path):
+    """Messages made up for the test: device time and arrival in seconds."""
+    sent = {"first": (0, 0), "front": (100, 100), "too late": (50, 130), "late": (90, 140), "last": (150, 150)}
+    rows = [(name, "d", dt * 1000, "c", 1, 1.0, at * 1000, "") for name, (dt, at) in sent.items()]
+    rows.append((*rows[2][:6], 145_000, "re"))
+    spark.createDataFrame(hub_rows(rows), HUB_DDL).write.parquet(f"{tmp_path}/hub_messages.parquet")
+    drops = streams.stream_watermark_drops(spark, str(tmp_path)).collect()
+    assert [(r["id"], r["copies"], r["min_delay_ms"]) for r in drops] == [("too late", 2, 80_000)]
+
+
+def test_unreadable_rows_are_set_aside_with_the_reason(spark, landing):
+    streams.stream_window_sums(spark, landing)
+    assert_same_rows(streams.set_aside(spark, landing).toPandas(), duck_query(data_dir("sf0.001"), reference_sql.HUB_QUARANTINE))
+
+
+def test_messages_added_after_the_close_are_counted(spark, tmp_path, landing):
+    rows, folder = spark.read.parquet(f"{landing}/hub_messages.parquet"), str(tmp_path)
+    for k in range(2):
+        rows.where(f"seq_no % 2 = {k}").write.mode("append").parquet(f"{folder}/hub_messages.parquet")
+        for _ in range(2):
+            assert_same_rows(streams.stream_window_sums_drop_late(spark, folder).toPandas(),
+                             hub.window_sums_drop_late(spark, folder).toPandas())
 
 
 def test_live_report_resumes_after_a_failed_batch(spark, landing, monkeypatch):

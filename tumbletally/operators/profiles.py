@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -207,3 +207,34 @@ def device_outages(messages: DataFrame, silence_ms: int = 420000) -> DataFrame:
     ongoing = F.col("_next").isNull() & (F.col("_last") * 1000 < F.col("_latest") - silence_ms * 1000)
     return spans.where(ongoing | (F.col("_next") - F.col("_last") > silence_ms)).select(
         "di", F.timestamp_millis("_last").alias("silent_from"), F.timestamp_millis("_next").alias("silent_to"))
+
+
+#: Size of a delay sketch; ranks are within about 0.2% of the exact ones.
+SKETCH_SIZE = 1600
+
+
+def hourly_delays(messages: DataFrame, delay_ms: Column) -> DataFrame:
+    """One summary per UTC hour of arrival: ``hour, n, max_ms, sketch``.
+
+    The sketch holds the distribution of the delays. Sketches are made in each
+    task and merged, so a busy hour is no burden to a single one.
+    """
+    return messages.groupBy(floor_div(F.unix_millis("enqueued_at"), 3600000).alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"), F.max(delay_ms).alias("max_ms"),
+        F.kll_sketch_agg_bigint(delay_ms, SKETCH_SIZE).alias("sketch"))
+
+
+def delays_by_span(history: DataFrame, hours: int = 3) -> DataFrame:
+    """Delay quantiles of each hour with messages and the ``hours - 1`` before it, from their summaries alone.
+
+    Output: ``hour_start, n, span_n, p50_ms, p95_ms, p99_ms, max_ms``.
+    """
+    spread = history.withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(hours - 1)))).withColumn(
+        "hour", F.col("hour") + F.col("back"))
+    span = spread.groupBy("hour").agg(
+        F.sum(F.when(F.col("back") == 0, F.col("n"))).alias("n"), F.sum("n").alias("span_n"),
+        F.kll_merge_agg_bigint("sketch", SKETCH_SIZE).alias("sketch"), F.max("max_ms").alias("max_ms"))
+    ranks = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
+    return span.where("n is not null").select(
+        F.timestamp_millis(F.col("hour") * 3600000).alias("hour_start"), "n", "span_n",
+        *[F.kll_sketch_get_quantile_bigint("sketch", F.lit(r)).alias(name) for name, r in ranks.items()], "max_ms")

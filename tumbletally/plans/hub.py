@@ -102,6 +102,15 @@ def arrival_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.arrival_delay_quantiles(messages, "_arrival_us")
 
 
+def delay_history(spark: SparkSession, tables_dir: str, hours: int = 3) -> DataFrame:
+    """Store a summary of the message delays of each hour of arrival, and answer from the
+    summaries how long the delays were in each hour and the two before it."""
+    messages = hub_valid(spark, tables_dir, keep=["enqueued_at"])
+    summaries = profiles.hourly_delays(messages, arrival_ms("enqueued_at") - F.col("dt"))
+    history = save_table(summaries, f"{job_dir(spark, 'delay_history')}/hours")
+    return profiles.delays_by_span(history, hours)
+
+
 def event_time_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per device: how far its messages fall behind the device-time front of the stream."""
     messages = hub_valid(spark, tables_dir, keep=["enqueued_at", "partition_id", "seq_no"])

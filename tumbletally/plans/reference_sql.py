@@ -190,6 +190,22 @@ SELECT s.* FROM send_log s
 WHERE NOT EXISTS (SELECT 1 FROM hub_valid h WHERE h.id = s.id AND h.di = s.di AND h.dt = s.dt AND h.c = s.c
                   AND h.m1 = s.m1 AND h.m2 = s.m2)"""
 
+#: Messages without an arrival within 30 minutes of their first transmission.
+SEND_LOG_LOST_IN_TIME = _with(_HUB_PARSED, """
+first_sent AS (SELECT id, di, dt, c, m1, m2, min(st) AS first_st FROM send_log GROUP BY ALL)""") + """
+SELECT * FROM first_sent s
+WHERE NOT EXISTS (SELECT 1 FROM hub_valid h WHERE h.id = s.id AND h.di = s.di AND h.dt = s.dt AND h.c = s.c
+                  AND h.m1 = s.m1 AND h.m2 = s.m2 AND h.arrival_ms BETWEEN s.first_st - 1800000 AND s.first_st + 1800000)"""
+
+#: Windows that a stream with a watermark of 30 minutes emits only when it is closed.
+HUB_LAST_WINDOW_SUMS = _with(_HUB_PARSED, _DISTINCT, f"sums AS ({_sums('hub_distinct', 'dt')})") + """
+SELECT * FROM sums WHERE epoch_ms(wt) > (SELECT max(dt) FROM hub_valid) - 1800000"""
+
+RUN_LOG_REFUSED = """
+SELECT id, di, dt, c, m1, m2, count(*) AS attempts, count(*) FILTER (WHERE status <> 204) AS refused,
+       min(st) FILTER (WHERE status = 204) AS delivered_st
+FROM run_log GROUP BY ALL HAVING refused > 0"""
+
 HUB_UNLOGGED = _with(_HUB_PARSED) + """
 SELECT id, di, dt, c, m1, m2, count(*) AS copies FROM hub_valid h
 WHERE NOT EXISTS (SELECT 1 FROM send_log s WHERE h.id = s.id AND h.di = s.di AND h.dt = s.dt AND h.c = s.c
@@ -486,3 +502,25 @@ LEFT JOIN once ON once.w = epoch_ms(x.instant) AND once.di = x.di AND once.c = x
 LEFT JOIN on_time ON on_time.w = epoch_ms(x.instant) AND on_time.di = x.di AND on_time.c = x.c
 LEFT JOIN every ON every.w = epoch_ms(x.instant) AND every.di = x.di AND every.c = x.c
 LEFT JOIN shifted ON shifted.w = epoch_ms(x.instant) AND shifted.di = x.di AND shifted.c = x.c"""
+
+ALL_DOCS = "SELECT * FROM result_docs"
+
+_NEW = "written_at > TIMESTAMP '2026-03-02 11:00:00'"
+
+
+def _outcomes(name: str, old_only: bool) -> str:
+    """Outcome of each key with device-time truth, over all documents or those that are not new."""
+    rows = f"(SELECT * FROM keyed{f' WHERE NOT ({_NEW})' if old_only else ''})"
+    return f"""{name} AS (
+  SELECT d.w, d.di, d.c, CASE WHEN count(s.sm1) = 0 THEN 'missing'
+         WHEN bool_or(d.sm1_inject_devicetime <> s.sm1) THEN 'mismatch' ELSE 'match' END AS outcome
+  FROM {rows} d LEFT JOIN {rows} s ON d.w = s.w AND d.di = s.di AND d.c = s.c AND s.sm1 IS NOT NULL
+  WHERE d.sm1_inject_devicetime IS NOT NULL GROUP BY ALL)"""
+
+
+DOCS_CHANGED_OUTCOMES = _with(
+    f"keyed AS (SELECT *, {_DOC_WT} AS w FROM result_docs)", _outcomes("now", False), _outcomes("earlier", True),
+    f"touched AS (SELECT DISTINCT w, di, c FROM keyed WHERE {_NEW})") + """
+SELECT now.w AS window_time, now.di AS device_id, now.c AS category, earlier.outcome AS outcome_before,
+       now.outcome AS outcome_after
+FROM now JOIN touched USING (w, di, c) LEFT JOIN earlier USING (w, di, c)"""

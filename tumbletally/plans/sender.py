@@ -13,11 +13,15 @@ from pyspark.sql import types as T
 from tumbletally.functions.messages import encode_message
 from tumbletally.operators import disorder, profiles, reconcile, truth, windows
 from tumbletally.operators.documents import truth_documents, truth_rows
-from tumbletally.plans.common import save_table, send_log
+from tumbletally.plans.common import run_log, save_table, send_log
+from tumbletally.schemas import PAYLOAD
 from tumbletally.session import job_dir, run_dir
 from tumbletally.sources.collection import DocumentCollection
 from tumbletally.sources.tables import read_table
 
+#: Status with which the hub accepts a transmission.
+ACCEPTED = 204
+
 WIRE = T.StructType([
     T.StructField("di", T.StringType()),
     T.StructField("st", T.LongType()),
@@ -53,6 +57,20 @@ def publish_wire_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish(send_log(spark, tables_dir), f"{job_dir(spark, 'publish_wire_messages')}/messages")
 
 
+def follow_up_refused_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message that the hub refused at least once, with its attempts and when it got
+    through; those that never did are published again, once each."""
+    log = run_log(spark, tables_dir)
+    accepted = F.col("status") == ACCEPTED
+    followed = log.groupBy(*PAYLOAD).agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if(~accepted).alias("refused"),
+        F.min(F.when(accepted, F.col("st"))).alias("delivered_st"), F.max("st").alias("st")).where("refused > 0")
+    out = job_dir(spark, "follow_up_refused_messages")
+    followed = save_table(followed, f"{out}/followed")
+    publish(followed.where("delivered_st is null"), f"{out}/messages")
+    return followed.drop("st")
+
+
 def sender_truth_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sender's expected sums by device time and by send time, appended to
     the document collection as truth documents; returns the appended sums."""

@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tumbletally.functions.messages import encode_message
 from tumbletally.functions.timecols import DAY_MS, MAX_EPOCH_MS
@@ -22,10 +23,10 @@ from tumbletally.operators.documents import truth_documents
 from tumbletally.operators.reconcile import reconciliation_report
 from tumbletally.operators.truth import sender_truth
 from tumbletally.plans.common import hub_valid, send_log
-from tumbletally.schemas import HUB_MESSAGES, PAYLOAD, WINDOW_SUMS
-from tumbletally.session import job_dir
+from tumbletally.schemas import HUB_MESSAGES, PAYLOAD, QUARANTINE, WINDOW_SUMS
+from tumbletally.session import job_dir, run_dir
 from tumbletally.sources.collection import DocumentCollection
-from tumbletally.sources.tables import table_path
+from tumbletally.sources.tables import read_table, table_path
 from tumbletally.streaming import jobs, remembered
 
 
@@ -59,35 +60,60 @@ def stream_dedup_messages(spark: SparkSession, tables_dir: str, max_files_per_tr
                      max_files_per_trigger=max_files_per_trigger)
 
 
-def run_closed(spark: SparkSession, source: str, out: str, run: Callable[[list[str]], None]) -> None:
-    """Run a stream over a source that has ended, then close its last windows.
+def open_run(spark: SparkSession, source: str, out: str) -> tuple[str, str]:
+    """The folder in which to run a stream that is to be closed, and the checksum of the source's files.
+
+    A closed stream can take no more data. If its source has other files than
+    when it was closed, a new run reads all of them from the start, so that
+    no later message is lost.
+    """
+    files = zlib.crc32("\n".join(sorted(spark.read.schema(HUB_MESSAGES).parquet(source).inputFiles())).encode())
+    try:
+        closed = spark.read.schema(_CLOSED).parquet(f"{out}/closed").orderBy("run").collect()
+    except AnalysisException:
+        closed = []
+    last = closed[-1] if closed else None
+    number = 0 if last is None else last["run"] + (last["files"] != f"{files:08x}")
+    return f"{out}/run-{number}", f"{files:08x}"
+
+
+_CLOSED = "run int, files string"
+
+
+def run_closed(spark: SparkSession, source: str, out: str, run: Callable[[list[str], str], None]) -> str:
+    """Run a stream over a source that has ended, then close its last windows; return the run's folder.
 
     ``run`` reads a list of sources to their end and resumes from its own
-    checkpoint. A window is emitted once a later message moves the watermark
-    past it. So after the data a message dated near the end of time goes into a
-    second source, and the stream resumes to read it. Its own window never
-    closes. A stream closed in this way takes no more data.
+    checkpoint in the given folder. A window is emitted once a later message
+    moves the watermark past it. So after the data a message dated near the
+    end of time goes into a second source, and the stream resumes to read it.
+    Its own window never closes.
     """
-    closing = f"{out}/closing"
+    folder, files = open_run(spark, source, out)
+    closing = f"{folder}/closing"
     spark.createDataFrame([], HUB_MESSAGES).write.mode("ignore").parquet(closing)
     sources = [source, closing]
-    run(sources)
+    run(sources, folder)
     if spark.read.schema(HUB_MESSAGES).parquet(closing).isEmpty():
         last = spark.range(1).select(
             F.lit(-1).cast("long").alias("seq_no"), F.lit(-1).alias("partition_id"),
             F.timestamp_millis(F.lit(MAX_EPOCH_MS - DAY_MS)).alias("enqueued_at"), F.lit("").alias("conn_device"),
             encode_message(F.lit("end-0"), F.lit("end"), F.lit(MAX_EPOCH_MS - DAY_MS), F.lit(""), F.lit(0), F.lit(0.0))
             .alias("body"))
+        # Named before the closing message is there: after a crash in between, the run is not closed yet but resumes.
+        number = int(folder.rpartition("-")[2])
+        spark.createDataFrame([(number, files)], _CLOSED).coalesce(1).write.mode("append").parquet(f"{out}/closed")
         last.write.mode("append").parquet(closing)
-    run(sources)
+    run(sources, folder)
+    return folder
 
 
 def run_closed_window_sums(spark: SparkSession, source: str, out: str, drop_late_ms: int | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Sum a stream that has ended into a Parquet sink and return all its windows."""
-    run_closed(spark, source, out, lambda sources: run_window_sums(
-        spark, sources, out, drop_late_ms=drop_late_ms, max_files_per_trigger=max_files_per_trigger))
-    return spark.read.schema(WINDOW_SUMS).parquet(f"{out}/sink")
+    folder = run_closed(spark, source, out, lambda sources, folder: run_window_sums(
+        spark, sources, folder, drop_late_ms=drop_late_ms, max_files_per_trigger=max_files_per_trigger))
+    return spark.read.schema(WINDOW_SUMS).parquet(f"{folder}/sink")
 
 
 def stream_exception_report(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -98,23 +124,43 @@ def stream_exception_report(spark: SparkSession, tables_dir: str, max_files_per_
     collection is current at any time. A run that stopped resumes from the
     stream's checkpoint and writes no document twice.
     """
-    run = stream_dir(spark, "stream_exception_report", tables_dir)
-    collection = DocumentCollection(spark, f"{run}/collection").create()
-    collection.insert(truth_documents(sender_truth(send_log(spark, tables_dir))), write_id="truth")
+    def collection(folder: str) -> DocumentCollection:
+        return DocumentCollection(spark, f"{folder}/collection").create()
 
-    def fill(sources: list[str]) -> None:
+    def fill(sources: list[str], folder: str) -> None:
+        filled = collection(folder)
+        filled.insert(truth_documents(sender_truth(send_log(spark, tables_dir))), write_id="truth")
         hub = jobs.read_hub_streams(spark, sources, max_files_per_trigger=max_files_per_trigger)
-        jobs.run_to_end(jobs.start_collection_sink(jobs.window_sums_stream(jobs.valid_stream(hub)), collection,
+        jobs.run_to_end(jobs.start_collection_sink(jobs.window_sums_stream(jobs.valid_stream(hub)), filled,
                                                    available_now=True))
 
-    run_closed(spark, hub_stream_source(tables_dir), run, fill)
-    return reconciliation_report(collection.read())
+    folder = run_closed(spark, hub_stream_source(tables_dir), stream_dir(spark, "stream_exception_report", tables_dir), fill)
+    return reconciliation_report(collection(folder).read())
 
 
 def stream_window_sums(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the hub into sums per device, category and 5-second window, every window closed."""
-    return run_closed_window_sums(spark, hub_stream_source(tables_dir), stream_dir(spark, "stream_window_sums", tables_dir),
+    """Stream the hub into sums per device, category and 5-second window, every window closed.
+
+    Unreadable rows are set aside with the reason, see :func:`set_aside`.
+    """
+    run = stream_dir(spark, "stream_window_sums", tables_dir)
+    hub = jobs.read_hub_stream(spark, hub_stream_source(tables_dir), max_files_per_trigger=max_files_per_trigger)
+    jobs.run_to_end(jobs.start_quarantine(hub, f"{run}/quarantine", f"{run}/quarantine-checkpoint", available_now=True))
+    return run_closed_window_sums(spark, hub_stream_source(tables_dir), run, max_files_per_trigger=max_files_per_trigger)
+
+
+def set_aside(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The unreadable rows that :func:`stream_window_sums` met, with the reason."""
+    return spark.read.schema(QUARANTINE).parquet(f"{stream_dir(spark, 'stream_window_sums', tables_dir)}/quarantine")
+
+
+def stream_close(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """End a stream of window sums whose hub has ended, and return the windows that closing it emits:
+    those that end less than the watermark's delay before the latest device time."""
+    sums = run_closed_window_sums(spark, hub_stream_source(tables_dir), stream_dir(spark, "stream_close", tables_dir),
                                   max_files_per_trigger=max_files_per_trigger)
+    latest = hub_valid(spark, tables_dir, keep=[]).agg(F.max("event_time").alias("latest"))
+    return sums.join(F.broadcast(latest), F.col("wt") > F.col("latest") - F.expr(f"INTERVAL {jobs.WATERMARK}")).drop("latest")
 
 
 def stream_window_sums_drop_late(spark: SparkSession, tables_dir: str,
@@ -125,15 +171,21 @@ def stream_window_sums_drop_late(spark: SparkSession, tables_dir: str,
                                   max_files_per_trigger=max_files_per_trigger)
 
 
-def stream_watermark_drops(spark: SparkSession, tables_dir: str, watermark: str = "30 seconds",
-                           max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the hub files as delivered through a dedup stream and report the payloads it discarded.
+def stream_watermark_drops(spark: SparkSession, tables_dir: str, watermark: str = "30 seconds", slices: int = 12) -> DataFrame:
+    """Replay the hub in order of arrival through a dedup stream and report the payloads it discarded.
 
     A row is dropped when it is behind the watermark that the previous
-    micro-batch started with, so a hub of one or two files drops nothing.
+    micro-batch left. So the hub is cut into ``slices`` spans of arrival, and
+    each is a micro-batch.
     """
-    emitted = run_dedup(spark, [hub_stream_source(tables_dir)], stream_dir(spark, "stream_watermark_drops", tables_dir),
-                        watermark, max_files_per_trigger)
+    out = run_dir(spark, "stream_watermark_drops")
+    hub = read_table(spark, tables_dir, "hub_messages")
+    first, last = hub.agg(F.coalesce(F.min(arrival_ms()), F.lit(0)), F.coalesce(F.max(arrival_ms()), F.lit(0))).first()
+    bounds = [F.timestamp_millis(F.lit(first + k * ((last - first) // slices + 1))) for k in range(slices + 1)]
+    for k in range(slices):
+        part = hub.where((F.col("enqueued_at") >= bounds[k]) & (F.col("enqueued_at") < bounds[k + 1]))
+        part.write.parquet(f"{out}/hub/{k:04d}")
+        emitted = run_dedup(spark, [f"{out}/hub/*"], out, watermark)
     return watermark_drops(spark, tables_dir, emitted)
 
 

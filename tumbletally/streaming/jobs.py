@@ -171,6 +171,12 @@ def start_ingest(hub: DataFrame, out_dir: str, checkpoint: str, available_now: b
                   partition_by=INGEST_PARTITIONS)
 
 
+def start_quarantine(hub: DataFrame, out_dir: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Set unreadable rows aside with the reason, beside a job that reads only the valid ones."""
+    rows = parse_messages(hub).where(F.col("reason").isNotNull()).select(*[f.name for f in QUARANTINE.fields])
+    return _start(rows, out_dir, checkpoint, available_now)
+
+
 INGESTED = T.StructType(
     MESSAGE.fields
     + [T.StructField("body", T.StringType()), T.StructField("reason", T.StringType()),
