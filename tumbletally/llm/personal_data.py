@@ -1,7 +1,7 @@
 """Personal data in texts, and terms that give it away.
 
 Patterns with checks find e-mail and IP addresses, payment cards and phone
-numbers. Information-theoretic sanitisation then looks at the words around
+numbers; another finds secrets by the names they are given to. Information-theoretic sanitisation then looks at the words around
 them: when a word's pointwise mutual information with an entity, over the whole
 corpus, reaches most of the entity's own information, the word reveals the
 entity and is masked wherever it stands, also in texts that do not name the
@@ -21,12 +21,17 @@ _LOCAL = "A-Za-z0-9._%+-"
 PATTERNS = {
     "email": rf"(?:\G|(?<![{_LOCAL}]))[{_LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[ -]?[0-9])++",
+    "card": r"[0-9](?:[ -]?[0-9]){12,}+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 #: A character that every match of the kind holds.
 MARKS = {"email": "@", "ip": ".", "phone": "+"}
 KINDS = tuple(PATTERNS)
+#: A value given to a name that keeps secrets.
+SECRET = (r"(?i)(?<![a-z0-9])(?:api[_-]?key|access[_-]?key|secret(?:[_-]?key)?|(?:auth[_-]?)?token|password|passwd)"
+          r"[\"']?\s{0,3}[=:]\s{0,3}[\"']?[a-z0-9+/_.=-]{8,}+")
+#: Matches whose positions are added up at once; blocks keep the work in proportion to their number.
+BLOCK = 256
 #: Characters on either side of an entity in which words count as its company.
 WINDOW = 60
 #: Share of an entity's information that a term may carry.
@@ -43,17 +48,26 @@ def matches(text: Column, pattern: Column) -> Column:
     The pieces between the matches and the matches themselves alternate, so
     their lengths add up to the positions.
     """
-    steps = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0)),
-                       lambda gap, hit: F.struct(F.length(gap).alias("gap"), hit.alias("hit")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found"))
-    return F.aggregate(
-        F.filter(steps, lambda s: s["hit"].isNotNull()), start,
-        lambda acc, s: F.struct(
-            (acc["at"] + s["gap"] + F.length(s["hit"])).alias("at"),
-            F.concat(acc["found"], F.array(F.struct(
-                (acc["at"] + s["gap"]).alias("start"), (acc["at"] + s["gap"] + F.length(s["hit"])).alias("end"),
-                s["hit"].alias("value")))).alias("found")),
-        lambda acc: acc["found"])
+    steps = F.filter(F.zip_with(
+        F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0)),
+        lambda gap, hit: F.struct(F.length(gap).alias("gap"), hit.alias("hit"))), lambda s: s["hit"].isNotNull())
+
+    def place(acc: Column, s: Column) -> Column:
+        start = acc["at"] + s["gap"]
+        end = start + F.length(s["hit"])
+        return F.struct(end.alias("at"), F.concat(acc["found"], F.array(F.struct(
+            start.alias("start"), end.alias("end"), s["hit"].alias("value")))).alias("found"))
+
+    def place_block(acc: Column, block: Column) -> Column:
+        inside = F.aggregate(block, F.struct(acc["at"].alias("at"), F.array().cast(SPAN).alias("found")), place, lambda a: a["found"])
+        length = F.aggregate(block, F.lit(0), lambda n, s: n + s["gap"] + F.length(s["hit"]))
+        return F.struct((acc["at"] + length).alias("at"), F.concat(acc["found"], F.array(inside)).alias("found"))
+
+    blocks = F.transform(F.array(steps), lambda all_steps: F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(all_steps) / BLOCK).cast("int")),
+        lambda k: F.slice(all_steps, k * BLOCK + 1, F.lit(BLOCK))))[0]
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
+    return F.aggregate(blocks, start, place_block, lambda acc: F.flatten(acc["found"]))
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -149,19 +163,24 @@ def words_to_mask(found: DataFrame, terms: DataFrame) -> DataFrame:
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """Every document with ``base`` and ``spans``: arrays of ``(kind, start, end)``.
 
-    ``base`` holds the checked matches by kind and start; ``spans`` adds every
-    place of a revealing term, in any document, as kind ``term``.
+    ``base`` holds the checked matches by kind and start. ``spans`` adds values
+    given to names such as ``token`` or ``password`` as kind ``secret``, and
+    every place of a revealing term, in any document, as kind ``term``. Repeated
+    rows each get the same spans.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     found = stored(find_entities(documents).withColumn("_own_key", F.xxhash64(text)))
     hits = words_to_mask(found, stored(revealing_terms(found))).toDF("_doc", "_key", "_words")
     base = F.concat(*(_named(f"_{k}", k) for k in KINDS))
+    secrets = F.when(F.contains(text, F.lit("=")) | F.contains(text, F.lit(":")), matches(text, F.lit(SECRET))).otherwise(
+        F.array().cast(SPAN))
     # The words are letters only, so they need no escapes in a pattern.
     pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join("_words", "|"), F.lit(r")(?!\p{L})"))
     terms = F.when(F.col("_words").isNotNull(), matches(text, pattern)).otherwise(F.array().cast(SPAN))
     return (found.join(hits, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_own_key") == F.col("_key")), "left")
-            .withColumn("_term", terms)
-            .select(*documents.columns, base.alias("base"), F.concat(base, _named("_term", "term")).alias("spans")))
+            .withColumns({"_secret": secrets, "_term": terms})
+            .select(*documents.columns, base.alias("base"), F.concat(
+                base, _named("_secret", "secret"), _named("_term", "term")).alias("spans")))
 
 
 def digest(spans: str) -> Column:

@@ -75,7 +75,8 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     found = find_personal_data(read(spark, tables_dir, "documents").select("doc_id", "text"))
     counts = [count_kind("base", k).alias(f"n_{k}") for k in KINDS]
-    return found.select("doc_id", *counts, F.sha2(digest("base"), 256).alias("base_sha256"), digest("spans").alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(digest("base"), 256).alias("base_sha256"), digest("spans").alias("spans"),
+                        F.size("spans").cast("long").alias("n_spans"))
 
 
 def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
