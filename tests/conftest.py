@@ -21,6 +21,7 @@ def spark():
     session = build_session("local[4]", app_name="tumbletally-tests", shuffle_partitions=4, extra={
         "spark.driver.memory": "4g",
         "spark.tumbletally.output.dir": os.path.join(root, "out"),
+        "spark.sql.warehouse.dir": os.path.join(root, "warehouse"),
         "spark.executorEnv.PYTHONPATH": os.path.dirname(os.path.dirname(os.path.abspath(__file__))),
     })
     session.sparkContext.setLogLevel("ERROR")

@@ -1,5 +1,6 @@
 """The document collection and the reports over it."""
 
+import uuid
 from datetime import datetime, timedelta
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tumbletally.operators import documents, reconcile, truth
 from tumbletally.schemas import RESULT_DOCS
+from tumbletally.sources.bucketed import bucketed_report, store_sides
 from tumbletally.sources.collection import DocumentCollection
 from tumbletally.sources.stored_report import StoredReport
 
@@ -229,3 +231,17 @@ def test_a_refreshed_report_equals_a_new_one(spark, scratch, docs):
     worse = spark.createDataFrame([doc("10", "2026-03-02T08:00:05Z", down=(11, 1.5, 1))], RESULT_DOCS)
     assert [r["outcome_after"] for r in report.refresh(docs.union(worse), worse).collect()] == ["mismatch"]
     assert content(report.read()) == content(reconcile.reconciliation_report(docs.union(worse)))
+
+
+def test_report_over_bucketed_tables_needs_no_shuffle(spark, docs):
+    name = f"report_{uuid.uuid4().hex}"
+    store_sides(docs, name, buckets=4)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        report, shuffled = bucketed_report(spark, name), reconcile.reconciliation_report(docs)
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in (report, shuffled)]
+        assert [("SortMergeJoin" in p, "Exchange" in p) for p in plans] == [(True, False), (True, True)]
+        assert sorted(map(repr, report.collect())) == sorted(map(repr, shuffled.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
