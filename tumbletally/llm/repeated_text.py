@@ -129,7 +129,9 @@ def _shared_pieces(texts: DataFrame) -> DataFrame:
                 if len(sent) > 500_000:
                     sent.clear()
                 numbers = (x[keep].tolist() for x in (low, high - low, minimizer, at - low))
-                rows.extend(zip(repeat(doc_id), *numbers, piece, content))
+                # Half the digest tells pieces of one minimizer apart.
+                short = np.frombuffer(b"".join(piece), dtype=np.int64)[::2].tolist()
+                rows.extend(zip(repeat(doc_id), *numbers, short, content))
                 if len(rows) >= 20_000:
                     yield pd.DataFrame(rows, columns=columns)
                     rows = []
@@ -141,7 +143,7 @@ def _shared_pieces(texts: DataFrame) -> DataFrame:
               .withColumn("other", F.coalesce(F.lag("doc_id").over(by_minimizer), F.lead("doc_id").over(by_minimizer)))
               .where("other is not null").groupBy("doc_id").agg(F.collect_list("minimizer").alias("shared")))
     return texts.join(shared, "doc_id").mapInPandas(
-        cut, "doc_id long, start long, strings long, minimizer long, place long, piece binary, content binary")
+        cut, "doc_id long, start long, strings long, minimizer long, place long, piece long, content binary")
 
 
 def _first_of_each(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -162,7 +164,7 @@ def _sorted_ranges(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             texts = frame["content"].iloc[several].tolist()
             for k, low, high in earlier_ranges(frame["owner"].to_numpy()[several], texts):
                 earlier[several[k]].append({"low": low, "high": high})
-        return pd.DataFrame({"piece": frame["piece"].to_numpy(), "owner": frame["owner"].to_numpy(), "earlier": earlier})
+        return frame[["minimizer", "piece", "owner"]].assign(earlier=earlier)
 
     held, size = [], 0
     for frame in frames:
@@ -195,17 +197,20 @@ def remove_repeated_text(documents: DataFrame) -> DataFrame:
 
     # One shuffle brings the copies of a piece together and all pieces of a minimizer into one task.
     heads = (found.select("minimizer", "piece", "place", "doc_id", "content")
-             .mapInPandas(_first_of_each, "minimizer long, piece binary, place long, doc_id long, content binary")
+             .mapInPandas(_first_of_each, "minimizer long, piece long, place long, doc_id long, content binary")
              .repartition("minimizer").groupBy("minimizer", "piece")
              .agg(F.first("place").alias("place"), F.min("doc_id").alias("owner"),
                   F.first("content", ignorenulls=True).alias("content")))
     known = (heads.sortWithinPartitions("minimizer")
-             .mapInPandas(_sorted_ranges, "piece binary, owner long, earlier array<struct<low:long,high:long>>"))
+             .mapInPandas(_sorted_ranges, "minimizer long, piece long, owner long, earlier array<struct<low:long,high:long>>"))
     whole = F.array(F.struct(F.lit(0).cast("long").alias("low"), F.col("strings").alias("high")))
-    spans = (found.select("doc_id", "start", "strings", "piece").join(known, "piece")
+    spans = (found.select("doc_id", "start", "strings", "minimizer", "piece").join(known, ["minimizer", "piece"])
              .select("doc_id", "start", F.explode(F.when(F.col("doc_id") > F.col("owner"), whole).otherwise(F.col("earlier"))).alias("s"))
              .select("doc_id", (F.col("start") + F.col("s.low")).alias("start"), (F.col("start") + F.col("s.high")).alias("end")))
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    # All that is known of a document meets first, so that its text is moved once.
+    marks = (copies.groupBy("doc_id").agg(F.collect_set(F.when(F.col("copy"), F.col("key"))).alias("copied"))
+             .join(spans, "doc_id", "left"))
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -223,6 +228,6 @@ def remove_repeated_text(documents: DataFrame) -> DataFrame:
                 rows.append((doc_id, len(raw), len(raw) - len(kept), runs, kept))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return (texts.withColumn("key", F.sha2("raw", 256)).join(copies, ["doc_id", "key"]).join(spans, "doc_id", "left")
-            .select("doc_id", "raw", "copy", "spans")
+    return (texts.join(marks, "doc_id")
+            .select("doc_id", "raw", F.expr("size(copied) > 0 and array_contains(copied, sha2(raw, 256))").alias("copy"), "spans")
             .mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
