@@ -208,9 +208,9 @@ def remove_repeated_text(documents: DataFrame) -> DataFrame:
              .select("doc_id", "start", F.explode(F.when(F.col("doc_id") > F.col("owner"), whole).otherwise(F.col("earlier"))).alias("s"))
              .select("doc_id", (F.col("start") + F.col("s.low")).alias("start"), (F.col("start") + F.col("s.high")).alias("end")))
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    # All that is known of a document meets first, so that its text is moved once.
-    marks = (copies.groupBy("doc_id").agg(F.collect_set(F.when(F.col("copy"), F.col("key"))).alias("copied"))
-             .join(spans, "doc_id", "left"))
+    # All that is known of a document is stored first. Its text is then moved once, when the shuffles of the search are gone.
+    marks = stored(copies.groupBy("doc_id").agg(F.collect_set(F.when(F.col("copy"), F.col("key"))).alias("copied"))
+                   .join(spans, "doc_id", "left"))
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
