@@ -4,15 +4,17 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
-from tumbletally.llm import page_text, toxicity
+from tumbletally.llm import page_text, repeated_text, toxicity
 from tumbletally.llm.backoff_scores import backoff_scores
 from tumbletally.llm.decontaminate import drop_contaminated, find_passages
 from tumbletally.llm.licenses import RULES, scan_licenses
 from tumbletally.llm.near_duplicates import near_duplicate_classes, probability_jaccard, signatures
 from tumbletally.llm.personal_data import digest, find_personal_data, mask_personal_data
-from tumbletally.llm.repeated_text import remove_repeated_text
+from tumbletally.llm.repeated_text import crowded_ranges, earlier_ranges, remove_repeated_text
 from tumbletally.llm.suffix_order import suffix_order
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score double, size string"
@@ -44,6 +46,35 @@ def test_suffix_order_equals_sorting():
         assert suffix_order(x).tolist() == sorted(range(len(x)), key=lambda i: x[i:].tolist())
 
 
+def test_repeated_text_around_a_very_common_phrase(monkeypatch):
+    """A phrase in more surroundings than are sorted at once, over several batches; every tenth ends like the one before it."""
+    monkeypatch.setattr(repeated_text, "SORTED_BYTES", 2000)
+    rng = random.Random(5)
+    side = ["".join(rng.choices("abcdefghij", k=34)).encode() for _ in range(400)]
+    content = [side[i] + b"0123456789abcdef" + side[200 + i - (i % 10 == 9)] for i in range(200)]
+    heads = pd.DataFrame({"minimizer": 5, "piece": range(200), "place": 34, "owner": range(200), "content": content})
+    heads = pd.concat([heads, heads[:3].assign(minimizer=6)])
+    out = list(repeated_text._sorted_ranges(iter([heads[k:k + 20] for k in range(0, len(heads), 20)])))
+    ranges = pa.list_(pa.struct({"low": pa.int64(), "high": pa.int64()}))
+    earlier = [spans for frame in out for spans in pa.Array.from_pandas(frame["earlier"], type=ranges).to_pylist()]
+    starts = [sorted(i for s in spans for i in range(s["low"], s["high"])) for spans in earlier]
+    shared = [next(i for i in range(35) if content[k][i:] == content[k - 1][i:]) if k % 10 == 9 else None for k in range(200)]
+    assert starts == [[] if i is None else list(range(i, 35)) for i in shared] + [[]] * 3
+
+
+def test_ranges_of_a_crowded_minimizer_equal_those_of_the_sort():
+    rng = random.Random(4)
+    sides = ["".join(rng.choices("ab", k=34)).encode() for _ in range(12)]
+    texts = [rng.choice(sides)[rng.randrange(20):] + b"0123456789abcdef" + rng.choice(sides)[:rng.randrange(20, 34)] for _ in range(300)]
+    texts = [t for t in texts if len(t) >= 50]
+    owners, places = np.arange(len(texts))[::-1] // 2, np.array([t.index(b"0123") for t in texts])
+
+    def starts(ranges):
+        return {(k, i) for k, low, high in ranges for i in range(low, high)}
+
+    assert starts(crowded_ranges(owners, places, texts)) == starts(earlier_ranges(owners, texts)) != set()
+
+
 def test_repeated_text_equals_brute_force(docs, empty):
     got = {r["doc_id"]: r for r in remove_repeated_text(docs).collect()}
     seen = set()

@@ -5,7 +5,8 @@ least hash. Strings with one minimizer lie in a row and are cut out together as
 a piece. Only pieces whose minimizer occurs in several documents can hold a
 repeated string. They meet by minimizer, and each task sorts the suffixes of
 its pieces with the difference-cover algorithm and compares neighbours. So the
-text is spread by content, and no task sees more than its share.
+text is spread by content, and no task sees more than its share. The pieces of
+a phrase too common to be sorted at once are compared string by string.
 """
 
 from __future__ import annotations
@@ -153,24 +154,59 @@ def _first_of_each(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield grouped.agg({"place": "first", "doc_id": "min", "content": "first"})
 
 
+def crowded_ranges(owners: np.ndarray, places: np.ndarray, texts: list[bytes]) -> list[tuple[int, int, int]]:
+    """The same as :func:`earlier_ranges` for the pieces of one minimizer, in little more memory than the pieces take.
+
+    Equal strings have their minimizer at the same place. So the strings are
+    compared one such place at a time, one string of each piece.
+    """
+    sizes = np.array([len(t) for t in texts])
+    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    raw = np.frombuffer(b"".join(texts), dtype=np.uint8)
+    strings = np.ndarray((len(raw) - LENGTH + 1,), dtype=f"S{LENGTH}", buffer=raw, strides=(1,))
+    out = []
+    for before in range(LENGTH - GRAM + 1):
+        start = places - before
+        held = np.flatnonzero((start >= 0) & (start + LENGTH <= sizes))
+        if len(held):
+            _, group = np.unique(strings[(starts + start)[held]], return_inverse=True)
+            least = np.full(group.max() + 1, np.iinfo(np.int64).max)
+            np.minimum.at(least, group, owners[held])
+            found = held[least[group] < owners[held]]
+            out.extend(zip(found.tolist(), start[found].tolist(), (start[found] + 1).tolist(), strict=True))
+    return out
+
+
 def _sorted_ranges(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Suffix-sort rows that come ordered by minimizer, in runs of whole minimizers."""
+    """Suffix-sort rows that come ordered by minimizer, in runs of whole minimizers.
+
+    The pieces of a minimizer that alone has more than ``SORTED_BYTES`` are compared string by string.
+    """
 
     def ranges(frame: pd.DataFrame) -> pd.DataFrame:
         several = np.flatnonzero(frame["minimizer"].duplicated(keep=False))
         several = several[may_share(frame.iloc[several])]
         earlier: list[list[dict[str, int]]] = [[] for _ in range(len(frame))]
-        if len(several):
-            texts = frame["content"].iloc[several].tolist()
-            for k, low, high in earlier_ranges(frame["owner"].to_numpy()[several], texts):
-                earlier[several[k]].append({"low": low, "high": high})
+        owners, places, content = frame["owner"].to_numpy(), frame["place"].to_numpy(), frame["content"].to_numpy()
+        minimizer = frame["minimizer"].iloc[several]
+        crowded = frame["content"].iloc[several].str.len().groupby(minimizer.to_numpy()).transform("sum").to_numpy() > SORTED_BYTES
+        found = []
+        if not crowded.all():
+            rows = several[~crowded]
+            found.append((rows, earlier_ranges(owners[rows], content[rows].tolist())))
+        for m in minimizer[crowded].unique():
+            rows = several[(minimizer == m).to_numpy()]
+            found.append((rows, crowded_ranges(owners[rows], places[rows], content[rows].tolist())))
+        for rows, spans in found:
+            for k, low, high in spans:
+                earlier[rows[k]].append({"low": low, "high": high})
         return frame[["minimizer", "piece", "owner"]].assign(earlier=earlier)
 
     held, size = [], 0
     for frame in frames:
         held.append(frame)
         size += int(frame["content"].str.len().sum())
-        if size >= SORTED_BYTES:
+        if size >= SORTED_BYTES and held[0]["minimizer"].iloc[0] != frame["minimizer"].iloc[-1]:
             every = pd.concat(held)
             last = every["minimizer"] == every["minimizer"].iloc[-1]
             yield ranges(every[~last])
