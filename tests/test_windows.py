@@ -99,3 +99,12 @@ def test_late_policy_dispatch(spark):
     import pytest
     with pytest.raises(ValueError):
         windows.apply_late_policy(log, "drop")
+
+
+def test_truth_is_summed_only_where_its_window_is(spark, capsys):
+    """Sums made before rows are dealt to their window would hold nearly every row in memory."""
+    log = spark.createDataFrame([("a", "d", 1000, "c", 1, 1.0, "", 7000)],
+                                "id string, di string, dt long, c string, m1 long, m2 double, pattern string, st long")
+    truth.truth_sums(log).explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" in plan[:plan.index("Exchange")] and "Aggregate" not in plan[plan.index("Exchange"):]

@@ -22,15 +22,18 @@ def truth_sums(log: DataFrame, bases: tuple[str, ...] = BASES, length_ms: int =
     """Sums per ``(basis, window end in epoch ms, di, c)`` over the originals.
 
     Both bases come from one scan and one aggregation: each original is
-    emitted once per basis by a generator. Output: ``basis, wt_ms, di, c,
-    sm1, sm2``.
+    emitted once per basis by a generator. Most windows hold a message or
+    two, so rows go to the task of their window before they are summed: sums
+    made beforehand would fill a reading task's memory and save nothing.
+    Output: ``basis, wt_ms, di, c, sm1, sm2``.
     """
     originals = exclude_resends(log)
     per_basis = F.array(*[F.struct(F.lit(b).alias("basis"), F.col(_BASIS_TIME[b]).alias("t")) for b in bases])
     rows = originals.select("di", "c", "m1", "m2", F.explode(per_basis).alias("_b"))
     keyed = rows.select(F.col("_b.basis").alias("basis"), window_end_ms(F.col("_b.t"), length_ms).alias("wt_ms"),
                         "di", "c", "m1", "m2")
-    return (keyed.groupBy("basis", "wt_ms", "di", "c")
+    key = ["basis", "wt_ms", "di", "c"]
+    return (keyed.repartition(*key).groupBy(*key)
             .agg(F.sum("m1").alias("sm1"), F.sum("m2").alias("sm2")))
 
 
