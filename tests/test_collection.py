@@ -245,3 +245,19 @@ def test_report_over_bucketed_tables_needs_no_shuffle(spark, docs):
         assert sorted(map(repr, report.collect())) == sorted(map(repr, shuffled.collect()))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_a_write_keeps_a_file_open_for_each_kind_instead_of_sorting(spark, scratch, monkeypatch):
+    collection = DocumentCollection(spark, f"{scratch}/c").create()
+    open_files, write = [], type(spark.range(1).write).parquet
+
+    def watched(writer, *args, **kwargs):
+        open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", "0")))
+        return write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark.range(1).write), "parquet", watched)
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", "0")
+    rows = [("devicetime", "2026-01-01 00:00:05", "d", "c", 1, 1.0), ("sendtime", "2026-01-01 00:00:05", "d", "c", 2, 2.0)]
+    collection.insert(documents.truth_documents(spark.createDataFrame(rows, "basis string, wt string, di string, c string, sm1 long, sm2 double")))
+    assert open_files == [5] and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", "0") == before
+    assert sorted(r["basis"] for r in documents.truth_rows(collection.read()).collect()) == ["devicetime", "sendtime"]

@@ -44,6 +44,7 @@ _CURRENT = T.StructType([T.StructField("turn", T.LongType()), T.StructField("par
                          T.StructField("at", T.TimestampType())])
 #: Cleaning merges files smaller than half of this and writes files of about this size.
 FILE_BYTES = 128 * 1024 * 1024
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 @dataclass
@@ -234,8 +235,18 @@ class DocumentCollection:
         self.spark.createDataFrame(rows, _CURRENT).coalesce(1).write.mode("append").parquet(f"{self.root}/current")
 
     def _write(self, stored: DataFrame) -> None:
-        (stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .option("parquet.bloom.filter.enabled#di", "true").partitionBy("version", "kind", "write").parquet(self.table))
+        """Write documents into the folders of their version, kind and write.
+
+        A task keeps a file open for each kind, so that it need not hold and sort all its documents first.
+        """
+        conf = stored.sparkSession.conf
+        before = conf.get(OPEN_FILES, "0")
+        conf.set(OPEN_FILES, str(len(STORED_KINDS)))
+        try:
+            (stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .option("parquet.bloom.filter.enabled#di", "true").partitionBy("version", "kind", "write").parquet(self.table))
+        finally:
+            conf.set(OPEN_FILES, before)
 
     @staticmethod
     def _stored(docs: DataFrame, write_id: str) -> DataFrame:
