@@ -182,6 +182,14 @@ def test_toxicity_learns_stems_and_keeps_clean_texts(spark):
     assert toxicity.drop_toxic(documents, marked.limit(0)).count() == 602
 
 
+def test_toxicity_learns_from_every_labelled_document(spark):
+    """Each telling word, made up for the test, stands in three of 18,000 documents."""
+    rows = spark.range(18_000).selectExpr(
+        "id as doc_id", "int(id % 2) as toxic", "concat('one two three ', left(sha2(concat(id % 2, '-', id div 6), 256), 12)) as text")
+    scored = toxicity.score_toxicity(rows, toxicity.fit_toxicity(rows.select("doc_id", "text"), rows.select("doc_id", "toxic")))
+    assert scored.where("predicted != toxic").count() < 300
+
+
 PERSONAL = ["write to a.b@mail.example.com_c@x.org now", "ip 10.0.0.1 or 999.1.1.1", "card 4111 1111 1111 1111.",
             "call +49 (30) 123-4567 ", None, "7" * 20_000, "@" * 5000 + "+1"]
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
