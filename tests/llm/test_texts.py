@@ -2,12 +2,14 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
 
+from tumbletally.llm import backoff_scores as backoff
 from tumbletally.llm import page_text, repeated_text, toxicity
 from tumbletally.llm.backoff_scores import backoff_scores
 from tumbletally.llm.decontaminate import drop_contaminated, find_passages
@@ -246,6 +248,28 @@ def test_backoff_scores(spark, empty):
     assert backoff_scores(empty).count() == 0
 
 
+def test_backoff_counts_span_all_blocks(spark, docs, monkeypatch):
+    monkeypatch.setattr(backoff, "BLOCK_BYTES", 20_000)
+    texts = {r["doc_id"]: re.findall(r"[a-z]+", r["text"] or "") for r in docs.collect()}
+    pairs = Counter(p for t in texts.values() for p in zip(["", *t], t))
+    leads, uses = Counter(), Counter()
+    for (before, word), n in pairs.items():
+        leads[before] += n
+        uses[word] += n
+    for r in backoff_scores(docs).collect():
+        t = texts[r["doc_id"]]
+        want = [pairs[p] / leads[p[0]] if pairs[p] > 1 else 0.4 * uses[p[1]] / uses.total() for p in zip(["", *t], t)]
+        assert (r["n_words"], r["log_score"]) == (len(t), pytest.approx(np.log(want).sum()))
+
+
+def test_backoff_asks_once_for_a_repeated_pair(spark):
+    """What is moved to count the pairs depends on how many differ, not on how often they occur."""
+    rows = spark.createDataFrame([(k, "a b " * 500) for k in range(40)], "doc_id long, text string")
+    counts = backoff.corpus_counts(backoff.word_blocks(rows, 1), 1)
+    # Three pairs, three predecessors and two words, eight bytes each.
+    assert counts.selectExpr("sum(length(n))").first()[0] == 8 * (3 + 3 + 2)
+
+
 def test_pieces_that_share_a_string_are_sorted(spark):
     """A brute-force search over made-up texts with common phrases in many surroundings agrees."""
     draw = random.Random(5)
