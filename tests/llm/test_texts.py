@@ -192,6 +192,13 @@ def test_toxicity_learns_from_every_labelled_document(spark):
     assert scored.where("predicted != toxic").count() < 300
 
 
+def test_toxicity_moves_each_text_once(spark, docs, capsys):
+    """One exchange for the documents and one for their labels."""
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) as toxic")
+    toxicity.labelled_rows(docs, labels).explain()
+    assert capsys.readouterr().out.count("Exchange ") == 2
+
+
 PERSONAL = ["write to a.b@mail.example.com_c@x.org now", "ip 10.0.0.1 or 999.1.1.1", "card 4111 1111 1111 1111.",
             "call +49 (30) 123-4567 ", None, "7" * 20_000, "@" * 5000 + "+1"]
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",

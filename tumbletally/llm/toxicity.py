@@ -18,6 +18,8 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -47,8 +49,18 @@ FUNCTION_WORDS = {
     "es": "el los las del y que en una por con para su al no se como más",
 }
 LANGUAGES = tuple(FUNCTION_WORDS)
-_LANGUAGES_OF = {w: [k for k, words in enumerate(FUNCTION_WORDS.values()) if w in words.split()]
-                 for words in FUNCTION_WORDS.values() for w in words.split()}
+_VOTES_OF = {w: tuple(int(w in words.split()) for words in FUNCTION_WORDS.values())
+             for words in FUNCTION_WORDS.values() for w in words.split()}
+_NO_VOTES = (0,) * len(LANGUAGES)
+
+
+def _row(feature: str) -> int:
+    return zlib.crc32(feature.encode("utf-8", "surrogatepass")) % BUCKETS
+
+
+@lru_cache(maxsize=100_000)
+def _rows_of_beginnings(start: str) -> tuple[int, ...]:
+    return tuple(_row("^" + start[:n]) for n in BEGINNINGS)
 
 
 class Vocabulary(dict):
@@ -59,12 +71,10 @@ class Vocabulary(dict):
         self._rows, self._votes = array("i"), array("b")
 
     def __missing__(self, word: str) -> int:
-        parts = [word, *("^" + word[:n] for n in BEGINNINGS)]
-        self._rows.extend([zlib.crc32(p.encode("utf-8", "surrogatepass")) % BUCKETS for p in parts])
-        spoken = _LANGUAGES_OF.get(word, ())
-        self._votes.extend([int(k in spoken) for k in range(len(LANGUAGES))])
-        self[word] = len(self)
-        return self[word]
+        self._rows.extend((_row(word), *_rows_of_beginnings(word[:max(BEGINNINGS)])))
+        self._votes.extend(_VOTES_OF.get(word, _NO_VOTES))
+        number = self[word] = len(self)
+        return number
 
     def rows(self, words: np.ndarray | slice = slice(None)) -> np.ndarray:
         """The embedding rows of the words with these numbers."""
@@ -104,6 +114,13 @@ class ToxicityModel:
             first += x.size
         self.bias += float(rest[first])
 
+    def embedded(self, rows: np.ndarray) -> np.ndarray:
+        """The mean of the embeddings in each row of ``rows``."""
+        total = self.embeddings.take(rows[:, 0], axis=0)
+        for k in range(1, rows.shape[1]):
+            total += self.embeddings.take(rows[:, k], axis=0)
+        return total / np.float32(rows.shape[1])
+
     def probabilities(self, texts: list[str | None], chunk_words: int = 200_000) -> tuple[np.ndarray, np.ndarray]:
         """Raw probability and language number of each text."""
         out, langs = np.zeros(len(texts)), np.full(len(texts), -1)
@@ -128,22 +145,24 @@ class ToxicityModel:
         if len(full):
             pad = max(WIDTHS) - 1  # padding keeps a filter from reading into the next text
             blank = len(vocabulary)
-            flat = np.fromiter((w for k in full for w in (*docs[k], *[blank] * pad)), dtype=np.int64)
+            flat = np.array(list(chain.from_iterable((*docs[k], *[blank] * pad) for k in full)), dtype=np.int64)
             starts = np.concatenate([[0], np.cumsum(lengths[full] + pad)[:-1]])
             bounds = np.stack([starts, starts + lengths[full]], axis=1).ravel()
-            known, flat = np.unique(flat, return_inverse=True)
+            used = np.zeros(blank + 1, dtype=bool)
+            used[flat] = True
+            known, flat = np.flatnonzero(used), (np.cumsum(used) - 1)[flat]
             rows = vocabulary.rows(known[:-1])
             x = np.zeros((len(known), DIMENSIONS), dtype=np.float32)
-            x[:-1] = self.embeddings[rows].mean(axis=1)
+            x[:-1] = self.embedded(rows)
             for n, width in enumerate(WIDTHS):
-                response = np.zeros((len(flat), FILTERS), dtype=np.float32)
-                for j in range(width):
-                    response[:len(flat) - j] += (x @ self.filters[width][j])[flat[j:]]
+                response = (x @ self.filters[width][0]).take(flat, axis=0)
+                for j in range(1, width):
+                    response[:-j] += (x @ self.filters[width][j]).take(flat[j:], axis=0)
                 top = np.maximum.reduceat(response, bounds, axis=0)[::2]
                 pooled[full, n * FILTERS:(n + 1) * FILTERS] = np.maximum(top + self.biases[width], 0)
-            votes = np.zeros((len(known), len(LANGUAGES)))
+            votes = np.zeros((len(known), len(LANGUAGES)), dtype=np.int64)
             votes[:-1] = vocabulary.votes(known[:-1])
-            heard = np.add.reduceat(votes[flat], bounds, axis=0)[::2]
+            heard = np.add.reduceat(votes.take(flat, axis=0), bounds, axis=0)[::2]
             langs[full] = np.where(heard.max(axis=1) > 0, heard.argmax(axis=1), -1)
         return 1 / (1 + np.exp(-np.clip(pooled @ self.weights + self.bias, -30, 30))), langs
 
@@ -244,12 +263,12 @@ def _step(model: ToxicityModel, rows: np.ndarray, doc: np.ndarray, toxic: float,
     if not len(doc):
         return
     x = np.zeros((len(doc) + max(WIDTHS) - 1, DIMENSIONS), dtype=np.float32)
-    x[:len(doc)] = model.embeddings[rows[doc]].mean(axis=1)
+    x[:len(doc)] = model.embedded(rows.take(doc, axis=0))
     pooled, best = [], []
     for width in WIDTHS:
         response = sum(x[j:j + len(doc)] @ model.filters[width][j] for j in range(width)) + model.biases[width]
         best.append(response.argmax(axis=0))
-        pooled.append(np.maximum(response.max(axis=0), 0))
+        pooled.append(np.maximum(response[best[-1], np.arange(FILTERS)], 0))
     features = np.concatenate(pooled)
     p = 1 / (1 + np.exp(-np.clip(features @ model.weights + model.bias, -30, 30)))
     error = np.float32(p - toxic)
@@ -279,6 +298,15 @@ def _threshold(found: pd.DataFrame) -> float:
     return float(np.clip((by_p.index[k] + below) / 20_000, 0.02, 0.98))
 
 
+def labelled_rows(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The text of each labelled document, its label and whether it is kept aside.
+
+    Labels grow with the documents, so they are merged by id and never broadcast; each text is moved once.
+    """
+    return (documents.select("doc_id", F.col("text").cast("string").alias("text")).join(labels.hint("merge"), "doc_id")
+            .withColumn("aside", F.expr("pmod(xxhash64(doc_id), 5) = 0")))
+
+
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Train on all labelled documents; only weights and counts of features come to the driver.
 
@@ -288,9 +316,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     class's score, and without any labelled document 0.
     """
     usable = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
-    rows = documents.select("doc_id", F.col("text").cast("string").alias("text")).join(usable, "doc_id")
     tasks = math.ceil(usable.count() / TASK_ROWS) or 1
-    labelled = stored(rows.withColumn("aside", F.expr("pmod(xxhash64(doc_id), 5) = 0")).repartition(tasks, "doc_id"))
+    labelled = stored(labelled_rows(documents, usable)).coalesce(tasks)
     learnt = labelled.where("not aside")
     sizes = {(r["aside"], r["toxic"]): r["count"] for r in labelled.groupBy("aside", "toxic").count().collect()}
     kinds = {toxic for _, toxic in sizes}
